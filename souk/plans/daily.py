@@ -74,7 +74,7 @@ def daily_top_resources(usage_events: DataFrame, resource_catalog: DataFrame,
     return ranked.select(*REPORT_COLUMNS)
 
 
-DAILY_TOP_RESOURCES_SQL = with_current(f"""
+DAILY_TOP_RESOURCES_BODY_SQL = f"""
 , counts AS (SELECT substr(processTime, 1, 10) AS date, resourceId, count(*) AS n
              FROM cur WHERE processTime IS NOT NULL GROUP BY 1, 2)
 , names AS ({CATEGORY_NAMES_SQL})
@@ -84,7 +84,8 @@ DAILY_TOP_RESOURCES_SQL = with_current(f"""
 SELECT CAST(position AS INTEGER) AS position, date, categoryId, categoryName, resourceId, resourceName
 FROM (SELECT *, dense_rank() OVER (PARTITION BY date, categoryId ORDER BY n DESC) AS position FROM joined)
 WHERE position <= 10
-""")
+"""
+DAILY_TOP_RESOURCES_SQL = with_current(DAILY_TOP_RESOURCES_BODY_SQL)
 
 
 def top_resources_for_day(usage_events: DataFrame, resource_catalog: DataFrame,
