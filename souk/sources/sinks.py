@@ -43,6 +43,10 @@ CSV_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
 }
+# The writer puts NULL as an empty field and an empty text as "". On read, an
+# unused sentinel as nullValue keeps "" apart from NULL (an unquoted empty
+# field still reads as NULL).
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0001"}
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -68,7 +72,7 @@ def write_daily_report_csv(report: DataFrame, path: str) -> None:
 
 def read_daily_report_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the daily CSV reports back, the date taken from the partition folder."""
-    return (spark.read.schema(DAILY_CSV_SCHEMA).options(**CSV_OPTIONS).option("basePath", path).csv(path)
+    return (spark.read.schema(DAILY_CSV_SCHEMA).options(**CSV_READ_OPTIONS).option("basePath", path).csv(path)
             .select("position", "date", "categoryId", "categoryName", "resourceId", "resourceName"))
 
 
