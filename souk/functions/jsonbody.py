@@ -18,8 +18,13 @@ _OBJECT_TEXT = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*\z"
 def parse_object(body="body") -> Column:
     """The body as a variant when it is exactly one JSON object, else NULL."""
     b = F.col(body) if isinstance(body, str) else body
-    parsed = F.try_parse_json(b)
-    return F.when(b.rlike(_OBJECT_TEXT) & parsed.isNotNull(), parsed)
+    return F.when(b.rlike(_OBJECT_TEXT), F.try_parse_json(b))
+
+
+def object_keys(body="body") -> Column:
+    """Top-level keys of a JSON object body in one streaming pass; NULL when it is no object."""
+    b = F.col(body) if isinstance(body, str) else body
+    return F.json_object_keys(b)
 
 
 def member(obj: Column, key: str) -> Column:
@@ -63,6 +68,7 @@ def as_boolean_only(value: Column) -> Column:
     return F.when(json_type(value) == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
 
 
-def missing_keys(obj: Column, keys: list[str]) -> Column:
-    """The keys of ``keys`` absent from the object, in the given order."""
-    return F.array_compact(F.array(*[F.when(~has_key(obj, k), F.lit(k)) for k in keys]))
+def missing_keys(present: Column, keys: list[str]) -> Column:
+    """The keys of ``keys`` absent from ``present`` (an array of key names), in the given order."""
+    return F.array_except(F.array(*[F.lit(k) for k in keys]),
+                          F.coalesce(present, F.array().cast("array<string>")))

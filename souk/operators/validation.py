@@ -65,9 +65,13 @@ USER_REQUEST = RequestSpec(
 
 def classify_requests(requests: DataFrame, spec: RequestSpec) -> DataFrame:
     """Each request with ``reason`` (NULL when accepted), ``missing_keys`` and its decoded fields."""
-    parsed = requests.select("request_id", "received_at", "body", J.parse_object("body").alias(_OBJ))
+    # The key list is a separate, cheap pass over the text: filters on the
+    # outcome are pushed below this projection, where each reference to the
+    # parsed object would parse the body again.
+    parsed = requests.select("request_id", "received_at", "body", J.parse_object("body").alias(_OBJ),
+                             J.object_keys("body").alias("_keys"))
     obj = F.col(_OBJ)
-    missing = J.missing_keys(obj, list(spec.required))
+    missing = J.missing_keys(F.col("_keys"), list(spec.required))
     reason = (F.when(obj.isNull(), F.lit("malformed"))
                .when(F.size(missing) > 0, F.lit("missing_keys"))
                .when(spec.key_value(obj).isNull(), F.lit("null_key")))

@@ -142,38 +142,50 @@ def catalog_upsert_diff(resource_catalog: DataFrame, resource_requests: DataFram
 def request_resend_summary(event_requests: DataFrame) -> DataFrame:
     """Per arrival day: requests, rejected, first seen, resent unchanged and corrected.
 
-    Whether an accepted request has an earlier one (same eventId, smaller
-    (received_at, request_id)) is decided against the first request per
-    eventId and per (eventId, body), computed as aggregates and joined back,
-    so a much-resent event never sits whole in one window partition.
+    For accepted requests, with "earlier" meaning the same eventId and a
+    smaller (received_at, request_id):
+
+    - a request is first seen when it is the first of its eventId;
+    - it is resent unchanged when an earlier one had the same body, i.e. it is
+      not the first of its (eventId, body);
+    - otherwise, having an earlier request, it is a correction.
+
+    So per day: resent = accepted - firsts of (eventId, body), corrected =
+    firsts of (eventId, body) - firsts of eventId. Everything comes from one
+    aggregation of the requests by (eventId, body hash, arrival day) and
+    smaller aggregations of its result; there is no join back to the
+    requests and no window, so a much-resent event is combined map-side.
     """
-    classified = classify_requests(event_requests, EVENT_REQUEST).select(
-        "request_id", "received_at", "reason", "eventId", F.sha2("body", 256).alias("_body"))
-    accepted = classified.where(F.col("reason").isNull())
     order = F.struct("received_at", "request_id")
-    first_any = accepted.groupBy("eventId").agg(F.min(order).alias("_first_any"))
-    first_same = accepted.groupBy("eventId", "_body").agg(F.min(order).alias("_first_same"))
-    flagged = (accepted.join(first_any, "eventId").join(first_same, ["eventId", "_body"])
-               .select("request_id", "received_at",
-                       (order == F.col("_first_any")).alias("_first"),
-                       (order > F.col("_first_same")).alias("_same")))
-    kinds = flagged.select(
-        "request_id", "received_at", F.lit(False).alias("_rejected"),
-        F.col("_first"), (~F.col("_first") & F.col("_same")).alias("_resent"),
-        (~F.col("_first") & ~F.col("_same")).alias("_corrected"))
-    rejected = classified.where(F.col("reason").isNotNull()).select(
-        "request_id", "received_at", F.lit(True).alias("_rejected"), F.lit(False).alias("_first"),
-        F.lit(False).alias("_resent"), F.lit(False).alias("_corrected"))
-    allreq = kinds.unionByName(rejected).withColumn(
-        "day", F.date_from_unix_date(F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int")).cast("string"))
-
-    def flagged_count(c: str, alias: str):
-        return F.count(F.when(F.col(c), 1)).alias(alias)
-
-    return allreq.groupBy("day").agg(
-        F.count(F.lit(1)).alias("requests"), flagged_count("_rejected", "rejected"),
-        flagged_count("_first", "first_seen"), flagged_count("_resent", "resent_same"),
-        flagged_count("_corrected", "corrected"))
+    day_of_arrival = F.date_from_unix_date(
+        F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int")).cast("string")
+    classified = classify_requests(event_requests, EVENT_REQUEST).select(
+        F.col("reason").isNull().alias("accepted"), "eventId",
+        F.when(F.col("reason").isNull(), F.sha2("body", 256)).alias("body_hash"),
+        day_of_arrival.alias("day"), order.alias("ord"))
+    cells = classified.groupBy("accepted", "eventId", "body_hash", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.min("ord").alias("first"))
+    per_day = cells.groupBy("day").agg(
+        F.sum("n").alias("requests"),
+        F.coalesce(F.sum(F.when(~F.col("accepted"), F.col("n"))), F.lit(0)).alias("rejected"),
+        F.coalesce(F.sum(F.when(F.col("accepted"), F.col("n"))), F.lit(0)).alias("_accepted"))
+    accepted_cells = cells.where(F.col("accepted"))
+    first_body = accepted_cells.groupBy("eventId", "body_hash").agg(F.min("first").alias("first"))
+    first_event = first_body.groupBy("eventId").agg(F.min("first").alias("first"))
+
+    def firsts_per_day(firsts: DataFrame, alias: str) -> DataFrame:
+        return firsts.select(F.date_from_unix_date(
+            F.floor(F.unix_micros("first.received_at") / 86_400_000_000).cast("int")).cast("string").alias("day")) \
+            .groupBy("day").agg(F.count(F.lit(1)).alias(alias))
+
+    joined = (per_day.join(firsts_per_day(first_body, "_first_body"), "day", "left")
+                     .join(firsts_per_day(first_event, "first_seen"), "day", "left")
+                     .fillna(0, subset=["_first_body", "first_seen"]))
+    return joined.select(
+        "day", F.col("requests").cast("bigint"), F.col("rejected").cast("bigint"),
+        F.col("first_seen").cast("bigint"),
+        (F.col("_accepted") - F.col("_first_body")).cast("bigint").alias("resent_same"),
+        (F.col("_first_body") - F.col("first_seen")).cast("bigint").alias("corrected"))
 
 
 # Reference SQL. A body is accepted when it is one JSON object with every required key

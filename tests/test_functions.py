@@ -106,5 +106,5 @@ def test_json_decoding_by_sender_type(spark):
 
 def test_missing_keys_in_declared_order(spark):
     df = spark.createDataFrame([('{"c": 1, "a": null}',)], "body string")
-    got = df.select(J.missing_keys(J.parse_object("body"), ["a", "b", "c", "d"]).alias("m")).first().m
+    got = df.select(J.missing_keys(J.object_keys("body"), ["a", "b", "c", "d"]).alias("m")).first().m
     assert got == ["b", "d"]
