@@ -156,6 +156,16 @@ def top_resources_for_day(spark: SparkSession, tables_dir: str, day: str | None
     return sinks.read_daily_report_csv(spark, out).where(F.col("date") == F.lit(day))
 
 
+def top_resources_for_day_sql(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
+    """The best sellers of one day (default: the latest) through Spark SQL over temp views."""
+    from souk import sql
+
+    ue = _ue(spark, tables_dir)
+    sql.register_functions(spark)
+    sql.register_views(spark, ue, _cat(spark, tables_dir), _feed(spark, tables_dir))
+    return sql.top_resources_for_day(spark, day or latest_day(ue))
+
+
 def backfill_daily_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            batch_days: int = 31, stop_after_batches: int | None = None) -> DataFrame:
     """Write every day's best-seller CSV, resumable: finished days are recorded and skipped."""
@@ -258,6 +268,16 @@ def usage_for_month(spark: SparkSession, tables_dir: str, month: str | None = No
     return periodic.read_usage_reports(spark, out).where(F.col("month") == F.lit(month))
 
 
+def usage_for_month_sql(spark: SparkSession, tables_dir: str, month: str | None = None) -> DataFrame:
+    """Both usage reports of one month (default: the latest) through Spark SQL over temp views."""
+    from souk import sql
+
+    ue = _ue(spark, tables_dir)
+    sql.register_functions(spark)
+    sql.register_views(spark, ue, _cat(spark, tables_dir), _feed(spark, tables_dir))
+    return sql.usage_for_month(spark, month or latest_month(ue))
+
+
 def usage_report_period_loop(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                              batch_months: int = 1, stop_after_batches: int | None = None) -> DataFrame:
     """Write both usage reports month by month, resumable: finished months are recorded and skipped."""

@@ -132,3 +132,16 @@ def read_event_store_json(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.schema(STORED_EVENT_JSON).json(path)
     return raw.select(*[F.coalesce("userId", "useId").alias("userId") if c == "userId" else F.col(c)
                         for c in EVENT_FIELDS])
+
+
+FEED_ENVELOPE = T.StructType([T.StructField("content", T.ArrayType(FEED_ENTRY))])
+
+
+def read_category_feed_json(spark: SparkSession, path: str) -> DataFrame:
+    """Landed copies of the category feed, one JSON envelope ``{"content": [...]}`` per file.
+
+    Each file is one fetch; its modification time is taken as ``fetched_at``.
+    """
+    from pyspark.sql import functions as F
+    raw = spark.read.schema(FEED_ENVELOPE).option("multiLine", "true").json(path)
+    return raw.select(F.col("_metadata.file_modification_time").alias("fetched_at"), "content")
