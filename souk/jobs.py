@@ -38,14 +38,28 @@ def _feed(spark, d):
 
 # ---- event log ---------------------------------------------------------------------------
 
-def current_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compact the stored log to its current versions and write them as a new snapshot
-    partitioned by local month and processing day."""
-    out = new_run_folder(spark, "current_events")
+def compact_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> str:
+    """Write the current versions of the stored log as a new snapshot partitioned by local
+    month and processing day; returns its folder (open it with ``read_current_snapshot``)."""
+    out = out_dir or new_run_folder(spark, "current_events")
     compacted = events.compact_event_log(_ue(spark, tables_dir))
     sinks.write_snapshot(compacted.withColumn("month", month_of()).withColumn("date", day_of()),
                          out, partition_by=["month", "date"])
-    return spark.read.parquet(out).select(*events.CURRENT_EVENT_COLUMNS)
+    return out
+
+
+def current_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compact the stored log into a new snapshot and return the snapshot's rows."""
+    snapshot = T.read_current_snapshot(spark, compact_events(spark, tables_dir))
+    return snapshot.df.select(*events.CURRENT_EVENT_COLUMNS)
+
+
+def top_resources_for_day_from_snapshot(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
+    """Compact the log once, then rerun one day's best sellers (default: the latest day)
+    from the snapshot, reading only that day's partitions."""
+    snapshot = T.read_current_snapshot(spark, compact_events(spark, tables_dir))
+    day = day or latest_day(_ue(spark, tables_dir))
+    return daily.top_resources_for_day(snapshot, _cat(spark, tables_dir), _feed(spark, tables_dir), day)
 
 
 def event_time_parts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,15 +37,39 @@ def latest_per_key(df: DataFrame, keys: str | Sequence[str], order: str | Sequen
               .select(*keys, f"{_LATEST}.*"))
 
 
-def current_events(usage_events: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+class CompactedEvents:
+    """Current events already compacted into a snapshot: one row per eventId, stored
+    partitioned by local ``month`` and processing ``date`` (see ``compact_event_log``).
+
+    Reports accept it wherever they accept the raw versioned log. They then
+    skip the per-eventId shuffle, and a report for one day or month reads only
+    that period's partitions.
+    """
+
+    PERIOD_COLUMNS = ("month", "date")
+
+    def __init__(self, snapshot: DataFrame):
+        self.df = snapshot
+
+    def for_day(self, day: str) -> "CompactedEvents":
+        return CompactedEvents(self.df.where(F.col("date") == F.lit(day)))
+
+    def for_month(self, month: str) -> "CompactedEvents":
+        return CompactedEvents(self.df.where(F.col("month") == F.lit(month)))
+
+
+def current_events(usage_events, fields: Sequence[str] | None = None) -> DataFrame:
     """The current version of every stored event: per ``eventId`` the greatest ``generation``.
 
     ``userId`` is the stored ``userId``, else the misspelt ``useId``. Pass
     ``fields`` to keep only the columns a report needs; the scan then reads
-    only those columns.
+    only those columns. ``usage_events`` is the raw versioned log, or a
+    ``CompactedEvents`` snapshot, whose rows are already current.
     """
     wanted = list(fields) if fields is not None else EVENT_FIELDS[1:] + ["generation"]
     wanted = [c for c in wanted if c != "eventId"]
+    if isinstance(usage_events, CompactedEvents):
+        return usage_events.df.select("eventId", *wanted)
     projected = [user_of().alias("userId") if c == "userId" else F.col(c) for c in wanted]
     if "generation" not in wanted:
         projected.append(F.col("generation"))

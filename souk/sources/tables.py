@@ -145,3 +145,25 @@ def read_category_feed_json(spark: SparkSession, path: str) -> DataFrame:
     from pyspark.sql import functions as F
     raw = spark.read.schema(FEED_ENVELOPE).option("multiLine", "true").json(path)
     return raw.select(F.col("_metadata.file_modification_time").alias("fetched_at"), "content")
+
+
+# A compacted snapshot of current events, partitioned by local month and processing day.
+CURRENT_SNAPSHOT = T.StructType([
+    T.StructField("eventId", T.StringType()),
+    T.StructField("eventTime", T.StringType()),
+    T.StructField("processTime", T.StringType()),
+    T.StructField("resourceId", T.StringType()),
+    T.StructField("userId", T.StringType()),
+    T.StructField("countryCode", T.StringType()),
+    T.StructField("duration", T.IntegerType()),
+    T.StructField("itemPrice", T.DoubleType()),
+    T.StructField("generation", T.LongType()),
+    T.StructField("month", T.StringType()),
+    T.StructField("date", T.StringType()),
+])
+
+
+def read_current_snapshot(spark: SparkSession, path: str):
+    """Open a snapshot written by the compaction job, for the reports to read."""
+    from souk.operators.versions import CompactedEvents
+    return CompactedEvents(spark.read.schema(CURRENT_SNAPSHOT).option("basePath", path).parquet(path))
