@@ -422,6 +422,16 @@ def upsert_users(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
                        USER_REQUEST, ingest.USER_COLUMNS, out)
 
 
+def resource_acknowledgements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One acknowledgement (request_id, external_id = the resource id) per accepted resource request."""
+    return ingest.resource_acknowledgements(T.resource_requests(spark, tables_dir))
+
+
+def user_acknowledgements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One acknowledgement (request_id, external_id = the email) per accepted user request."""
+    return ingest.user_acknowledgements(T.user_requests(spark, tables_dir))
+
+
 def resource_request_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.resource_request_rejects(T.resource_requests(spark, tables_dir))
 

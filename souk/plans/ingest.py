@@ -280,6 +280,14 @@ SELECT email, name, age, update_time FROM user_registry WHERE email NOT IN (SELE
 UNION ALL SELECT * FROM w
 """
 
+RESOURCE_ACKNOWLEDGEMENTS_SQL = f"""
+SELECT request_id, json_extract_string(j, '$.id') AS external_id FROM ({RESOURCE_CLASSIFY_SQL}) WHERE reason IS NULL
+"""
+
+USER_ACKNOWLEDGEMENTS_SQL = f"""
+SELECT request_id, json_extract_string(j, '$.email') AS external_id FROM ({USER_CLASSIFY_SQL}) WHERE reason IS NULL
+"""
+
 USER_REQUEST_REJECTS_SQL = f"""
 SELECT request_id, received_at, body, reason, missing_keys FROM ({USER_CLASSIFY_SQL}) WHERE reason IS NOT NULL
 """

@@ -35,3 +35,12 @@ def test_usage_share_plan(inputs, capsys):
     assert not any(node in text for node in PYTHON_NODES)
     scans = [line for line in text.splitlines() if "ReadSchema" in line and "eventId" in line]
     assert scans and all("itemPrice" not in s and "processTime" not in s for s in scans)
+
+
+def test_usage_share_reads_the_log_once(inputs, capsys):
+    events, _, _ = inputs
+    df = monthly.monthly_usage_by_country(events)
+    df.collect()
+    final = plan_text(df, capsys).split("== Initial Plan ==")[0]
+    assert final.count("Scan parquet") == 1
+    assert "ReusedExchange" in final
