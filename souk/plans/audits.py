@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from souk.functions.ids import normalize_category_id
 from souk.functions.periods import day_of, event_time_shape, instant_of, month_of, whole_seconds_between
-from souk.operators.dimensions import category_lookup, latest_feed_entries
+from souk.operators.dimensions import category_lookup
 from souk.operators.versions import current_events
 from souk.plans.sqlparts import LATEST_FEED_SQL, NORMALIZED_ID_SQL, with_current
 
@@ -142,6 +142,7 @@ def category_feed_changes(category_feed: DataFrame) -> DataFrame:
         "fetched_at", normalize_category_id("id").alias("categoryId"), "name")
     names = entries.groupBy("fetched_at", "categoryId").agg(
         F.array_sort(F.collect_set("name")).alias("names"))
+    # One row per fetch, a handful a month: ordering them all in one window is cheap.
     fetches = category_feed.select("fetched_at").withColumn(
         "prev_at", F.lag("fetched_at").over(Window.orderBy("fetched_at")))
     pairs = fetches.where(F.col("prev_at").isNotNull())
