@@ -59,21 +59,76 @@ def start_request_log(spark: SparkSession, source: str, spec: RequestSpec, store
 
 
 def read_request_log(spark: SparkSession, store_dir: str) -> DataFrame | None:
+    """Every batch's winners, with the batch id."""
     path = f"{store_dir}/log"
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path).drop("batch_id")
+    return spark.read.parquet(path)
 
 
-def current_records(spark: SparkSession, store_dir: str, key: str, value_columns: list[str]) -> DataFrame | None:
-    """Per key, the latest accepted request across all batches (with request_id and received_at)."""
+def _latest_compaction(spark: SparkSession, store_dir: str) -> tuple[str, int] | None:
+    """The newest complete compacted snapshot of the store and the last batch it covers."""
+    path = f"{store_dir}/compacted"
+    if not path_exists(spark, path):
+        return None
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    covered = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            covered.append(int(name.split("=", 1)[1]))
+    if not covered:
+        return None
+    upto = max(covered)
+    return f"{path}/upto={upto}", upto
+
+
+def _resolve(spark: SparkSession, store_dir: str, key: str, value_columns: list[str],
+             last_batch: int | None = None) -> DataFrame | None:
     log = read_request_log(spark, store_dir)
     if log is None:
         return None
-    return latest_per_key(log, key, ["received_at", "request_id"],
+    if last_batch is not None:
+        log = log.where(F.col("batch_id") <= last_batch)
+    columns = [key] + value_columns + ["request_id", "received_at"]
+    compaction = _latest_compaction(spark, store_dir)
+    if compaction is not None:
+        path, upto = compaction
+        log = spark.read.parquet(path).select(*columns).unionByName(
+            log.where(F.col("batch_id") > upto).select(*columns))
+    return latest_per_key(log.select(*columns), key, ["received_at", "request_id"],
                           columns=value_columns + ["request_id", "received_at"])
 
 
+def current_records(spark: SparkSession, store_dir: str, key: str, value_columns: list[str]) -> DataFrame | None:
+    """Per key, the latest accepted request across all batches (with request_id and received_at).
+
+    Reads the newest compacted snapshot, if any, and only the batches after it.
+    """
+    return _resolve(spark, store_dir, key, value_columns)
+
+
+def compact_request_store(spark: SparkSession, store_dir: str, key: str, value_columns: list[str]) -> int | None:
+    """Fold the stored batches into one snapshot of the latest request per key.
+
+    The snapshot is written as a new folder ``compacted/upto=<last batch>``;
+    readers use it once it is complete (``_SUCCESS``) and read only later
+    batches next to it, so reads stop growing with the number of resends.
+    Returns the last batch covered.
+    """
+    log = read_request_log(spark, store_dir)
+    if log is None:
+        return None
+    # The last stored batch id is one value.
+    upto = log.agg(F.max("batch_id")).first()[0]
+    target = f"{store_dir}/compacted/upto={upto}"
+    if not path_exists(spark, f"{target}/_SUCCESS"):
+        _resolve(spark, store_dir, key, value_columns, last_batch=upto).write.mode("overwrite").parquet(target)
+    return upto
+
+
 def current_documents(spark: SparkSession, base: DataFrame, store_dir: str, key: str,
                       columns: list[str]) -> DataFrame:
     """The base documents with every streamed replacement applied (update_time = received_at)."""

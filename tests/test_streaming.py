@@ -132,3 +132,12 @@ def test_user_upsert_stream_equals_batch(spark, scratch):
     flat = spark.createDataFrame([r for rows in arrivals for r in rows], REQUESTS)
     assert sorted_rows(got) == sorted_rows(upsert_users(registry, flat))
     assert {r.email: r.age for r in got.collect()} == {"a@x": None, "B@x": 40, "b@x": 41}
+
+
+def test_compacted_store_reads_the_same(spark, streamed):
+    _, log, cols = streamed
+    before = sorted_rows(requests.current_records(spark, log, "eventId", cols))
+    upto = requests.compact_request_store(spark, log, "eventId", cols)
+    assert upto is not None
+    assert sorted_rows(requests.current_records(spark, log, "eventId", cols)) == before
+    assert requests.compact_request_store(spark, log, "eventId", cols) == upto
