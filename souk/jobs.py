@@ -461,3 +461,53 @@ def merge_events_into_log(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 def periods_to_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.periods_to_refresh(_ue(spark, tables_dir), T.event_requests(spark, tables_dir))
+
+
+# ---- incremental refresh -----------------------------------------------------------------
+
+def refresh_changed_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge new event requests into the log and rewrite only the reports they change.
+
+    The merged current events are written once as a snapshot partitioned by
+    local month and processing day; the best-seller CSVs of the changed days
+    and both usage reports of the changed months are recomputed from the
+    snapshot partitions of those periods and replace just those periods.
+    Returns (report, period, rows) for every period rewritten.
+    """
+    from souk.operators.versions import CompactedEvents
+
+    out = out_dir or new_run_folder(spark, "refresh_changed_reports")
+    ue, reqs = _ue(spark, tables_dir), T.event_requests(spark, tables_dir)
+    cat, feed = _cat(spark, tables_dir), _feed(spark, tables_dir)
+    merged = ingest.merge_events_into_log(ue, reqs)
+    current = merged.select(*[F.coalesce("userId", "useId").alias("userId") if c == "userId" else F.col(c)
+                              for c in events.CURRENT_EVENT_COLUMNS])
+    sinks.write_snapshot(current.withColumn("month", month_of()).withColumn("date", day_of()),
+                         f"{out}/snapshot", partition_by=["month", "date"])
+    snapshot = T.read_current_snapshot(spark, f"{out}/snapshot").df
+    # The changed periods are one row per day or month, a short list for the driver.
+    changed = ingest.periods_to_refresh(ue, reqs).collect()
+    days = sorted(r.period for r in changed if r.report == "daily")
+    months = sorted(r.period for r in changed if r.report == "monthly")
+    if days:
+        day_events = CompactedEvents(snapshot.where(F.col("date").isin(days)))
+        sinks.write_daily_report_csv(daily.daily_top_resources(day_events, cat, feed), f"{out}/daily")
+    if months:
+        month_events = CompactedEvents(snapshot.where(F.col("month").isin(months)))
+        sinks.write_period_parquet(monthly.monthly_usage_by_country(month_events), f"{out}/country")
+        sinks.write_period_parquet(monthly.monthly_usage_by_timezone(month_events), f"{out}/timezone")
+    parts = []
+    if days:
+        parts.append(sinks.read_daily_report_csv(spark, f"{out}/daily").groupBy(
+            F.lit("daily").alias("report"), F.col("date").alias("period")).agg(F.count(F.lit(1)).alias("rows")))
+    if months:
+        for name, schema in (("country", sinks.COUNTRY_REPORT_SCHEMA), ("timezone", sinks.ZONE_REPORT_SCHEMA)):
+            parts.append(sinks.read_period_parquet(spark, f"{out}/{name}", schema).groupBy(
+                F.lit(f"monthly_{name}").alias("report"), F.col("month").alias("period"))
+                .agg(F.count(F.lit(1)).alias("rows")))
+    if not parts:
+        return spark.createDataFrame([], "report string, period string, rows bigint")
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
