@@ -155,13 +155,17 @@ def request_resend_summary(event_requests: DataFrame) -> DataFrame:
     aggregation of the requests by (eventId, body hash, arrival day) and
     smaller aggregations of its result; there is no join back to the
     requests and no window, so a much-resent event is combined map-side.
+    The request table is read twice (the day totals and the first-request
+    aggregates prune the shared aggregation differently); both reads are
+    narrow scans of the request table, not of the event log.
     """
     order = F.struct("received_at", "request_id")
     day_of_arrival = F.date_from_unix_date(
         F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int")).cast("string")
+    accepted = F.col("reason").isNull()
     classified = classify_requests(event_requests, EVENT_REQUEST).select(
-        F.col("reason").isNull().alias("accepted"), "eventId",
-        F.when(F.col("reason").isNull(), F.sha2("body", 256)).alias("body_hash"),
+        accepted.alias("accepted"), F.when(accepted, F.col("eventId")).alias("eventId"),
+        F.when(accepted, F.sha2("body", 256)).alias("body_hash"),
         day_of_arrival.alias("day"), order.alias("ord"))
     cells = classified.groupBy("accepted", "eventId", "body_hash", "day").agg(
         F.count(F.lit(1)).alias("n"), F.min("ord").alias("first"))
@@ -169,12 +173,13 @@ def request_resend_summary(event_requests: DataFrame) -> DataFrame:
         F.sum("n").alias("requests"),
         F.coalesce(F.sum(F.when(~F.col("accepted"), F.col("n"))), F.lit(0)).alias("rejected"),
         F.coalesce(F.sum(F.when(F.col("accepted"), F.col("n"))), F.lit(0)).alias("_accepted"))
-    accepted_cells = cells.where(F.col("accepted"))
-    first_body = accepted_cells.groupBy("eventId", "body_hash").agg(F.min("first").alias("first"))
+    # Rejected requests fall in the (NULL, NULL) group, whose first stays NULL.
+    first_body = cells.groupBy("eventId", "body_hash").agg(
+        F.min(F.when(F.col("accepted"), F.col("first"))).alias("first"))
     first_event = first_body.groupBy("eventId").agg(F.min("first").alias("first"))
 
     def firsts_per_day(firsts: DataFrame, alias: str) -> DataFrame:
-        return firsts.select(F.date_from_unix_date(
+        return firsts.where(F.col("first").isNotNull()).select(F.date_from_unix_date(
             F.floor(F.unix_micros("first.received_at") / 86_400_000_000).cast("int")).cast("string").alias("day")) \
             .groupBy("day").agg(F.count(F.lit(1)).alias(alias))
 
