@@ -13,11 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from souk import sql
 from souk.functions.periods import day_of, month_of
 from souk.operators import dimensions as dims
 from souk.operators.validation import (EVENT_REQUEST, RESOURCE_REQUEST, USER_REQUEST, acknowledgements,
                                        accepted_requests, classify_requests, rejected_requests)
 from souk.operators.upsert import last_write_wins, replace_documents
+from souk.operators.versions import CompactedEvents, latest_per_key
 from souk.plans import approximate, audits, daily, events, forecast, ingest, monthly, periodic
 from souk.session import new_run_folder
 from souk.sources import sinks
@@ -172,8 +174,6 @@ def top_resources_for_day(spark: SparkSession, tables_dir: str, day: str | None
 
 def top_resources_for_day_sql(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
     """The best sellers of one day (default: the latest) through Spark SQL over temp views."""
-    from souk import sql
-
     ue = _ue(spark, tables_dir)
     sql.register_functions(spark)
     sql.register_views(spark, ue, _cat(spark, tables_dir), _feed(spark, tables_dir))
@@ -284,8 +284,6 @@ def usage_for_month(spark: SparkSession, tables_dir: str, month: str | None = No
 
 def usage_for_month_sql(spark: SparkSession, tables_dir: str, month: str | None = None) -> DataFrame:
     """Both usage reports of one month (default: the latest) through Spark SQL over temp views."""
-    from souk import sql
-
     ue = _ue(spark, tables_dir)
     sql.register_functions(spark)
     sql.register_views(spark, ue, _cat(spark, tables_dir), _feed(spark, tables_dir))
@@ -455,7 +453,6 @@ def merge_events_into_log(spark: SparkSession, tables_dir: str, out_dir: str | N
     added = spark.read.schema(T.USAGE_EVENTS).parquet(f"{out}/additions")
     stored = _ue(spark, tables_dir).select(*ingest.STORED_EVENT_COLUMNS, F.lit(0).alias("_new"))
     both = stored.unionByName(added.select(*ingest.STORED_EVENT_COLUMNS, F.lit(1).alias("_new")))
-    from souk.operators.versions import latest_per_key
     return latest_per_key(both, "eventId", ["generation", "_new"], columns=ingest.STORED_EVENT_COLUMNS[1:])
 
 
@@ -474,8 +471,6 @@ def refresh_changed_reports(spark: SparkSession, tables_dir: str, out_dir: str |
     snapshot partitions of those periods and replace just those periods.
     Returns (report, period, rows) for every period rewritten.
     """
-    from souk.operators.versions import CompactedEvents
-
     out = out_dir or new_run_folder(spark, "refresh_changed_reports")
     ue, reqs = _ue(spark, tables_dir), T.event_requests(spark, tables_dir)
     cat, feed = _cat(spark, tables_dir), _feed(spark, tables_dir)

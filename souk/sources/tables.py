@@ -7,6 +7,7 @@ column types with the data it happens to see.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The eight fields of an event as clients send it.
@@ -128,7 +129,6 @@ def read_event_store_json(spark: SparkSession, path: str) -> DataFrame:
 
     ``useId`` is accepted on read and folded into ``userId``.
     """
-    from pyspark.sql import functions as F
     raw = spark.read.schema(STORED_EVENT_JSON).json(path)
     return raw.select(*[F.coalesce("userId", "useId").alias("userId") if c == "userId" else F.col(c)
                         for c in EVENT_FIELDS])
@@ -142,7 +142,6 @@ def read_category_feed_json(spark: SparkSession, path: str) -> DataFrame:
 
     Each file is one fetch; its modification time is taken as ``fetched_at``.
     """
-    from pyspark.sql import functions as F
     raw = spark.read.schema(FEED_ENVELOPE).option("multiLine", "true").json(path)
     return raw.select(F.col("_metadata.file_modification_time").alias("fetched_at"), "content")
 
@@ -165,5 +164,6 @@ CURRENT_SNAPSHOT = T.StructType([
 
 def read_current_snapshot(spark: SparkSession, path: str):
     """Open a snapshot written by the compaction job, for the reports to read."""
+    # Imported here: the versions operator itself builds on this module's schemas.
     from souk.operators.versions import CompactedEvents
     return CompactedEvents(spark.read.schema(CURRENT_SNAPSHOT).option("basePath", path).parquet(path))
