@@ -72,7 +72,7 @@ def test_replace_documents_replaces_whole_record(spark):
 
 
 def test_event_request_reasons_and_partition(spark):
-    # Made-up request bodies for the test.
+    # Made-up request bodies for the test, some deliberately broken.
     full = ('{"eventId": "e1", "eventTime": "t", "processTime": "p", "resourceId": "r", "userId": "u", '
             '"countryCode": "c", "duration": 1, "itemPrice": 2.5}')
     bodies = [full, full.replace('"userId"', '"useId"'), full.replace('"e1"', "null"), "[]", "",
@@ -89,6 +89,7 @@ def test_event_request_reasons_and_partition(spark):
 
 
 def test_resource_key_must_be_a_string(spark):
+    # Made-up resource requests for the test.
     base = '"name": "n", "categoryId": "CAT.001", "providerId": "PRO.1", "promotion": 1'
     bodies = ['{"id": "RES.1", %s}' % base, '{"id": 7, %s}' % base, '{"id": null, %s}' % base]
     df = spark.createDataFrame([(i, None, b) for i, b in enumerate(bodies)],

@@ -79,6 +79,7 @@ bodies = st.lists(st.tuples(st.integers(0, 5), st.integers(0, 50), resources, du
 
 
 def to_requests(rows, offset=0):
+    # Made-up event requests for the test, some deliberately broken or cut short.
     out = []
     for i, (eid, minute, res, dur, kind) in enumerate(rows):
         doc = {"eventId": f"e{eid}", "eventTime": "2024-01-10T10:00:00+01:00",

@@ -14,6 +14,7 @@ def report_rows(spark, rows):
 
 
 def test_daily_csv_round_trip_keeps_awkward_names(spark, scratch):
+    # Made-up report rows for the test, with separators, quotes and line breaks in names.
     rows = [(1, "2024-01-01", "CAT.001", "Pipes | and \"quotes\"", "RES.1", "  padded  "),
             (2, "2024-01-01", "CAT.001", None, "RES.2", ""),
             (1, "2024-01-01", None, "", None, "line\nbreak"),

@@ -26,7 +26,7 @@ def at(minutes):
     return T0 + datetime.timedelta(minutes=minutes)
 
 
-# Arrivals in request_id order. e1 is corrected to another day and resource, then an
+# Made-up arrivals for the test, in request_id order. e1 is corrected to another day and resource, then an
 # older copy of it arrives late; e2 is resent unchanged; one body is broken.
 ARRIVALS = [
     [(1, at(0), body("e1", "RES.A", "2024-01-10")), (2, at(1), body("e2", "RES.A", "2024-01-10")),
