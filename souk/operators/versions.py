@@ -76,3 +76,17 @@ def current_events(usage_events, fields: Sequence[str] | None = None) -> DataFra
     events = usage_events.select("eventId", *projected)
     result = latest_per_key(events, "eventId", "generation", columns=wanted)
     return result
+
+
+def with_versions_in_period(usage_events: DataFrame, time_column: str, period: str) -> DataFrame:
+    """All versions of the events that have at least one version whose ``time_column``
+    text starts with ``period``.
+
+    An event can only be current in a period if one of its versions lies in
+    it, so a one-period report needs only these events. The candidate ids come
+    from a prefix filter that reaches the Parquet scan; the semi-join on
+    eventId lets Spark filter the log with a runtime bloom filter of those ids
+    before it is shuffled.
+    """
+    candidates = usage_events.where(F.col(time_column).startswith(period)).select("eventId")
+    return usage_events.join(candidates, "eventId", "left_semi")

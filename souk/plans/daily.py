@@ -9,7 +9,7 @@ from souk.functions.measures import percent_of
 from souk.functions.periods import day_of, valid_date
 from souk.operators.dimensions import attach_category_names, attach_resources
 from souk.operators.ranking import top_n_per_group
-from souk.operators.versions import CompactedEvents, current_events
+from souk.operators.versions import CompactedEvents, current_events, with_versions_in_period
 from souk.plans.sqlparts import CATEGORY_NAMES_SQL, with_current
 
 TOP_N = 10
@@ -25,6 +25,8 @@ def dated_events(usage_events: DataFrame, fields: list[str], day: str | None = N
     wanted = sorted(set(fields) | {"processTime"})
     if day is not None and isinstance(usage_events, CompactedEvents):
         usage_events = usage_events.for_day(day)
+    elif day is not None:
+        usage_events = with_versions_in_period(usage_events, "processTime", day)
     cur = current_events(usage_events, wanted).withColumn("date", day_of())
     cur = cur.where(F.col("date").isNotNull())
     if day is not None:

@@ -10,7 +10,7 @@ from souk.functions.periods import local_hour_of, month_of, utc_offset_of, valid
 from souk.operators.dimensions import attach_category_names, attach_resources
 from souk.operators.ranking import top_n_per_group
 from souk.operators.shares import share_of_total
-from souk.operators.versions import CompactedEvents, current_events
+from souk.operators.versions import CompactedEvents, current_events, with_versions_in_period
 from souk.plans.sqlparts import CATEGORY_NAMES_SQL, OFFSET_SQL, with_current
 
 TOP_N = 10
@@ -31,6 +31,8 @@ def monthly_events(usage_events: DataFrame, fields: list[str], month: str | None
     wanted = sorted(set(_base_fields(fields)) | {"eventTime"})
     if month is not None and isinstance(usage_events, CompactedEvents):
         usage_events = usage_events.for_month(month)
+    elif month is not None:
+        usage_events = with_versions_in_period(usage_events, "eventTime", month)
     cur = current_events(usage_events, wanted).withColumn("month", month_of())
     cur = cur.where(F.col("month").isNotNull())
     if month is not None:

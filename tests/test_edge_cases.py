@@ -79,3 +79,21 @@ def test_corrected_event_moves_day(spark):
     out = sorted((r.date, r.resourceId) for r in daily_purchase_counts(spark.createDataFrame(rows, USAGE_EVENTS))
                  .collect())
     assert out == [("2024-01-12", "S")]
+
+
+def test_single_period_reruns_follow_corrections(spark):
+    from souk.plans.daily import top_resources_for_day
+    from souk.plans.monthly import usage_for_month
+
+    rows = [ev("e1", "R", gen=1), ev("e1", "S", pt="2024-01-12T00:00:00+00:00", et="2024-02-01T01:00:00Z", gen=2),
+            ev("e2", "R", gen=1)]
+    events = spark.createDataFrame(rows, USAGE_EVENTS)
+    catalog = spark.createDataFrame([("R", "r", "CAT.001", "P", False, None)], RESOURCE_CATALOG)
+    feed = spark.createDataFrame([(FETCHED, [("t", "CAT.01", "One", 0.1)])], CATEGORY_FEED)
+    old_day = {r.resourceId for r in top_resources_for_day(events, catalog, feed, "2024-01-10").collect()}
+    new_day = {r.resourceId for r in top_resources_for_day(events, catalog, feed, "2024-01-12").collect()}
+    assert old_day == {"R"} and new_day == {"S"}
+    january = {(r.dimension, r.resourceId, r.totalDurationInSec) for r in usage_for_month(events, "2024-01").collect()}
+    assert january == {("country", "R", 10), ("timezone", "R", 10)}
+    february = {r.resourceId for r in usage_for_month(events, "2024-02").collect()}
+    assert february == {"S"}
