@@ -335,8 +335,11 @@ def local_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly.local_hour_profile(_ue(spark, tables_dir))
 
 
-def monthly_royalties(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forecast.monthly_royalties(_ue(spark, tables_dir), _cat(spark, tables_dir))
+def monthly_royalties(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """Royalties per provider and resource: for the month before ``run_date`` ('yyyy-MM-dd'),
+    as the monthly run on the first of the month computes them, or for every month."""
+    month = forecast.previous_month(run_date) if run_date else None
+    return forecast.monthly_royalties(_ue(spark, tables_dir), _cat(spark, tables_dir), month=month)
 
 
 def resource_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -130,3 +130,11 @@ def test_royalties_lines_add_up(spark, data_root):
             assert r.royalty == round((r.revenue or 0.0) * forecast.DEFAULT_ROYALTY_RATE, 2) or \
                 abs(r.royalty - (r.revenue or 0.0) * forecast.DEFAULT_ROYALTY_RATE) < 0.011
     assert {k: v.events for k, v in totals.items()} == sums
+
+
+def test_royalty_run_takes_the_previous_month(spark, data_root):
+    from souk import jobs
+
+    assert forecast.previous_month("2024-03-01") == "2024-02" and forecast.previous_month("2024-01-01") == "2023-12"
+    out = jobs.monthly_royalties(spark, f"{data_root}/sf0.01", run_date="2024-03-01").collect()
+    assert out and {r.month for r in out} == {"2024-02"}
