@@ -26,8 +26,11 @@ def category_lookup(category_feed: DataFrame) -> DataFrame:
 
 
 def category_names(category_feed: DataFrame) -> DataFrame:
-    """One name per normalised category id (the least name when the feed repeats an id)."""
-    return category_lookup(category_feed).groupBy("categoryId").agg(F.min("categoryName").alias("categoryName"))
+    """One name per normalised category id: the first one listed when the feed repeats an id."""
+    latest = category_feed.agg(F.max_by("content", "fetched_at").alias("content"))
+    entries = latest.select(F.posexplode("content").alias("pos", "entry")).where(F.col("entry.id").isNotNull())
+    return entries.groupBy(normalize_category_id("entry.id").alias("categoryId")).agg(
+        F.min_by("entry.name", "pos").alias("categoryName"))
 
 
 def resource_lookup(resource_catalog: DataFrame) -> DataFrame:

@@ -18,9 +18,13 @@ FROM (SELECT unnest(content) AS e
 # Category id normalised to three digits: '0' after every dot followed by a digit.
 NORMALIZED_ID_SQL = "regexp_replace(id, '\\.([0-9])', '.0\\1', 'g')"
 
+# One name per normalised id: the first listed.
 CATEGORY_NAMES_SQL = f"""
-SELECT {NORMALIZED_ID_SQL} AS categoryId, min(name) AS categoryName
-FROM ({LATEST_FEED_SQL}) WHERE id IS NOT NULL GROUP BY 1
+SELECT {NORMALIZED_ID_SQL} AS categoryId, arg_min(name, pos) AS categoryName
+FROM (SELECT e.id AS id, e.name AS name, pos
+      FROM (SELECT unnest(content) AS e, unnest(range(len(content))) AS pos
+            FROM (SELECT content FROM category_feed ORDER BY fetched_at DESC LIMIT 1)))
+WHERE id IS NOT NULL GROUP BY 1
 """
 
 # Final UTC offset of eventTime; a final Z is +00:00.
