@@ -382,8 +382,13 @@ def ingest_events(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return stored
 
 
-def event_request_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.event_request_rejects(T.event_requests(spark, tables_dir))
+def event_request_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the rejected event requests, with their reasons, to a quarantine folder of their
+    own (apart from any event store) and return them."""
+    out = out_dir or new_run_folder(spark, "event_request_rejects")
+    ingest.event_request_rejects(T.event_requests(spark, tables_dir)).write.mode("overwrite") \
+        .parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def event_acknowledgements(spark: SparkSession, tables_dir: str) -> DataFrame:
