@@ -97,3 +97,30 @@ def test_single_period_reruns_follow_corrections(spark):
     assert january == {("country", "R", 10), ("timezone", "R", 10)}
     february = {r.resourceId for r in usage_for_month(events, "2024-02").collect()}
     assert february == {"S"}
+
+
+def test_stored_json_with_misspelt_user_key_reads_as_user(spark, tmp_path):
+    from souk.sources.tables import read_event_store_json
+
+    # Made-up stored event objects for the test: one written with the misspelt key.
+    path = tmp_path / "events.json"
+    path.write_text('{"eventId": "e1", "useId": "USR.7", "duration": 5}\n'
+                    '{"eventId": "e2", "userId": "USR.8", "useId": null, "itemPrice": 1.25}\n')
+    rows = {r.eventId: r for r in read_event_store_json(spark, str(path)).collect()}
+    assert rows["e1"].userId == "USR.7" and rows["e1"].duration == 5
+    assert rows["e2"].userId == "USR.8" and rows["e2"].itemPrice == 1.25
+
+
+def test_resend_with_a_null_field_replaces_the_whole_event(spark):
+    import json
+
+    from souk.plans.ingest import ingest_events
+    from souk.sources.tables import REQUESTS
+
+    first = {"eventId": "e1", "eventTime": "2024-01-10T10:00:00+01:00", "processTime": "2024-01-10T09:00:00+00:00",
+             "resourceId": "R", "userId": "USR.1", "countryCode": "GB", "duration": 5, "itemPrice": 1.5}
+    second = dict(first, countryCode=None, duration=None)
+    reqs = spark.createDataFrame([(1, FETCHED, json.dumps(first)),
+                                  (2, FETCHED + datetime.timedelta(hours=1), json.dumps(second))], REQUESTS)
+    row = ingest_events(reqs).first()
+    assert (row.request_id, row.countryCode, row.duration, row.itemPrice) == (2, None, None, 1.5)
