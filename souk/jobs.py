@@ -473,32 +473,47 @@ def periods_to_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_changed_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge new event requests into the log and rewrite only the reports they change.
 
-    The merged current events are written once as a snapshot partitioned by
-    local month and processing day; the best-seller CSVs of the changed days
-    and both usage reports of the changed months are recomputed from the
-    snapshot partitions of those periods and replace just those periods.
-    Returns (report, period, rows) for every period rewritten.
+    The ingested versions are appended to the log (partitioned by local
+    month and processing day). Only events with some version in a changed
+    day or month are resolved to their current version (the stored log
+    plus the new versions, a new version winning a generation tie), so the
+    work grows with the changed periods, not with the whole history. The
+    best-seller CSVs of the changed days and both usage reports of the
+    changed months replace just those periods. Returns (report, period,
+    rows) for every period rewritten.
     """
     out = out_dir or new_run_folder(spark, "refresh_changed_reports")
     ue, reqs = _ue(spark, tables_dir), T.event_requests(spark, tables_dir)
     cat, feed = _cat(spark, tables_dir), _feed(spark, tables_dir)
-    merged = ingest.merge_events_into_log(ue, reqs)
-    current = merged.select(*[F.coalesce("userId", "useId").alias("userId") if c == "userId" else F.col(c)
-                              for c in events.CURRENT_EVENT_COLUMNS])
-    sinks.write_snapshot(current.withColumn("month", month_of()).withColumn("date", day_of()),
-                         f"{out}/snapshot", partition_by=["month", "date"])
-    snapshot = T.read_current_snapshot(spark, f"{out}/snapshot").df
+    (ingest.new_event_versions(reqs).withColumn("month", month_of()).withColumn("date", day_of())
+           .hint("rebalance", "month", "date")
+           .write.mode("append").partitionBy("month", "date").parquet(f"{out}/additions"))
+    added = spark.read.schema(T.USAGE_EVENTS).parquet(f"{out}/additions")
+    versions = ue.select(*ingest.STORED_EVENT_COLUMNS, F.lit(0).alias("_new")).unionByName(
+        added.select(*ingest.STORED_EVENT_COLUMNS, F.lit(1).alias("_new")))
     # The changed periods are one row per day or month, a short list for the driver.
     changed = ingest.periods_to_refresh(ue, reqs).collect()
     days = sorted(r.period for r in changed if r.report == "daily")
     months = sorted(r.period for r in changed if r.report == "monthly")
+
+    def current_in(column: str, periods: list[str]) -> CompactedEvents:
+        in_periods = F.lit(False)
+        for period in periods:
+            in_periods = in_periods | F.col(column).startswith(period)
+        touched = versions.join(versions.where(in_periods).select("eventId"), "eventId", "left_semi")
+        latest = latest_per_key(touched, "eventId", ["generation", "_new"], columns=ingest.STORED_EVENT_COLUMNS[1:])
+        return CompactedEvents(latest.select(*[F.coalesce("userId", "useId").alias("userId") if c == "userId"
+                                               else F.col(c) for c in events.CURRENT_EVENT_COLUMNS]))
+
     if days:
-        day_events = CompactedEvents(snapshot.where(F.col("date").isin(days)))
-        sinks.write_daily_report_csv(daily.daily_top_resources(day_events, cat, feed), f"{out}/daily")
+        report = daily.daily_top_resources(current_in("processTime", days), cat, feed)
+        sinks.write_daily_report_csv(report.where(F.col("date").isin(days)), f"{out}/daily")
     if months:
-        month_events = CompactedEvents(snapshot.where(F.col("month").isin(months)))
-        sinks.write_period_parquet(monthly.monthly_usage_by_country(month_events), f"{out}/country")
-        sinks.write_period_parquet(monthly.monthly_usage_by_timezone(month_events), f"{out}/timezone")
+        month_events = current_in("eventTime", months)
+        sinks.write_period_parquet(monthly.monthly_usage_by_country(month_events)
+                                   .where(F.col("month").isin(months)), f"{out}/country")
+        sinks.write_period_parquet(monthly.monthly_usage_by_timezone(month_events)
+                                   .where(F.col("month").isin(months)), f"{out}/timezone")
     parts = []
     if days:
         parts.append(sinks.read_daily_report_csv(spark, f"{out}/daily").groupBy(
