@@ -14,6 +14,7 @@ attempt of the same batch.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Callable, Iterator
 
@@ -81,11 +82,14 @@ def start_event_changelog(spark: SparkSession, source: str, store_dir: str, chec
     changes = event_changes(read_request_stream(spark, source, max_files_per_trigger))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("date", day_of()).withColumn("batch_id", F.lit(batch_id))
-        (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("date", "batch_id").parquet(f"{store_dir}/changes"))
-        if on_batch is not None:
-            on_batch(spark.read.parquet(f"{store_dir}/changes").where(F.col("batch_id") == batch_id), batch_id)
+        tagged = batch.withColumn("date", day_of()).withColumn("batch_id", F.lit(batch_id)).persist()
+        try:
+            (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                   .partitionBy("date", "batch_id").parquet(f"{store_dir}/changes"))
+            if on_batch is not None:
+                on_batch(tagged, batch_id)
+        finally:
+            tagged.unpersist()
 
     writer = changes.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -100,6 +104,13 @@ def read_changes(spark: SparkSession, store_dir: str, days: list[str] | None = N
     path = f"{store_dir}/changes"
     if not path_exists(spark, path):
         return None
+    if days is not None and all(re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", d) for d in days):
+        # Well-formed days name their folders directly: only those folders are listed,
+        # not every file the changelog has accumulated.
+        folders = [f"{path}/date={d}" for d in days if path_exists(spark, f"{path}/date={d}")]
+        if not folders:
+            return spark.createDataFrame([], STORED_CHANGE_SCHEMA)
+        return spark.read.schema(STORED_CHANGE_SCHEMA).option("basePath", path).parquet(*folders)
     changes = spark.read.schema(STORED_CHANGE_SCHEMA).parquet(path)
     if days is not None:
         changes = changes.where(F.col("date").isin(days))
