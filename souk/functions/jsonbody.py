@@ -1,4 +1,4 @@
-"""Decoding of raw JSON request bodies, entirely with Spark's variant functions.
+"""Decoding of raw JSON request bodies with Spark's built-in JSON and variant functions.
 
 A body is accepted only when it is one JSON object. Values are typed the way
 the request sender wrote them: a text field takes a JSON string's value (or
