@@ -4,6 +4,8 @@ import datetime
 import json
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from souk.operators.validation import EVENT_REQUEST, USER_REQUEST
 from souk.plans.daily import daily_purchase_counts, daily_top_resources
@@ -141,3 +143,27 @@ def test_compacted_store_reads_the_same(spark, streamed):
     assert upto is not None
     assert sorted_rows(requests.current_records(spark, log, "eventId", cols)) == before
     assert requests.compact_request_store(spark, log, "eventId", cols) == upto
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(cuts=st.lists(st.integers(1, 8), min_size=1, max_size=3, unique=True))
+def test_stream_results_do_not_depend_on_batch_boundaries(spark, tmp_path_factory, cuts):
+    flat = [r for rows in ARRIVALS for r in rows]
+    bounds = [0] + sorted(cuts) + [len(flat)]
+    arrivals = [flat[a:b] for a, b in zip(bounds, bounds[1:]) if b > a]
+    scratch = str(tmp_path_factory.mktemp("batches"))
+    land(spark, f"{scratch}/landing", arrivals)
+    source = f"{scratch}/landing/*/*.parquet"
+    changelog.start_event_changelog(spark, source, f"{scratch}/store", f"{scratch}/ck1", max_files_per_trigger=1) \
+        .awaitTermination()
+    cols = INGESTED_EVENT_COLUMNS[1:-2]
+    requests.start_request_log(spark, source, EVENT_REQUEST, f"{scratch}/log", f"{scratch}/ck2", cols,
+                               max_files_per_trigger=1).awaitTermination()
+    winners = ingest_events(all_requests(spark))
+    got = requests.current_records(spark, f"{scratch}/log", "eventId", cols).select(*INGESTED_EVENT_COLUMNS)
+    assert sorted_rows(got) == sorted_rows(winners)
+    stored_like = winners.selectExpr("eventId", "eventTime", "processTime", "resourceId", "userId",
+                                     "cast(null as string) as useId", "countryCode", "duration", "itemPrice",
+                                     "unix_micros(received_at) as generation")
+    counts = changelog.daily_counts_from_changes(changelog.read_changes(spark, f"{scratch}/store"))
+    assert sorted_rows(counts) == sorted_rows(daily_purchase_counts(stored_like))
