@@ -51,6 +51,6 @@ def read_top_resources(spark: SparkSession, report_dir: str, store_dir: str) ->
     changes = read_changes(spark, store_dir)
     reports = read_daily_report_csv(spark, report_dir)
     if changes is None:
-        return reports.limit(0)
+        return spark.createDataFrame([], reports.schema)
     live_days = daily_counts_from_changes(changes).select("date").distinct()
     return reports.join(live_days, "date", "left_semi").select(*REPORT_COLUMNS)
