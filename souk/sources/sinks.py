@@ -61,9 +61,12 @@ def write_daily_report_csv(report: DataFrame, path: str) -> None:
     """One pipe-separated CSV with header per date, ordered by categoryId then position.
 
     A day's report is small (ten positions per category, plus ties), so all
-    of it goes to one task and one file.
+    of it goes to one task and one file. The partition count is given
+    explicitly so that AQE does not merge all days into a few tasks that
+    write their files one after another.
     """
-    ordered = (report.repartition("date")
+    partitions = int(report.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (report.repartition(partitions, "date")
                      .sortWithinPartitions("date", "categoryId", "position", "resourceId")
                      .select(*DAILY_CSV_COLUMNS, "date"))
     (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
