@@ -12,13 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # JSON white space around a body does not matter.
-_OBJECT_TEXT = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*\z"
+_JSON_WHITESPACE = " \t\n\r"
 
 
 def parse_object(body="body") -> Column:
     """The body as a variant when it is exactly one JSON object, else NULL."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.when(b.rlike(_OBJECT_TEXT), F.try_parse_json(b))
+    trimmed = F.btrim(b, F.lit(_JSON_WHITESPACE))
+    return F.when(trimmed.startswith("{") & trimmed.endswith("}"), F.try_parse_json(b))
 
 
 def object_keys(body="body") -> Column:

@@ -17,8 +17,8 @@ from souk import sql
 from souk.functions.periods import day_of, month_of
 from souk.operators import dimensions as dims
 from souk.operators.validation import (EVENT_REQUEST, RESOURCE_REQUEST, USER_REQUEST, acknowledgements,
-                                       accepted_requests, classify_requests, rejected_requests)
-from souk.operators.upsert import last_write_wins, replace_documents
+                                       classify_requests, rejected_requests)
+from souk.operators.upsert import latest_accepted, replace_documents
 from souk.operators.versions import CompactedEvents, latest_per_key
 from souk.plans import approximate, audits, daily, events, forecast, ingest, monthly, periodic
 from souk.session import new_run_folder
@@ -374,8 +374,7 @@ def ingest_events(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     classified = classify_requests(T.event_requests(spark, tables_dir), EVENT_REQUEST).checkpoint()
     rejected_requests(classified).write.mode("overwrite").parquet(f"{out}/quarantine")
     acknowledgements(classified, EVENT_REQUEST).write.mode("overwrite").parquet(f"{out}/acknowledgements")
-    accepted = accepted_requests(classified, EVENT_REQUEST)
-    winners = last_write_wins(accepted, "eventId", T.EVENT_FIELDS[1:]).select(*ingest.INGESTED_EVENT_COLUMNS)
+    winners = latest_accepted(classified, "eventId", T.EVENT_FIELDS[1:]).select(*ingest.INGESTED_EVENT_COLUMNS)
     winners.write.mode("overwrite").parquet(f"{out}/winners")
     stored = spark.read.parquet(f"{out}/winners")
     sinks.write_text_lines(events.event_json(stored), "json", f"{out}/events")
@@ -404,9 +403,8 @@ def _upsert_job(spark: SparkSession, current: DataFrame, requests: DataFrame, sp
     classified = classify_requests(requests, spec).checkpoint()
     rejected_requests(classified).write.mode("overwrite").parquet(f"{out}/quarantine")
     acknowledgements(classified, spec).write.mode("overwrite").parquet(f"{out}/acknowledgements")
-    accepted = accepted_requests(classified, spec)
     fields = [c for c in columns if c not in (spec.key, "update_time")]
-    winners = last_write_wins(accepted, spec.key, fields).select(
+    winners = latest_accepted(classified, spec.key, fields).select(
         *[F.col("received_at").alias("update_time") if c == "update_time" else F.col(c) for c in columns])
     snapshot = f"{out}/snapshot"
     sinks.write_snapshot(replace_documents(current.select(*columns), winners, spec.key), snapshot)

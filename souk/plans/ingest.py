@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions.periods import day_of, month_of
-from souk.operators.upsert import last_write_wins, replace_documents
+from souk.operators.upsert import latest_accepted, replace_documents
 from souk.operators.validation import (EVENT_REQUEST, RESOURCE_REQUEST, USER_REQUEST, RequestSpec,
-                                       acknowledgements, accepted_requests, classify_requests,
-                                       rejected_requests)
+                                       acknowledgements, classify_requests, rejected_requests)
 from souk.operators.versions import current_events, latest_per_key
 from souk.sources.tables import EVENT_FIELDS
 
@@ -28,8 +27,8 @@ STORED_EVENT_COLUMNS = ["eventId", "eventTime", "processTime", "resourceId", "us
 
 def ingest_events(event_requests: DataFrame) -> DataFrame:
     """The winning version of every event carried by accepted requests."""
-    accepted = accepted_requests(classify_requests(event_requests, EVENT_REQUEST), EVENT_REQUEST)
-    return last_write_wins(accepted, "eventId", EVENT_FIELDS[1:]).select(*INGESTED_EVENT_COLUMNS)
+    classified = classify_requests(event_requests, EVENT_REQUEST)
+    return latest_accepted(classified, "eventId", EVENT_FIELDS[1:]).select(*INGESTED_EVENT_COLUMNS)
 
 
 def event_request_rejects(event_requests: DataFrame) -> DataFrame:
@@ -41,9 +40,8 @@ def event_acknowledgements(event_requests: DataFrame) -> DataFrame:
 
 
 def _winning_documents(requests: DataFrame, spec: RequestSpec, columns: list[str]) -> DataFrame:
-    accepted = accepted_requests(classify_requests(requests, spec), spec)
     fields = [c for c in columns if c not in (spec.key, "update_time")]
-    winners = last_write_wins(accepted, spec.key, fields)
+    winners = latest_accepted(classify_requests(requests, spec), spec.key, fields)
     return winners.select(*[F.col("received_at").alias("update_time") if c == "update_time" else F.col(c)
                             for c in columns])
 

@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from souk.operators.upsert import last_write_wins, replace_documents
-from souk.operators.validation import (RequestSpec, acknowledgements, accepted_requests, classify_requests,
-                                       rejected_requests)
+from souk.operators.upsert import latest_accepted, replace_documents
+from souk.operators.validation import RequestSpec, acknowledgements, classify_requests, rejected_requests
 from souk.operators.versions import latest_per_key
 from souk.sources.sinks import path_exists
 from souk.sources.tables import REQUESTS
@@ -47,7 +46,7 @@ def start_request_log(spark: SparkSession, source: str, spec: RequestSpec, store
         try:
             _write_batch(rejected_requests(classified), f"{store_dir}/quarantine", batch_id)
             _write_batch(acknowledgements(classified, spec), f"{store_dir}/acknowledgements", batch_id)
-            winners = last_write_wins(accepted_requests(classified, spec), spec.key, value_columns)
+            winners = latest_accepted(classified, spec.key, value_columns)
             _write_batch(winners, f"{store_dir}/log", batch_id)
         finally:
             classified.unpersist()
