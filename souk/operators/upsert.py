@@ -8,12 +8,6 @@ from pyspark.sql import functions as F
 from souk.operators.versions import latest_per_key
 
 
-def last_write_wins(accepted: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Per key, the request received last (ties to the larger request_id)."""
-    return latest_per_key(accepted.where(F.col(key).isNotNull()), key, ["received_at", "request_id"],
-                          columns=columns + ["received_at", "request_id"])
-
-
 def latest_accepted(classified: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Per key, the accepted request received last, straight from classified requests.
 
