@@ -5,7 +5,8 @@
 JOB is any function of ``souk.jobs`` (e.g. daily_top_resources,
 usage_for_month); ``--param`` passes its optional arguments (day, month,
 run_date, ...). With ``--output`` the result is written there as Parquet,
-otherwise its first rows are shown.
+otherwise its first rows are shown; a job that returns a folder
+(compact_events) prints it.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import DataFrame
+
 from souk import jobs
 from souk.session import build_session
 
@@ -40,7 +43,9 @@ def main(argv: list[str] | None = None) -> int:
             params[name] = int(value)
     spark = build_session(args.master, app_name=f"souk-{args.job}")
     result = available[args.job](spark, args.tables_dir, **params)
-    if args.output:
+    if not isinstance(result, DataFrame):
+        print(result)
+    elif args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:
         result.show(20, truncate=False)

@@ -9,3 +9,8 @@ def test_cli_runs_a_job_with_a_parameter(spark, data_root, scratch):
     assert main(["late_events", f"{data_root}/sf0.001", "--output", out, "--param", "min_delay_seconds=3600"]) == 0
     rows = spark.read.parquet(out).collect()
     assert rows and all(r.delay_seconds >= 3600 for r in rows)
+
+
+def test_cli_prints_the_folder_of_a_compaction(spark, data_root, scratch, capsys):
+    assert main(["compact_events", f"{data_root}/sf0.001", "--param", f"out_dir={scratch}/snap"]) == 0
+    assert capsys.readouterr().out.strip().endswith("/snap")
