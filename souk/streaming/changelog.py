@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from souk.functions.periods import day_of, month_of
-from souk.operators.validation import EVENT_REQUEST, classify_requests
+from souk.operators.validation import EVENT_REQUEST, accepted_requests, classify_requests
 from souk.sources.sinks import path_exists
 from souk.streaming.requests import read_request_stream
 
@@ -46,9 +46,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def _resolve_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Compare the batch's best version of one event with the stored winner."""
     batch = pd.concat(list(batches), ignore_index=True)
-    batch = batch[batch["accepted"].astype(bool)]
-    if batch.empty:
-        return
     best = batch.sort_values(["received_us", "request_id"]).iloc[-1]
     rows = []
     if state.exists:
@@ -67,11 +64,9 @@ def _resolve_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupS
 
 def event_changes(requests: DataFrame) -> DataFrame:
     """Stream of signed version changes from a stream of raw event requests."""
-    # Rejected requests go along and are skipped by the state function: filtering them
-    # out first would be pushed into the JSON decoding and parse every body twice.
-    classified = classify_requests(requests, EVENT_REQUEST)
-    versions = classified.select("eventId", *VERSION_FIELDS, F.unix_micros("received_at").alias("received_us"),
-                                 "request_id", F.col("reason").isNull().alias("accepted"))
+    accepted = accepted_requests(classify_requests(requests, EVENT_REQUEST), EVENT_REQUEST)
+    versions = accepted.select("eventId", *VERSION_FIELDS, F.unix_micros("received_at").alias("received_us"),
+                               "request_id")
     return versions.groupBy("eventId").applyInPandasWithState(
         _resolve_versions, CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
