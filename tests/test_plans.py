@@ -90,3 +90,10 @@ def test_batch_job_plan_is_jvm_only_and_reads_the_log_once(spark, data_root, cap
     # The resend summary reads the request table twice (narrow scans); see its docstring.
     allowed_request_scans = 2 if name == "request_resend_summary" else 1
     assert tables.count("usage_events") <= 1 and tables.count("event_requests") <= allowed_request_scans, tables
+
+
+def test_one_day_rerun_on_the_raw_log_pushes_its_prefix_filter(inputs, capsys):
+    events, catalog, feed = inputs
+    text = plan_text(daily.top_resources_for_day(events, catalog, feed, "2024-02-15"), capsys)
+    assert "StringStartsWith(processTime,2024-02-15)" in text
+    assert not any(node in text for node in PYTHON_NODES)
