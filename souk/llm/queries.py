@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.llm.exact_duplicates import exact_duplicates
+from souk.llm.licences import licence_notices
 from souk.llm.near_duplicates import near_duplicates
 from souk.llm.neighbours import nearest_neighbours
 from souk.llm.packing import packed_sequences
 from souk.llm.quality import quality_scores
 from souk.llm.sentencepiece import decode_texts, encode_texts
 from souk.llm.sharding import balanced_shards
+from souk.llm.text_scores import text_scores
 
 GOOD_QUALITY = 0.7
 
@@ -80,3 +82,15 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = quality_scores(docs, table(spark, tables_dir, "labels"), fold(4) != 2)
     return scored.select("doc_id", F.coalesce(fold(4) == 2, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language model's score of every document, learnt from nine tenths of them."""
+    scored = text_scores(table(spark, tables_dir, "documents").select("doc_id", "text"), fold(10) != 0)
+    return scored.select("doc_id", F.coalesce(fold(10) == 0, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the licence notices found in it."""
+    return licence_notices(table(spark, tables_dir, "documents"))
