@@ -23,7 +23,7 @@ SHAPES = {"inputs": (SYMBOLS, 3 * STATE), "gates": (STATE, 3 * STATE), "classes"
           "word_bias": (WORD_CLASSES, CLASS_WORDS)}
 PARAMETERS = sum(int(np.prod(s)) for s in SHAPES.values())
 # Neighbouring ranks lie in different classes, so that classes are about equally frequent.
-CLASS_OF = np.concatenate([np.arange(FREQUENT) % WORD_CLASSES, WORD_CLASSES + np.arange(ENDINGS)])
+CLASS_OF = np.concatenate([np.arange(FREQUENT) % WORD_CLASSES, WORD_CLASSES + np.arange(ENDINGS)]).astype(np.uint8)
 
 
 def views(flat: np.ndarray) -> dict[str, np.ndarray]:
@@ -40,15 +40,16 @@ def first_weights(counts: np.ndarray) -> np.ndarray:
     flat = np.random.default_rng(5).normal(0, 0.1, PARAMETERS).astype(np.float32)
     part = views(flat)
     part["classes"][:], part["words"][:] = part["classes"] * 0.1, part["words"] * 0.1
-    part["class_bias"][:] = np.log(np.bincount(CLASS_OF, counts + 0.1))
-    part["word_bias"][:] = np.log(counts[:FREQUENT] + 0.1).reshape(CLASS_WORDS, WORD_CLASSES).T
+    total = np.log(counts.sum() + 1)
+    part["class_bias"][:] = np.log(np.bincount(CLASS_OF, counts + 0.1)) - total
+    part["word_bias"][:] = np.log(counts[:FREQUENT] + 0.1).reshape(CLASS_WORDS, WORD_CLASSES).T - total
     return flat
 
 
 def _softmax(logits: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Log-probabilities of the targets; ``logits`` become probabilities in place."""
     rows = np.arange(len(logits))
-    logits -= logits.max(axis=1, keepdims=True)
+    np.minimum(logits, 60, out=logits)  # far from overflow, and cheaper than a maximum per row
     chosen = logits[rows, target]
     np.exp(logits, out=logits)
     total = logits.sum(axis=1, keepdims=True)
@@ -61,12 +62,20 @@ class Network:
         self.flat, self.part, self.learns = flat.copy(), None, learns
         self.part = views(self.flat)
         self.squares = np.full(PARAMETERS, 1e-8, np.float32) if learns else None
+        self.room: dict[str, np.ndarray] = {}
+
+    def space(self, name: str, *shape: int) -> np.ndarray:
+        """An array to write into; the same memory serves all windows."""
+        size = int(np.prod(shape))
+        if name not in self.room or len(self.room[name]) < size:
+            self.room[name] = np.empty(size, np.float32)
+        return self.room[name][:size].reshape(shape)
 
     def window(self, before: np.ndarray, symbols: np.ndarray, real: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log-probabilities (time x lanes) of ``symbols``, and the state after them; takes one training step if it learns."""
         p, (steps, lanes) = self.part, symbols.shape
-        given = p["inputs"][before]
-        states = np.empty((steps + 1, lanes, STATE), np.float32)
+        given = np.take(p["inputs"], before, axis=0, out=self.space("given", steps, lanes, 3 * STATE), mode="clip")
+        states = self.space("states", steps + 1, lanes, STATE)
         states[0], kept = state, []
         for t in range(steps):
             from_state = states[t] @ p["gates"]
@@ -78,7 +87,8 @@ class Network:
         where = np.flatnonzero(real)
         hidden, target = states[1:].reshape(-1, STATE)[where], symbols.ravel()[where]
         cls = CLASS_OF[target]
-        chances = hidden @ p["classes"] + p["class_bias"]
+        chances = np.matmul(hidden, p["classes"], out=self.space("chances", len(hidden), WORD_CLASSES + ENDINGS))
+        chances += p["class_bias"]
         logs = _softmax(chances, cls)
         grads = views(np.zeros(PARAMETERS, np.float32)) if self.learns else None
         if self.learns:
@@ -91,7 +101,8 @@ class Network:
             own = order[ends[c]:ends[c + 1]]
             if len(own):
                 h, word = hidden[own], target[own] // WORD_CLASSES
-                chances = h @ p["words"][c] + p["word_bias"][c]
+                chances = np.matmul(h, p["words"][c], out=self.space("word", len(own), CLASS_WORDS))
+                chances += p["word_bias"][c]
                 logs[own] += _softmax(chances, word)
                 if self.learns:
                     chances[np.arange(len(own)), word] -= 1
@@ -103,12 +114,12 @@ class Network:
             self._learn(grads, d_states.reshape(steps, lanes, STATE), states, kept, before, len(where))
         out = np.zeros(steps * lanes, np.float32)
         out[where] = logs
-        return out.reshape(steps, lanes), states[-1]
+        return out.reshape(steps, lanes), states[-1].copy()
 
     def _learn(self, grads: dict, d_states: np.ndarray, states: np.ndarray, kept: list, before: np.ndarray, count: int) -> None:
         """Backpropagation through the window's steps, then one step of Adagrad."""
         steps, lanes, _ = d_states.shape
-        d_given = np.empty((steps, lanes, 3 * STATE), np.float32)
+        d_given = self.space("given", steps, lanes, 3 * STATE)  # what was given is no longer needed
         later = np.zeros((lanes, STATE), np.float32)
         for t in reversed(range(steps)):
             reset, keep, new, candidate = kept[t]
@@ -121,10 +132,11 @@ class Network:
             from_state[:, 2 * STATE:] *= reset
             grads["gates"] += states[t].T @ from_state
             later = from_state @ self.part["gates"].T + d * keep
-        symbol = before.ravel()
+        symbol = before.ravel().astype(np.int16)
         order = np.argsort(symbol, kind="stable")
         firsts = np.flatnonzero(np.diff(symbol[order], prepend=-1))
-        grads["inputs"][symbol[order][firsts]] = np.add.reduceat(d_given.reshape(-1, 3 * STATE)[order], firsts, axis=0)
+        ordered = np.take(d_given.reshape(-1, 3 * STATE), order, axis=0, out=self.space("ordered", steps * lanes, 3 * STATE), mode="clip")
+        grads["inputs"][symbol[order][firsts]] = np.add.reduceat(ordered, firsts, axis=0)
         flat = np.concatenate([g.ravel() for g in grads.values()]) / max(1, count)
         self.squares += flat * flat
         self.flat -= 0.05 * flat / np.sqrt(self.squares)
@@ -133,7 +145,8 @@ class Network:
 def run_texts(network: Network, texts: Iterable[tuple[int, np.ndarray]], start: int) -> Iterator[tuple[int, float]]:
     """(key, natural log-probability) of each text of symbols, as texts end; holds one text per lane."""
     texts = iter(texts)
-    keys, symbols, befores, at, sums, state = [], [], [], [], [], np.zeros((0, STATE), np.float32)
+    keys, symbols, at, sums = [], [], [], np.zeros(0)
+    state, last = np.zeros((0, STATE), np.float32), np.zeros(0, np.int32)
     more = True
     while True:
         while more and len(keys) < LANES:
@@ -146,20 +159,22 @@ def run_texts(network: Network, texts: Iterable[tuple[int, np.ndarray]], start:
             padded[:len(text)] = text
             keys.append(key)
             symbols.append(padded)
-            befores.append(np.concatenate([[start], np.maximum(padded[:-1], 0)]))
             at.append(0)
-            sums.append(0.0)
         if not keys:
             return
-        state = np.concatenate([state, np.zeros((len(keys) - len(state), STATE), np.float32)])
-        now = np.stack([s[a:a + WINDOW] for s, a in zip(symbols, at, strict=True)], axis=1)
-        before = np.stack([b[a:a + WINDOW] for b, a in zip(befores, at, strict=True)], axis=1)
-        logs, state = network.window(before, np.maximum(now, 0), now >= 0, state)
-        sums = (np.array(sums) + logs.sum(axis=0, dtype=np.float64)).tolist()
+        new = len(keys) - len(state)
+        state = np.concatenate([state, np.zeros((new, STATE), np.float32)])
+        last = np.concatenate([last, np.full(new, start, np.int32)])
+        sums = np.concatenate([sums, np.zeros(new)])
+        now = np.array([s[a:a + WINDOW] for s, a in zip(symbols, at, strict=True)]).T
+        real = now >= 0
+        now = np.maximum(now, 0)
+        logs, state = network.window(np.concatenate([last[None], now[:-1]]), now, real, state)
+        sums, last = sums + logs.sum(axis=0, dtype=np.float64), now[-1]
         at = [a + WINDOW for a in at]
-        going = [i for i, (s, a) in enumerate(zip(symbols, at, strict=True)) if a < len(s)]
-        if len(going) < len(keys):
-            stay = set(going)
-            yield from ((k, s) for i, (k, s) in enumerate(zip(keys, sums, strict=True)) if i not in stay)
-            keys, symbols, befores, at, sums = ([x[i] for i in going] for x in (keys, symbols, befores, at, sums))
-            state = state[going]
+        over = np.array([a >= len(s) for s, a in zip(symbols, at, strict=True)])
+        if over.any():
+            yield from ((keys[i], float(sums[i])) for i in np.flatnonzero(over).tolist())
+            going = np.flatnonzero(~over).tolist()
+            keys, symbols, at = ([x[i] for i in going] for x in (keys, symbols, at))
+            state, last, sums = state[going], last[going], sums[going]
