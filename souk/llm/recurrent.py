@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-WORD_CLASSES, CLASS_WORDS, ENDINGS, STATE = 16, 64, 32, 16
+WORD_CLASSES, CLASS_WORDS, ENDINGS, STATE = 16, 32, 32, 16
 FREQUENT = WORD_CLASSES * CLASS_WORDS
 SYMBOLS = FREQUENT + ENDINGS
 WINDOW = 16
