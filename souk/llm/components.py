@@ -28,6 +28,14 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
     return out.where("a > b").distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """True if every node has one link at most and no link leads on to another."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("leaves")),
+                                          F.struct(F.col("b").alias("node"), F.lit(0).alias("leaves")))).alias("x")).select("x.*")
+    return (ends.groupBy("node").agg(F.sum("leaves").alias("leaves"), F.min("leaves").alias("least"))
+                .where("leaves > 1 OR (leaves = 1 AND least = 0)").isEmpty())
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b: long): the component is its least node.
 
@@ -35,13 +43,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     now = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                       .where("a > b").distinct(), "links")
-    before = None
-    while True:
-        state = now.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(a, b))"),
-                        F.expr("sum(pmod(xxhash64(b, a), 1000003))")).first()
-        if state == before:
-            break
-        before = state
+    while not _settled(now):
         now = stored(_star(_star(now, True), False), "links")
     return (now.select(F.col("a").alias("node"), F.col("b").alias("component"))
                .unionByName(now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()))

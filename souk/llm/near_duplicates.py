@@ -8,8 +8,8 @@ similarity threshold is met with the target recall. Every pair is then verified
 complete shingle sets.
 
 Where a prefix has more documents than neighbours are compared, further passes order them
-by other values and compare only documents that are not yet in one class, until a pass
-finds no new link. Classes of thousands of copies thus cost a few comparisons a document.
+by other values and compare only documents that are not yet in one class, until a pass adds
+fewer links than the target recall may miss. Classes of thousands of copies thus cost a few comparisons a document.
 """
 
 from __future__ import annotations
@@ -150,7 +150,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("row").alias("node"), F.min(first).alias("first"), F.count(F.lit(1)).alias("copies")), "sets")
     forest = stored(signed.join(sets.select(F.col("node").alias("row")), "row", "left_semi"), "forest")
 
-    links, tried, crowded, classes, turn = None, None, None, None, 0
+    links, tried, crowded, classes, turn, total = None, None, None, None, 0, 0
     while True:
         found = _candidates(forest, classes, crowded, length, similarity, turn)
         if turn:
@@ -161,10 +161,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         new = stored(_verified(pairs, texts, shingle_words, similarity), "similar")
         links = new if links is None else links.unionByName(new)
         crowded = found.where("full IS NOT NULL").select("tree", "full").distinct()
-        if turn and new.isEmpty():
-            break
-        classes = stored(components(links), "classes")
-        if crowded.isEmpty():
+        added = new.count()
+        total += added
+        if added or not turn:
+            classes = stored(components(links), "classes")
+        if crowded.isEmpty() or turn and added <= (1 - recall) * total:
             break
         turn += 1
 
