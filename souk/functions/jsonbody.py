@@ -11,15 +11,32 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# JSON white space around a body does not matter.
-_JSON_WHITESPACE = " \t\n\r"
+def is_one_object(body="body") -> Column:
+    """True when the whole text is exactly one JSON object.
+
+    Spark's JSON functions stop after the first value of a text. So the body is also read as the
+    only element of an array and as the only value of an object: text after the first object
+    breaks one or the other.
+    """
+    b = F.col(body) if isinstance(body, str) else body
+    alone = F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1
+    closed = F.json_object_keys(F.concat(F.lit('{"v":'), b, F.lit("}"))).isNotNull()
+    return F.coalesce(F.json_object_keys(b).isNotNull() & alone & closed, F.lit(False))
 
 
 def parse_object(body="body") -> Column:
     """The body as a variant when it is exactly one JSON object, else NULL."""
     b = F.col(body) if isinstance(body, str) else body
-    trimmed = F.btrim(b, F.lit(_JSON_WHITESPACE))
-    return F.when(trimmed.startswith("{") & trimmed.endswith("}"), F.try_parse_json(b))
+    return F.when(is_one_object(b), F.try_parse_json(b))
+
+
+def parse_members(keys: list[str], body="body") -> Column:
+    """A struct of the variant values under ``keys`` when the body is exactly one JSON object, else NULL.
+
+    Other keys are passed over, even if they are repeated.
+    """
+    b = F.col(body) if isinstance(body, str) else body
+    return F.when(is_one_object(b), F.from_json(b, ", ".join(f"`{k}` variant" for k in keys)))
 
 
 def object_keys(body="body") -> Column:
@@ -47,6 +64,12 @@ def as_text(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
+def text_under(key: str, value: Column, body="body") -> Column:
+    """Like ``as_text``, with other values' text taken from the body: long numbers keep all digits
+    and objects the order of their keys."""
+    return F.when(json_type(value) == "STRING", as_text(value)).otherwise(F.get_json_object(body, f"$.{key}"))
+
+
 def as_string_only(value: Column) -> Column:
     """A JSON string's value; NULL for anything else."""
     return F.when(json_type(value) == "STRING", F.try_variant_get(value, "$", "string"))

@@ -10,6 +10,8 @@ wrote, read back; the others return the report as a DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,11 +142,12 @@ def enriched_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.enriched_daily_counts(_ue(spark, tables_dir), _cat(spark, tables_dir), _feed(spark, tables_dir))
 
 
-def daily_top_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily best sellers, written as one pipe-separated CSV per date; returns the files' rows."""
-    out = new_run_folder(spark, "daily_top_resources")
+def daily_top_resources(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily best sellers, written as one pipe-separated CSV per date; returns the files' rows.
+    With ``out_dir`` a rerun replaces the earlier report there."""
+    out = out_dir or new_run_folder(spark, "daily_top_resources")
     report = daily.daily_top_resources(_ue(spark, tables_dir), _cat(spark, tables_dir), _feed(spark, tables_dir))
-    sinks.write_daily_report_csv(report, out)
+    sinks.write_daily_report_csv(report, out, None)
     return sinks.read_daily_report_csv(spark, out)
 
 
@@ -168,7 +171,7 @@ def top_resources_for_day(spark: SparkSession, tables_dir: str, day: str | None
     day = day or latest_day(ue)
     out = out_dir or new_run_folder(spark, "daily_top_resources")
     report = daily.top_resources_for_day(ue, _cat(spark, tables_dir), _feed(spark, tables_dir), day)
-    sinks.write_daily_report_csv(report, out)
+    sinks.write_daily_report_csv(report, out, [day])
     return sinks.read_daily_report_csv(spark, out).where(F.col("date") == F.lit(day))
 
 
@@ -246,17 +249,19 @@ def monthly_timezone_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly.monthly_timezone_totals(_ue(spark, tables_dir))
 
 
-def monthly_usage_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Country usage-share report, written as Parquet partitioned by month; returns the files' rows."""
-    out = new_run_folder(spark, "monthly_usage_by_country")
-    sinks.write_period_parquet(monthly.monthly_usage_by_country(_ue(spark, tables_dir)), out)
+def monthly_usage_by_country(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Country usage-share report, written as Parquet partitioned by month; returns the files' rows.
+    With ``out_dir`` a rerun replaces the earlier report there."""
+    out = out_dir or new_run_folder(spark, "monthly_usage_by_country")
+    sinks.write_period_parquet(monthly.monthly_usage_by_country(_ue(spark, tables_dir)), out, periods=None)
     return sinks.read_period_parquet(spark, out, sinks.COUNTRY_REPORT_SCHEMA)
 
 
-def monthly_usage_by_timezone(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Zone usage-share report, written as Parquet partitioned by month; returns the files' rows."""
-    out = new_run_folder(spark, "monthly_usage_by_timezone")
-    sinks.write_period_parquet(monthly.monthly_usage_by_timezone(_ue(spark, tables_dir)), out)
+def monthly_usage_by_timezone(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Zone usage-share report, written as Parquet partitioned by month; returns the files' rows.
+    With ``out_dir`` a rerun replaces the earlier report there."""
+    out = out_dir or new_run_folder(spark, "monthly_usage_by_timezone")
+    sinks.write_period_parquet(monthly.monthly_usage_by_timezone(_ue(spark, tables_dir)), out, periods=None)
     return sinks.read_period_parquet(spark, out, sinks.ZONE_REPORT_SCHEMA)
 
 
@@ -277,8 +282,8 @@ def usage_for_month(spark: SparkSession, tables_dir: str, month: str | None = No
     zone = rows.where(F.col("dimension") == "timezone").select(
         "month", "resourceId", F.col("value").alias("timeZone"), "usagePercentTotal",
         F.col("usagePercentRelative").alias("usagePercentRelativeTz"), "totalDurationInSec")
-    sinks.write_period_parquet(country, f"{out}/country")
-    sinks.write_period_parquet(zone, f"{out}/timezone")
+    sinks.write_period_parquet(country, f"{out}/country", periods=[month])
+    sinks.write_period_parquet(zone, f"{out}/timezone", periods=[month])
     return periodic.read_usage_reports(spark, out).where(F.col("month") == F.lit(month))
 
 
@@ -369,14 +374,21 @@ def heavy_hitter_resources_approx(spark: SparkSession, tables_dir: str) -> DataF
 def ingest_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate event requests once, then quarantine the rejects, acknowledge the accepted
     requests and store the winning version of each event as JSON (all eight keys, nulls
-    included). Returns the stored winners with the request that carried them."""
+    included). Returns the stored winners with the request that carried them.
+
+    With ``out_dir`` the store grows: each run adds its requests, events of earlier runs stay
+    unless a later request replaces them, and a replayed request changes nothing."""
     out = out_dir or new_run_folder(spark, "ingest_events")
     classified = classify_requests(T.event_requests(spark, tables_dir), EVENT_REQUEST).checkpoint()
-    rejected_requests(classified).write.mode("overwrite").parquet(f"{out}/quarantine")
-    acknowledgements(classified, EVENT_REQUEST).write.mode("overwrite").parquet(f"{out}/acknowledgements")
     winners = latest_accepted(classified, "eventId", T.EVENT_FIELDS[1:]).select(*ingest.INGESTED_EVENT_COLUMNS)
-    winners.write.mode("overwrite").parquet(f"{out}/winners")
-    stored = spark.read.parquet(f"{out}/winners")
+    for part, rows in (("quarantine", rejected_requests(classified)),
+                       ("acknowledgements", acknowledgements(classified, EVENT_REQUEST)), ("winners", winners)):
+        path = f"{out}/{part}"
+        if sinks.path_exists(spark, path):
+            rows = rows.join(spark.read.schema(rows.schema).parquet(path).select("request_id"), "request_id", "left_anti")
+        sinks.append_parquet(rows.select(*rows.columns), path)
+    versions = spark.read.schema(winners.schema).parquet(f"{out}/winners")
+    stored = latest_per_key(versions, "eventId", ["received_at", "request_id"]).select(*ingest.INGESTED_EVENT_COLUMNS)
     sinks.write_text_lines(events.event_json(stored), "json", f"{out}/events")
     return stored
 
@@ -483,6 +495,15 @@ def refresh_changed_reports(spark: SparkSession, tables_dir: str, out_dir: str |
     out = out_dir or new_run_folder(spark, "refresh_changed_reports")
     ue, reqs = _ue(spark, tables_dir), T.event_requests(spark, tables_dir)
     cat, feed = _cat(spark, tables_dir), _feed(spark, tables_dir)
+    log = ue
+    if sinks.path_exists(spark, f"{out}/additions"):
+        log = log.unionByName(spark.read.schema(T.USAGE_EVENTS).parquet(f"{out}/additions").select(*ue.columns))
+    # Changed periods are noted before the log grows: a run that stops half-way leaves them to the next.
+    run = uuid.uuid4().hex
+    sinks.append_parquet(ingest.periods_to_refresh(log, reqs).withColumn("run", F.lit(run)), f"{out}/changed")
+    noted = spark.read.schema("report string, period string, run string").parquet(f"{out}/changed")
+    if sinks.path_exists(spark, f"{out}/finished"):
+        noted = noted.join(spark.read.schema("run string").parquet(f"{out}/finished"), "run", "left_anti")
     (ingest.new_event_versions(reqs).withColumn("month", month_of()).withColumn("date", day_of())
            .hint("rebalance", "month", "date")
            .write.mode("append").partitionBy("month", "date").parquet(f"{out}/additions"))
@@ -490,9 +511,9 @@ def refresh_changed_reports(spark: SparkSession, tables_dir: str, out_dir: str |
     versions = ue.select(*ingest.STORED_EVENT_COLUMNS, F.lit(0).alias("_new")).unionByName(
         added.select(*ingest.STORED_EVENT_COLUMNS, F.lit(1).alias("_new")))
     # The changed periods are one row per day or month, a short list for the driver.
-    changed = ingest.periods_to_refresh(ue, reqs).collect()
-    days = sorted(r.period for r in changed if r.report == "daily")
-    months = sorted(r.period for r in changed if r.report == "monthly")
+    changed = noted.collect()
+    days = sorted({r.period for r in changed if r.report == "daily"})
+    months = sorted({r.period for r in changed if r.report == "monthly"})
 
     def current_in(column: str, periods: list[str]) -> CompactedEvents:
         in_periods = F.lit(False)
@@ -505,20 +526,22 @@ def refresh_changed_reports(spark: SparkSession, tables_dir: str, out_dir: str |
 
     if days:
         report = daily.daily_top_resources(current_in("processTime", days), cat, feed)
-        sinks.write_daily_report_csv(report.where(F.col("date").isin(days)), f"{out}/daily")
+        sinks.write_daily_report_csv(report.where(F.col("date").isin(days)), f"{out}/daily", days)
     if months:
         month_events = current_in("eventTime", months)
         sinks.write_period_parquet(monthly.monthly_usage_by_country(month_events)
-                                   .where(F.col("month").isin(months)), f"{out}/country")
+                                   .where(F.col("month").isin(months)), f"{out}/country", periods=months)
         sinks.write_period_parquet(monthly.monthly_usage_by_timezone(month_events)
-                                   .where(F.col("month").isin(months)), f"{out}/timezone")
+                                   .where(F.col("month").isin(months)), f"{out}/timezone", periods=months)
+    runs = sorted({r.run for r in changed} | {run})
+    sinks.append_parquet(spark.createDataFrame([(r,) for r in runs], "run string"), f"{out}/finished")
     parts = []
     if days:
-        parts.append(sinks.read_daily_report_csv(spark, f"{out}/daily").groupBy(
+        parts.append(sinks.read_daily_report_csv(spark, f"{out}/daily").where(F.col("date").isin(days)).groupBy(
             F.lit("daily").alias("report"), F.col("date").alias("period")).agg(F.count(F.lit(1)).alias("rows")))
     if months:
         for name, schema in (("country", sinks.COUNTRY_REPORT_SCHEMA), ("timezone", sinks.ZONE_REPORT_SCHEMA)):
-            parts.append(sinks.read_period_parquet(spark, f"{out}/{name}", schema).groupBy(
+            parts.append(sinks.read_period_parquet(spark, f"{out}/{name}", schema).where(F.col("month").isin(months)).groupBy(
                 F.lit(f"monthly_{name}").alias("report"), F.col("month").alias("period"))
                 .agg(F.count(F.lit(1)).alias("rows")))
     if not parts:

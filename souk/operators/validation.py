@@ -27,11 +27,11 @@ class RequestSpec:
     key: str
     required: tuple[str, ...]
     decoders: dict[str, Callable[[Column], Column]]
-    key_must_be_string: bool = False
 
-    def key_value(self, obj: Column) -> Column:
-        value = J.member(obj, self.key)
-        return J.as_string_only(value) if self.key_must_be_string else J.as_text(value)
+    def field(self, obj: Column, name: str) -> Column:
+        """The decoded field, from the struct of the body's members."""
+        decode, value = self.decoders[name], obj.getField(name)
+        return J.text_under(name, value) if decode is J.as_text else decode(value)
 
 
 EVENT_REQUEST = RequestSpec(
@@ -52,14 +52,12 @@ RESOURCE_REQUEST = RequestSpec(
         "id": J.as_string_only, "name": J.as_string_only, "categoryId": J.as_string_only,
         "providerId": J.as_string_only, "promotion": J.as_boolean_only,
     },
-    key_must_be_string=True,
 )
 
 USER_REQUEST = RequestSpec(
     key="email",
     required=("email", "name", "age"),
     decoders={"email": J.as_string_only, "name": J.as_string_only, "age": J.as_int_only},
-    key_must_be_string=True,
 )
 
 
@@ -68,14 +66,14 @@ def classify_requests(requests: DataFrame, spec: RequestSpec) -> DataFrame:
     # The key list is a separate, cheap pass over the text: filters on the
     # outcome are pushed below this projection, where each reference to the
     # parsed object would parse the body again.
-    parsed = requests.select("request_id", "received_at", "body", J.parse_object("body").alias(_OBJ),
+    parsed = requests.select("request_id", "received_at", "body", J.parse_members(list(spec.decoders)).alias(_OBJ),
                              J.object_keys("body").alias("_keys"))
     obj = F.col(_OBJ)
     missing = J.missing_keys(F.col("_keys"), list(spec.required))
     reason = (F.when(obj.isNull(), F.lit("malformed"))
                .when(F.size(missing) > 0, F.lit("missing_keys"))
-               .when(spec.key_value(obj).isNull(), F.lit("null_key")))
-    fields = [decode(J.member(obj, name)).alias(name) for name, decode in spec.decoders.items()]
+               .when(spec.field(obj, spec.key).isNull(), F.lit("null_key")))
+    fields = [spec.field(obj, name).alias(name) for name in spec.decoders]
     classified = parsed.select("request_id", "received_at", "body", reason.alias("reason"),
                                missing.alias("_missing"), *fields)
     return classified.withColumn(

@@ -124,7 +124,7 @@ LATE_EVENTS_SQL = late_events_sql()
 
 def user_email_case_conflicts(user_registry: DataFrame) -> DataFrame:
     """Groups of registry emails equal after trimming and lower-casing."""
-    normalized = F.lower(F.regexp_replace("email", r"^\s+|\s+$", ""))
+    normalized = F.lower(F.regexp_replace("email", r"(?U)^\s+|\s+$", ""))
     grouped = user_registry.groupBy(normalized.alias("normalized")).agg(
         F.count(F.lit(1)).alias("users"), F.sort_array(F.collect_list("email")).alias("emails"))
     return grouped.where(F.col("users") >= 2)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,8 +55,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
     if not root:
-        # Unset: fall back to a folder beside the session's warehouse, which is
-        # shared storage on a cluster, and name it as the checkpoint folder.
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        # One machine: a folder beside the session's warehouse will do.
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_souk_checkpoints"
         spark.sparkContext.setCheckpointDir(root)

@@ -7,6 +7,8 @@ leaves the others alone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,18 +59,44 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def write_daily_report_csv(report: DataFrame, path: str) -> None:
+def _clear_periods(written: DataFrame, path: str, column: str, periods: Sequence[str] | None, kind: str, options: dict) -> None:
+    """Replace the files of each stored period that ``written`` no longer has by an empty file.
+
+    Only ``periods`` are looked at (None: all). A partition overwrite leaves such a period alone.
+    """
+    spark = written.sparkSession
+    if periods == () or not path_exists(spark, path):
+        return
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    names = [s.getPath().getName() for s in root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(root)]
+    stored = {unescape(n.split("=", 1)[1]): n for n in names if n.startswith(f"{column}=")}
+    looked_at = stored.keys() & set(periods) if periods is not None else stored.keys()
+    if not looked_at:
+        return
+    present = {r[0] for r in written.select(column).distinct().collect()}  # one value a day or month
+    for period in sorted(looked_at - present):
+        (written.limit(0).drop(column).coalesce(1).write.mode("overwrite").options(**options)
+                .format(kind).save(f"{path}/{stored[period]}"))
+
+
+def write_daily_report_csv(report: DataFrame, path: str, days: Sequence[str] | None = ()) -> None:
     """One pipe-separated CSV with header per date, ordered by categoryId then position.
 
     A day's report is small (ten positions per category, plus ties), so all
     of it goes to one task and one file. The partition count is given
     explicitly so that AQE does not merge all days into a few tasks that
     write their files one after another.
+
+    Days in the report are replaced. So are ``days`` (None: all days stored), even
+    if the report has no rows for them any more.
     """
     partitions = int(report.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (report.repartition(partitions, "date")
                      .sortWithinPartitions("date", "categoryId", "position", "resourceId")
                      .select(*DAILY_CSV_COLUMNS, "date"))
+    _clear_periods(ordered, path, "date", days, "csv", CSV_OPTIONS)
     (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .options(**CSV_OPTIONS).partitionBy("date").csv(path))
 
@@ -79,12 +107,14 @@ def read_daily_report_csv(spark: SparkSession, path: str) -> DataFrame:
             .select("position", "date", "categoryId", "categoryName", "resourceId", "resourceName"))
 
 
-def write_period_parquet(report: DataFrame, path: str, period: str = "month") -> None:
-    """Parquet partitioned by ``period``; reruns replace only the periods present.
+def write_period_parquet(report: DataFrame, path: str, period: str = "month", periods: Sequence[str] | None = ()) -> None:
+    """Parquet partitioned by ``period``; reruns replace only the periods present and ``periods``
+    (None: all periods stored), even if the report has no rows for them any more.
 
     The rebalance hint lets AQE split a large period over several files and
     merge small ones, instead of one task per period.
     """
+    _clear_periods(report, path, period, periods, "parquet", {})
     (report.hint("rebalance", period).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(period).parquet(path))
 
@@ -98,11 +128,6 @@ def read_period_parquet(spark: SparkSession, path: str, schema: T.StructType) ->
     return spark.read.schema(schema).option("basePath", path).parquet(path).select(*schema.fieldNames())
 
 
-def write_json_lines(df: DataFrame, path: str) -> None:
-    """JSON objects, one per line and many per file; null fields are written as null."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
-
-
 def write_text_lines(df: DataFrame, column: str, path: str) -> None:
     """One text line per row (e.g. already-encoded JSON objects)."""
     df.select(F.col(column).alias("value")).write.mode("overwrite").text(path)

@@ -124,6 +124,13 @@ STORED_EVENT_JSON = T.StructType([
 ])
 
 
+def read_stored_events(spark: SparkSession, path: str):
+    """Open a JSON event store for the reports: each event is stored once, so its object is current."""
+    from souk.functions.periods import day_of, month_of
+    from souk.operators.versions import CompactedEvents
+    return CompactedEvents(read_event_store_json(spark, path).withColumn("month", month_of()).withColumn("date", day_of()))
+
+
 def read_event_store_json(spark: SparkSession, path: str) -> DataFrame:
     """Read JSON event objects (one per line, many per file) with a declared schema.
 

@@ -1,74 +1,53 @@
 """Continuously maintained event aggregates, with retraction of superseded versions.
 
-The winning version of every event is kept in Spark's state store, keyed by
-eventId. When a micro-batch brings a request that beats the stored winner
-(later received_at, ties to the larger request_id), the operator emits a
-change pair: the old version with sign -1 and the new one with sign +1. Any
-additive report (counts, sums) is then the signed sum of the changelog, so
-a correction moves its event from the old day, month or resource to the new
-one, and a late request is never dropped. State and offsets live in the
-checkpoint, so a restart repeats and loses nothing; each batch's changes are
-written under its batch id (and processing day), replacing an earlier
-attempt of the same batch.
+Each micro-batch's winning requests are joined to the stored winners of the
+same events. A request that beats the stored winner (later received_at, ties
+to the larger request_id) adds a change pair to the changelog: the old version
+with sign -1 and the new one with sign +1. Any additive report (counts, sums)
+is then the signed sum of the changelog, so a correction moves its event from
+the old day, month or resource to the new one, and a late request is never
+dropped. Each batch's changes are written under its batch id (and processing
+day) and compared with earlier batches only, so a repeated batch writes the
+same changes again.
 """
 
 from __future__ import annotations
 
 import re
-import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from souk.functions.periods import day_of, month_of
-from souk.operators.validation import EVENT_REQUEST, accepted_requests, classify_requests
+from souk.operators.upsert import latest_accepted
+from souk.operators.validation import EVENT_REQUEST, classify_requests
+from souk.operators.versions import latest_per_key
 from souk.sources.sinks import path_exists
 from souk.streaming.requests import read_request_stream
 
 VERSION_FIELDS = ["eventTime", "processTime", "resourceId", "userId", "countryCode", "duration", "itemPrice"]
-_STATE_SCHEMA = ("eventTime string, processTime string, resourceId string, userId string, countryCode string, "
-                 "duration int, itemPrice double, received_us long, request_id long")
 CHANGE_SCHEMA = ("eventId string, sign int, eventTime string, processTime string, resourceId string, "
                  "userId string, countryCode string, duration int, itemPrice double, received_us long, "
                  "request_id long")
-_CHANGE_COLUMNS = ["eventId", "sign"] + VERSION_FIELDS + ["received_us", "request_id"]
-
-# The state function runs in Python workers; ship it with the query instead of
-# requiring this package to be installed on every executor.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _resolve_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Compare the batch's best version of one event with the stored winner."""
-    batch = pd.concat(list(batches), ignore_index=True)
-    best = batch.sort_values(["received_us", "request_id"]).iloc[-1]
-    rows = []
-    if state.exists:
-        old = state.get
-        if (old[7], old[8]) >= (int(best["received_us"]), int(best["request_id"])):
-            return
-        rows.append([key[0], -1, *old])
-    new = [None if pd.isna(best[c]) else best[c] for c in VERSION_FIELDS]
-    new[5] = None if new[5] is None else int(new[5])
-    new[6] = None if new[6] is None else float(new[6])
-    new += [int(best["received_us"]), int(best["request_id"])]
-    state.update(tuple(new))
-    rows.append([key[0], 1, *new])
-    yield pd.DataFrame(rows, columns=_CHANGE_COLUMNS)
-
-
-def event_changes(requests: DataFrame) -> DataFrame:
-    """Stream of signed version changes from a stream of raw event requests."""
-    accepted = accepted_requests(classify_requests(requests, EVENT_REQUEST), EVENT_REQUEST)
-    versions = accepted.select("eventId", *VERSION_FIELDS, F.unix_micros("received_at").alias("received_us"),
-                               "request_id")
-    return versions.groupBy("eventId").applyInPandasWithState(
-        _resolve_versions, CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+VERSION_ORDER = ["received_us", "request_id"]
+
+
+def version_changes(winners: DataFrame, changes: DataFrame | None) -> DataFrame:
+    """Signed changes that a batch's ``winners`` (one per event) make to the current versions in ``changes``."""
+    columns = VERSION_FIELDS + VERSION_ORDER
+    new = winners.withColumn("received_us", F.unix_micros("received_at")).select("eventId", *columns)
+    if changes is None:
+        return new.select("eventId", F.lit(1).alias("sign"), *columns)
+    known = changes.where(F.col("sign") == 1).select("eventId", *columns).join(new.select("eventId"), "eventId", "left_semi")
+    old = latest_per_key(known, "eventId", VERSION_ORDER).select("eventId", F.struct(*columns).alias("old"))
+    pairs = new.select("eventId", F.struct(*columns).alias("new")).join(old, "eventId", "left")
+    later = F.struct("new.received_us", "new.request_id") > F.struct("old.received_us", "old.request_id")
+    signed = F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("version")),
+                     F.struct(F.lit(-1).alias("sign"), F.col("old").alias("version")))
+    return (pairs.where(F.col("old").isNull() | later).select("eventId", F.explode(signed).alias("change"))
+                 .where("change.version IS NOT NULL").select("eventId", "change.sign", "change.version.*"))
 
 
 def start_event_changelog(spark: SparkSession, source: str, store_dir: str, checkpoint_dir: str,
@@ -79,10 +58,13 @@ def start_event_changelog(spark: SparkSession, source: str, store_dir: str, chec
     ``on_batch(changes, batch_id)`` runs after a batch's changes are stored,
     e.g. to rewrite the reports of the days they touch.
     """
-    changes = event_changes(read_request_stream(spark, source, max_files_per_trigger))
+    requests = read_request_stream(spark, source, max_files_per_trigger)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("date", day_of()).withColumn("batch_id", F.lit(batch_id)).persist()
+        winners = latest_accepted(classify_requests(batch, EVENT_REQUEST), "eventId", VERSION_FIELDS)
+        before = read_changes(batch.sparkSession, store_dir)
+        changes = version_changes(winners, None if before is None else before.where(F.col("batch_id") < batch_id))
+        tagged = changes.withColumn("date", day_of()).withColumn("batch_id", F.lit(batch_id)).persist()
         try:
             (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                    .partitionBy("date", "batch_id").parquet(f"{store_dir}/changes"))
@@ -91,7 +73,7 @@ def start_event_changelog(spark: SparkSession, source: str, store_dir: str, chec
         finally:
             tagged.unpersist()
 
-    writer = changes.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir)
+    writer = requests.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

@@ -36,7 +36,7 @@ def start_top_resources_stream(spark: SparkSession, source: str, resource_catalo
         if not days:
             return
         counts = daily_counts_from_changes(read_changes(spark, store_dir, days))
-        write_daily_report_csv(rank_counts(counts, resource_catalog, category_feed), report_dir)
+        write_daily_report_csv(rank_counts(counts, resource_catalog, category_feed), report_dir, days)
 
     return start_event_changelog(spark, source, store_dir, checkpoint_dir, on_batch=rewrite_days,
                                  available_now=available_now, max_files_per_trigger=max_files_per_trigger)

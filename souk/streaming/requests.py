@@ -57,10 +57,17 @@ def start_request_log(spark: SparkSession, source: str, spec: RequestSpec, store
     return writer.start()
 
 
+def has_batches(spark: SparkSession, path: str) -> bool:
+    """True once some batch has written rows; a batch without rows leaves an empty folder."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id=*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return found is not None and len(found) > 0
+
+
 def read_request_log(spark: SparkSession, store_dir: str) -> DataFrame | None:
-    """Every batch's winners, with the batch id."""
+    """Every batch's winners, with the batch id; None while no request was accepted."""
     path = f"{store_dir}/log"
-    if not path_exists(spark, path):
+    if not has_batches(spark, path):
         return None
     return spark.read.parquet(path)
 

@@ -1,8 +1,7 @@
-"""Approximate reports within their stated error, and the forecast against a brute-force fit."""
+"""Approximate reports within their stated error, and the forecast against plain sums and a held-out month."""
 
 import math
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,43 +78,31 @@ def test_heavy_hitters_bounds(events):
         assert r.month_events == total and abs(r.events_estimate - per_month[month][res]) <= 0.005 * total
 
 
-def test_forecast_matches_least_squares(spark, data_root):
+def test_forecast_is_the_mean_of_complete_months(spark, data_root):
+    """December and April hold only events that spilled over; January to March count, silent months as zero."""
     tables = f"{data_root}/sf0.01"
     events = T.usage_events(spark, tables)
-    out = {r.resourceId: r for r in forecast.resource_demand_forecast(
-        events, T.resource_catalog(spark, tables)).collect()}
-    usage = monthly.monthly_resource_usage(events).where(F.col("month").rlike(r"^[0-9]{4}-[0-9]{2}$")).collect()
-    series = {}
-    for r in usage:
-        if r.resourceId is None:
-            continue
-        y, m = map(int, r.month.split("-"))
-        series.setdefault(r.resourceId, []).append((y * 12 + m - 1, r.events))
-    last = max(x for pts in series.values() for x, _ in pts)
-    assert set(out) == set(series)
-    for res, pts in series.items():
-        xs, ys = np.array([p[0] for p in pts], float), np.array([p[1] for p in pts], float)
-        if len(pts) == 1 or np.ptp(xs) == 0:
-            want = ys.mean()
-        else:
-            slope, intercept = np.polyfit(xs, ys, 1)
-            want = intercept + slope * (last + 1)
-        assert abs(out[res].events_forecast - max(0.0, want)) < 0.01 + 1e-6 * abs(want)
-
-
-def test_forecast_holds_out_last_month(spark, data_root):
+    out = forecast.resource_demand_forecast(events, T.resource_catalog(spark, tables)).collect()
+    usage = {}
+    for r in monthly.monthly_resource_usage(events).where(F.col("month").isin("2024-01", "2024-02", "2024-03")).collect():
+        if r.resourceId is not None:
+            usage.setdefault(r.resourceId, []).append(r.events)
+    assert {r.forecast_month for r in out} == {"2024-04"}
+    assert {r.resourceId: r.months_observed for r in out} == {k: len(v) for k, v in usage.items()}
+    assert all(abs(r.events_forecast - sum(usage[r.resourceId]) / 3) < 0.01 for r in out)
+
+
+def test_forecast_of_a_held_out_month_beats_the_month_before(spark, data_root):
     tables = f"{data_root}/sf0.01"
     events = T.usage_events(spark, tables)
-    held = forecast.resource_demand_forecast(events, T.resource_catalog(spark, tables), history_until="2024-02")
-    months = {r.forecast_month for r in held.collect()}
-    assert months == {"2024-03"}
-    actual = {r.resourceId: r.events for r in monthly.monthly_resource_usage(events)
-              .where(F.col("month") == "2024-03").collect()}
-    pred = {r.resourceId: r.events_forecast for r in held.collect()}
-    common = [k for k in pred if k in actual]
-    error = sum(abs(pred[k] - actual[k]) for k in common) / max(1, sum(actual[k] for k in common))
-    naive_zero = 1.0
-    assert error < naive_zero
+    held = forecast.resource_demand_forecast(events, T.resource_catalog(spark, tables), history_until="2024-02").collect()
+    assert {r.forecast_month for r in held} == {"2024-03"}
+    usage = {(r.month, r.resourceId): r.events for r in monthly.monthly_resource_usage(events).collect() if r.resourceId}
+    guess = {r.resourceId: r.events_forecast for r in held}
+    resources = {k for m, k in usage if m in ("2024-02", "2024-03")} | set(guess)
+    actual = {k: usage.get(("2024-03", k), 0) for k in resources}
+    assert (sum(abs(guess.get(k, 0) - actual[k]) for k in resources)
+            <= sum(abs(usage.get(("2024-02", k), 0) - actual[k]) for k in resources))
 
 
 def test_royalties_lines_add_up(spark, data_root):
