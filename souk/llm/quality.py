@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from souk.llm.stores import free_name, stored
+from souk.llm.stores import stored
 from souk.llm.wordhash import batches, text_words
 
 FEATURES = 256
@@ -59,7 +60,7 @@ def _measure(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, end in batches(texts):
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start),
                                               pa.array(statistics(texts[start:end]).tolist(), pa.list_(pa.float64()))],
-                                             names=["row", "stats"])
+                                             names=["id", "stats"])
 
 
 def isotonic(positives: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -146,20 +147,22 @@ def quality_scores(docs: DataFrame, labels: DataFrame, learns_from, id_col: str
     ignored; an id with several labels counts with their mean. Rows without an id are scored too.
     An existing column ``score`` is replaced.
     """
-    row = free_name(docs, "row")
-    docs = stored(docs.drop("score").withColumn(row, F.monotonically_increasing_id()), "documents")
-    stats = stored(docs.select(F.col(row).alias("row"), F.col(text_col).cast("binary"))
-                       .mapInArrow(_measure, "row long, stats array<double>"), "statistics")
+    docs = docs.drop("score")
+    kind = docs.schema[id_col].dataType.simpleString()
+    stats = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary")).where("id IS NOT NULL").mapInArrow(
+        _measure, f"id {kind}, stats array<double>")
     known = (labels.where(F.col(label_col).isin(0, 1)).where(learns_from)
                    .groupBy(F.col(id_col).alias("id")).agg(F.avg(label_col).alias("label")))
-    labelled = stored(docs.select(F.col(row).alias("row"), F.col(id_col).alias("id")).join(known, "id").join(stats, "row")
-                          .select("stats", "label", (F.pmod(F.xxhash64("id"), F.lit(3)) == 0).alias("calibrates")), "labelled")
-    model = fit(labelled)
+    labelled = stored(stats.join(known, "id").select("stats", "label", (F.pmod(F.xxhash64("id"), F.lit(3)) == 0).alias("calibrates")),
+                      "labelled")
+    model, place = fit(labelled), docs.columns.index(text_col)
 
     def score(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Statistics are taken again here: that costs less than to store and join them to whole documents."""
         for batch in rows:
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(model.score(_stats_matrix(batch)), pa.float64())],
-                                             names=["row", "score"])
+            texts = batch.column(place).cast(pa.binary()).to_pylist()
+            scores = [model.score(statistics(texts[a:b])) for a, b in batches(texts)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores) if scores else [], pa.float64())],
+                                             names=[*batch.schema.names, "score"])
 
-    scores = stats.mapInArrow(score, "row long, score double").withColumnRenamed("row", row)
-    return docs.join(scores, row).drop(row)
+    return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
