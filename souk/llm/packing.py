@@ -9,6 +9,7 @@ time. Finished sequences leave the task as it goes; only the last few wait for m
 from __future__ import annotations
 
 import json
+from array import array
 from collections import deque
 from collections.abc import Iterator
 
@@ -154,7 +155,9 @@ def _pack(ranks: dict[bytes, int], end_id: int, length: int):
         for rows_in in rows:
             kind = rows_in.schema.field(0).type
             for doc_id, text in zip(rows_in.column(0).to_pylist(), rows_in.column(1), strict=True):
-                ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
+                ids = array("I", encode(text.as_py() or ""))
+                ids.append(end_id)
+                ids = np.frombuffer(ids, "<u4")
                 for piece in packer.add(doc_id, ids):
                     ready.append(piece)
                     if len(ready) >= 1000:
