@@ -9,15 +9,20 @@ looked up when it is met again.
 
 from __future__ import annotations
 
+import re
+import uuid
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
+WORD = re.compile(" *[^ ]+| +")
 UNREACHED = float("-inf")
 
 
@@ -30,13 +35,20 @@ class Pieces:
     longest: int = field(init=False)
     least: float = field(init=False)
     words_apart: bool = field(init=False)
-    #: Every beginning of a piece, with the piece's id and score, or with None if it is no piece itself.
-    beginnings: dict[str, tuple[int, float] | None] = field(init=False)
+    #: All characters that stand side by side in some piece. Between any other two, all paths meet.
+    joined: set[str] = field(init=False)
+    #: Pieces by their characters: each leads to the pieces that go on with it; "" has the id and score of the piece that ends.
+    tree: dict = field(init=False, default_factory=dict)
 
     def __post_init__(self):
-        self.beginnings = {piece[:n]: None for piece in self.scores for n in range(1, len(piece))} | self.scores
+        for piece, found in self.scores.items():
+            branch = self.tree
+            for character in piece:
+                branch = branch.setdefault(character, {})
+            branch[""] = found
         self.longest = max(map(len, self.scores))
         self.least = min(score for _, score in self.scores.values()) - 10
+        self.joined = {piece[i:i + 2] for piece in self.scores for i in range(len(piece) - 1)}
         self.words_apart = not any(SPACE in piece.lstrip(SPACE) for piece in self.scores)
 
     @classmethod
@@ -57,7 +69,7 @@ def stream_ids(text: str, pieces: Pieces) -> Iterator[list[int]]:
     Of equally good segmentations the one with the earlier last boundary wins. A character without a
     piece of its own is spelled with byte pieces. Holds at most a few times the longest piece.
     """
-    find, scores, spelled, longest = pieces.beginnings.get, pieces.scores, pieces.least, pieces.longest
+    tree, scores, spelled, longest = pieces.tree, pieces.scores, pieces.least, pieces.longest
     size, base, reach = len(text), 0, 0
     # For each position from base on: the best score, the start of its last piece, and that piece (-1: bytes).
     best, start, piece = [0.0, *[UNREACHED] * longest], [0] * (longest + 1), [-1] * (longest + 1)
@@ -94,16 +106,18 @@ def stream_ids(text: str, pieces: Pieces) -> Iterator[list[int]]:
             if text[at] not in scores and score + spelled > best[here + 1]:
                 best[here + 1], start[here + 1], piece[here + 1] = score + spelled, at, -1
                 reach = max(reach, at + 1)
-            for length in range(1, min(longest, size - at) + 1):
-                found = find(text[at:at + length], 0)
-                if found:
-                    total, end = score + found[1], here + length
-                    if total > best[end]:
-                        best[end], start[end], piece[end] = total, at, found[0]
-                        if at + length > reach:
-                            reach = at + length
-                elif found == 0:
+            branch, end = tree, here
+            for character in text[at:at + longest]:
+                if character not in branch:
                     break
+                branch = branch[character]
+                end += 1
+                if "" in branch:
+                    found, gain = branch[""]
+                    if score + gain > best[end]:
+                        best[end], start[end], piece[end] = score + gain, at, found
+                        if base + end > reach:
+                            reach = base + end
         best.append(UNREACHED)
         start.append(0)
         piece.append(-1)
@@ -112,38 +126,42 @@ def stream_ids(text: str, pieces: Pieces) -> Iterator[list[int]]:
 
 
 class Encoder(dict):
-    """Ids of texts; keeps those of words met before if the vocabulary allows it."""
+    """Ids of texts as 32-bit numbers; keeps those of words met before if the vocabulary allows it."""
 
     def __init__(self, pieces: Pieces):
         super().__init__()
         self.pieces = pieces
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> bytes:
+        """A word's ids, found part by part: no piece reaches from one part into the next."""
         if len(self) > KNOWN_WORDS:
             self.clear()
-        ids = [i for part in stream_ids(word, self.pieces) for i in part]
+        text, joined = word.replace(" ", SPACE), self.pieces.joined
+        cuts = [i for i in range(1, len(text)) if text[i - 1:i + 1] not in joined]
+        if cuts and len(word) <= 64:
+            ids = b"".join([self[word[i:j]] for i, j in zip([0, *cuts], [*cuts, len(word)], strict=True)])
+        else:
+            ids = b"".join([array("i", part).tobytes() for part in stream_ids(text, self.pieces)])
         if len(word) <= 64:
             self[word] = ids
         return ids
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> bytes:
         """Spaces become the space mark, and one stands before the text; a mark in the text itself is spelled in bytes."""
-        out: list[int] = []
-        for i, part in enumerate(text.split(SPACE)):
-            if i:
-                out += [self.pieces.bytes[b] for b in SPACE.encode()]
-            part = part.replace(" ", SPACE)
-            part = part if i else SPACE + part
-            if not self.pieces.words_apart or SPACE * 2 in part:
-                for ids in stream_ids(part, self.pieces):
-                    out += ids
-            else:
-                first, *words = part.split(SPACE)
-                if first:
-                    out += self[first]
-                for word in words:
-                    out += self[SPACE + word]
-        return out
+        mark = array("i", [self.pieces.bytes[b] for b in SPACE.encode()]).tobytes()
+        return mark.join([b"".join(map(self.__getitem__, WORD.findall(part) if self.pieces.words_apart else [part] if part else []))
+                          for part in (" " + text).split(SPACE)])
+
+
+_ENCODERS: dict[str, Encoder] = {}
+
+
+def process_encoder(job: str, pieces: Pieces) -> Encoder:
+    """The encoder that all tasks of ``job`` in this process share, with the words that earlier ones met."""
+    if job not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[job] = Encoder(pieces)
+    return _ENCODERS[job]
 
 
 def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -153,18 +171,21 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
     the library's own encoding; a BPE model's scores order its merges, so there the pieces can differ
     from a merge-by-merge encoding, and decode to the same text.
     """
-    kind, pieces = docs.schema[id_col].dataType.simpleString(), Pieces.read(model_path)
+    kind, pieces, job = docs.schema[id_col].dataType.simpleString(), Pieces.read(model_path), uuid.uuid4().hex
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(pieces)
+        encoder = process_encoder(job, pieces)
         for batch in rows:
             ids, start, held = [], 0, 0
             for i, text in enumerate(batch.column(1)):
-                ids.append(None if not text.is_valid else encoder.encode(text.as_py()))
-                held += len(ids[-1] or ())
-                if held > 500_000 or i == batch.num_rows - 1:
-                    yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(start, len(ids)) for c in (0, 1)),
-                                                      pa.array(ids, pa.list_(pa.int32()))], names=["id", "text", "ids"])
+                ids.append(encoder.encode(text.as_py()) if text.is_valid else None)
+                held += len(ids[-1] or b"")
+                if held > 2_000_000 or i == batch.num_rows - 1:
+                    ends = pa.array(np.cumsum([0, *(len(x or b"") // 4 for x in ids)]), pa.int32())
+                    values = pa.array(np.frombuffer(b"".join([x for x in ids if x]), np.int32))
+                    lists = pa.ListArray.from_arrays(ends, values, mask=pa.array([x is None for x in ids]))
+                    yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(start, len(ids)) for c in (0, 1)), lists],
+                                                     names=["id", "text", "ids"])
                     ids, start, held = [], i + 1, 0
 
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
