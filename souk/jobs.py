@@ -20,7 +20,6 @@ from souk.functions.periods import day_of, month_of
 from souk.operators import dimensions as dims
 from souk.operators.validation import (EVENT_REQUEST, RESOURCE_REQUEST, USER_REQUEST, acknowledgements,
                                        classify_requests, rejected_requests)
-from souk.operators.upsert import latest_accepted, replace_documents
 from souk.operators.versions import CompactedEvents, latest_per_key
 from souk.plans import approximate, audits, daily, events, forecast, ingest, monthly, periodic
 from souk.session import new_run_folder
@@ -58,10 +57,14 @@ def current_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshot.df.select(*events.CURRENT_EVENT_COLUMNS)
 
 
-def top_resources_for_day_from_snapshot(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
-    """Compact the log once, then rerun one day's best sellers (default: the latest day)
-    from the snapshot, reading only that day's partitions."""
-    snapshot = T.read_current_snapshot(spark, compact_events(spark, tables_dir))
+def top_resources_for_day_from_snapshot(spark: SparkSession, tables_dir: str, day: str | None = None,
+                                        snapshot_dir: str | None = None) -> DataFrame:
+    """Rerun one day's best sellers (default: the latest day) from a snapshot of the log, reading
+    only that day's partitions. The log is compacted only if ``snapshot_dir`` holds no snapshot yet."""
+    folder = snapshot_dir or new_run_folder(spark, "current_events")
+    if not sinks.path_exists(spark, f"{folder}/_SUCCESS"):
+        compact_events(spark, tables_dir, folder)
+    snapshot = T.read_current_snapshot(spark, folder)
     day = day or latest_day(_ue(spark, tables_dir))
     return daily.top_resources_for_day(snapshot, _cat(spark, tables_dir), _feed(spark, tables_dir), day)
 
@@ -178,9 +181,10 @@ def top_resources_for_day(spark: SparkSession, tables_dir: str, day: str | None
 def top_resources_for_day_sql(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
     """The best sellers of one day (default: the latest) through Spark SQL over temp views."""
     ue = _ue(spark, tables_dir)
+    day = day or latest_day(ue)
     sql.register_functions(spark)
-    sql.register_views(spark, ue, _cat(spark, tables_dir), _feed(spark, tables_dir))
-    return sql.top_resources_for_day(spark, day or latest_day(ue))
+    sql.register_views(spark, ue, _cat(spark, tables_dir), _feed(spark, tables_dir), day=day)
+    return sql.top_resources_for_day(spark, day)
 
 
 def backfill_daily_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -272,36 +276,27 @@ def usage_for_month(spark: SparkSession, tables_dir: str, month: str | None = No
     ue = _ue(spark, tables_dir)
     month = month or latest_month(ue)
     out = out_dir or new_run_folder(spark, "usage_reports")
-    both = monthly.usage_for_month(ue, month)
     staged = f"{out}/_month_{month}"
-    both.write.mode("overwrite").parquet(staged)
-    rows = spark.read.parquet(staged)
-    country = rows.where(F.col("dimension") == "country").select(
-        "month", "resourceId", F.col("value").alias("countryCode"), "usagePercentTotal",
-        F.col("usagePercentRelative").alias("usagePercentRelativeCountry"), "totalDurationInSec")
-    zone = rows.where(F.col("dimension") == "timezone").select(
-        "month", "resourceId", F.col("value").alias("timeZone"), "usagePercentTotal",
-        F.col("usagePercentRelative").alias("usagePercentRelativeTz"), "totalDurationInSec")
-    sinks.write_period_parquet(country, f"{out}/country", periods=[month])
-    sinks.write_period_parquet(zone, f"{out}/timezone", periods=[month])
+    monthly.usage_for_month(ue, month).write.mode("overwrite").parquet(staged)
+    periodic.write_usage_reports(spark.read.parquet(staged), out, [month])
     return periodic.read_usage_reports(spark, out).where(F.col("month") == F.lit(month))
 
 
 def usage_for_month_sql(spark: SparkSession, tables_dir: str, month: str | None = None) -> DataFrame:
     """Both usage reports of one month (default: the latest) through Spark SQL over temp views."""
     ue = _ue(spark, tables_dir)
+    month = month or latest_month(ue)
     sql.register_functions(spark)
-    sql.register_views(spark, ue, _cat(spark, tables_dir), _feed(spark, tables_dir))
-    return sql.usage_for_month(spark, month or latest_month(ue))
+    sql.register_views(spark, ue, _cat(spark, tables_dir), _feed(spark, tables_dir), month=month)
+    return sql.usage_for_month(spark, month)
 
 
 def usage_report_period_loop(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                             batch_months: int = 1, stop_after_batches: int | None = None) -> DataFrame:
+                             batch_months: int = 12, stop_after_batches: int | None = None) -> DataFrame:
     """Write both usage reports month by month, resumable: finished months are recorded and skipped."""
     out = out_dir or new_run_folder(spark, "usage_report_period_loop")
     return periodic.usage_report_period_loop(
-        spark, lambda: monthly.monthly_usage_by_country(_ue(spark, tables_dir)),
-        lambda: monthly.monthly_usage_by_timezone(_ue(spark, tables_dir)), out, batch_months, stop_after_batches)
+        spark, lambda: monthly.usage_for_month(_ue(spark, tables_dir)), out, batch_months, stop_after_batches)
 
 
 def monthly_usage_by_country_and_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -380,7 +375,7 @@ def ingest_events(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     unless a later request replaces them, and a replayed request changes nothing."""
     out = out_dir or new_run_folder(spark, "ingest_events")
     classified = classify_requests(T.event_requests(spark, tables_dir), EVENT_REQUEST).checkpoint()
-    winners = latest_accepted(classified, "eventId", T.EVENT_FIELDS[1:]).select(*ingest.INGESTED_EVENT_COLUMNS)
+    winners = ingest.winning_events(classified)
     for part, rows in (("quarantine", rejected_requests(classified)),
                        ("acknowledgements", acknowledgements(classified, EVENT_REQUEST)), ("winners", winners)):
         path = f"{out}/{part}"
@@ -415,11 +410,8 @@ def _upsert_job(spark: SparkSession, current: DataFrame, requests: DataFrame, sp
     classified = classify_requests(requests, spec).checkpoint()
     rejected_requests(classified).write.mode("overwrite").parquet(f"{out}/quarantine")
     acknowledgements(classified, spec).write.mode("overwrite").parquet(f"{out}/acknowledgements")
-    fields = [c for c in columns if c not in (spec.key, "update_time")]
-    winners = latest_accepted(classified, spec.key, fields).select(
-        *[F.col("received_at").alias("update_time") if c == "update_time" else F.col(c) for c in columns])
     snapshot = f"{out}/snapshot"
-    sinks.write_snapshot(replace_documents(current.select(*columns), winners, spec.key), snapshot)
+    sinks.write_snapshot(ingest.apply_documents(current, classified, spec, columns), snapshot)
     return spark.read.parquet(snapshot)
 
 

@@ -25,10 +25,14 @@ STORED_EVENT_COLUMNS = ["eventId", "eventTime", "processTime", "resourceId", "us
                         "countryCode", "duration", "itemPrice", "generation"]
 
 
+def winning_events(classified: DataFrame) -> DataFrame:
+    """The version of each event that the accepted request received last carries."""
+    return latest_accepted(classified, "eventId", EVENT_FIELDS[1:]).select(*INGESTED_EVENT_COLUMNS)
+
+
 def ingest_events(event_requests: DataFrame) -> DataFrame:
     """The winning version of every event carried by accepted requests."""
-    classified = classify_requests(event_requests, EVENT_REQUEST)
-    return latest_accepted(classified, "eventId", EVENT_FIELDS[1:]).select(*INGESTED_EVENT_COLUMNS)
+    return winning_events(classify_requests(event_requests, EVENT_REQUEST))
 
 
 def event_request_rejects(event_requests: DataFrame) -> DataFrame:
@@ -39,17 +43,23 @@ def event_acknowledgements(event_requests: DataFrame) -> DataFrame:
     return acknowledgements(classify_requests(event_requests, EVENT_REQUEST), EVENT_REQUEST)
 
 
-def _winning_documents(requests: DataFrame, spec: RequestSpec, columns: list[str]) -> DataFrame:
+def winning_documents(classified: DataFrame, spec: RequestSpec, columns: list[str]) -> DataFrame:
+    """The document of each key that the accepted request received last carries, shaped as stored ones."""
     fields = [c for c in columns if c not in (spec.key, "update_time")]
-    winners = latest_accepted(classify_requests(requests, spec), spec.key, fields)
+    winners = latest_accepted(classified, spec.key, fields)
     return winners.select(*[F.col("received_at").alias("update_time") if c == "update_time" else F.col(c)
                             for c in columns])
 
 
+def apply_documents(current: DataFrame, classified: DataFrame, spec: RequestSpec, columns: list[str]) -> DataFrame:
+    """The stored documents after every accepted create-or-replace request."""
+    return replace_documents(current.select(*columns), winning_documents(classified, spec, columns), spec.key)
+
+
 def upsert_resources(resource_catalog: DataFrame, resource_requests: DataFrame) -> DataFrame:
     """The catalog after applying every accepted create-or-replace request."""
-    winners = _winning_documents(resource_requests, RESOURCE_REQUEST, RESOURCE_COLUMNS)
-    return replace_documents(resource_catalog.select(*RESOURCE_COLUMNS), winners, "id")
+    return apply_documents(resource_catalog, classify_requests(resource_requests, RESOURCE_REQUEST), RESOURCE_REQUEST,
+                           RESOURCE_COLUMNS)
 
 
 def resource_request_rejects(resource_requests: DataFrame) -> DataFrame:
@@ -62,8 +72,7 @@ def resource_acknowledgements(resource_requests: DataFrame) -> DataFrame:
 
 def upsert_users(user_registry: DataFrame, user_requests: DataFrame) -> DataFrame:
     """The registry after applying every accepted create-or-replace request, keyed by exact email."""
-    winners = _winning_documents(user_requests, USER_REQUEST, USER_COLUMNS)
-    return replace_documents(user_registry.select(*USER_COLUMNS), winners, "email")
+    return apply_documents(user_registry, classify_requests(user_requests, USER_REQUEST), USER_REQUEST, USER_COLUMNS)
 
 
 def user_request_rejects(user_requests: DataFrame) -> DataFrame:
@@ -123,7 +132,7 @@ def periods_to_refresh(usage_events: DataFrame, event_requests: DataFrame) -> Da
 def catalog_upsert_diff(resource_catalog: DataFrame, resource_requests: DataFrame) -> DataFrame:
     """Ids a batch of resource requests creates, or replaces with different content."""
     fields = ["name", "categoryId", "providerId", "promotion"]
-    winners = _winning_documents(resource_requests, RESOURCE_REQUEST, RESOURCE_COLUMNS)
+    winners = winning_documents(classify_requests(resource_requests, RESOURCE_REQUEST), RESOURCE_REQUEST, RESOURCE_COLUMNS)
     before = resource_catalog.select(F.col("id").alias("_bid"), *[F.col(f).alias(f"b_{f}") for f in fields],
                                      F.lit(True).alias("_exists"))
     pair = winners.join(before, F.col("id") == F.col("_bid"), "left")

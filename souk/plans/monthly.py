@@ -161,8 +161,8 @@ def usage_union(by_country: DataFrame, by_zone: DataFrame) -> DataFrame:
     return c.unionByName(z)
 
 
-def usage_for_month(usage_events: DataFrame, month: str) -> DataFrame:
-    """Both usage reports of one local month, as one frame."""
+def usage_for_month(usage_events: DataFrame, month: str | None = None) -> DataFrame:
+    """Both usage reports of one local month (None: of every month), as one frame."""
     events = monthly_events(usage_events, ["resourceId", "countryCode", "timeZone", "duration"], month)
     return usage_union(usage_shares(events, "countryCode"), usage_shares(events, "timeZone"))
 

@@ -9,7 +9,7 @@ overwrite replaces its periods.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,32 +71,27 @@ def backfill_daily_reports(spark: SparkSession, build_report: Callable[[], DataF
     return read_daily_report_csv(spark, reports)
 
 
-def usage_report_period_loop(spark: SparkSession, build_country: Callable[[], DataFrame],
-                             build_zone: Callable[[], DataFrame], out_dir: str, batch_months: int = 1,
-                             stop_after_batches: int | None = None) -> DataFrame:
+def usage_report_period_loop(spark: SparkSession, build_reports: Callable[[], DataFrame], out_dir: str,
+                             batch_months: int = 12, stop_after_batches: int | None = None) -> DataFrame:
     """Both monthly usage reports per month under ``out_dir/{country,timezone}``, resumable.
 
-    Returns their union read back (dimension, value, ...).
+    ``build_reports`` gives both as one frame. Returns them read back (dimension, value, ...).
     """
-    country = _stage(spark, build_country, f"{out_dir}/_staged_country")
-    zone = _stage(spark, build_zone, f"{out_dir}/_staged_timezone")
-    both = usage_union(country, zone)
-    staged = _stage(spark, lambda: both, f"{out_dir}/_staged_union")
-
-    def write(batch: DataFrame) -> None:
-        by_country = batch.where(F.col("dimension") == "country").select(
-            "month", "resourceId", F.col("value").alias("countryCode"), "usagePercentTotal",
-            F.col("usagePercentRelative").alias("usagePercentRelativeCountry"), "totalDurationInSec")
-        by_zone = batch.where(F.col("dimension") == "timezone").select(
-            "month", "resourceId", F.col("value").alias("timeZone"), "usagePercentTotal",
-            F.col("usagePercentRelative").alias("usagePercentRelativeTz"), "totalDurationInSec")
-        write_period_parquet(by_country, f"{out_dir}/country")
-        write_period_parquet(by_zone, f"{out_dir}/timezone")
-
-    run_in_period_batches(spark, staged, "month", out_dir, write, batch_months, stop_after_batches)
+    staged = _stage(spark, build_reports, f"{out_dir}/_staged")
+    run_in_period_batches(spark, staged, "month", out_dir, lambda batch: write_usage_reports(batch, out_dir),
+                          batch_months, stop_after_batches)
     return read_usage_reports(spark, out_dir)
 
 
+def write_usage_reports(both: DataFrame, out_dir: str, months: Sequence[str] = ()) -> None:
+    """Write the rows of each dimension to its own report, replacing the months in it and ``months``."""
+    for dimension, schema in (("country", COUNTRY_REPORT_SCHEMA), ("timezone", ZONE_REPORT_SCHEMA)):
+        _, _, value, _, relative, _ = schema.fieldNames()
+        report = (both.where(F.col("dimension") == dimension)
+                      .withColumnsRenamed({"value": value, "usagePercentRelative": relative}).select(*schema.fieldNames()))
+        write_period_parquet(report, f"{out_dir}/{dimension}", periods=months)
+
+
 def read_usage_reports(spark: SparkSession, out_dir: str) -> DataFrame:
     """Union of the country and zone Parquet reports written under ``out_dir``."""
     country = read_period_parquet(spark, f"{out_dir}/country", COUNTRY_REPORT_SCHEMA)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,6 +50,14 @@ CSV_OPTIONS = {
 # field still reads as NULL).
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0001"}
 
+# Partition folders keep an empty text under this name, and it is read back as NULL.
+# Reports have no rows without a period, so there NULL can only mean the empty text.
+EMPTY_PERIOD = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _period(column: str) -> Column:
+    return F.coalesce(F.col(column), F.lit("")).alias(column)
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (any Hadoop-supported store)."""
@@ -71,7 +79,8 @@ def _clear_periods(written: DataFrame, path: str, column: str, periods: Sequence
     root = jvm.org.apache.hadoop.fs.Path(path)
     unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
     names = [s.getPath().getName() for s in root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(root)]
-    stored = {unescape(n.split("=", 1)[1]): n for n in names if n.startswith(f"{column}=")}
+    values = {n: n.split("=", 1)[1] for n in names if n.startswith(f"{column}=")}
+    stored = {"" if value == EMPTY_PERIOD else unescape(value): n for n, value in values.items()}
     looked_at = stored.keys() & set(periods) if periods is not None else stored.keys()
     if not looked_at:
         return
@@ -104,7 +113,7 @@ def write_daily_report_csv(report: DataFrame, path: str, days: Sequence[str] | N
 def read_daily_report_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the daily CSV reports back, the date taken from the partition folder."""
     return (spark.read.schema(DAILY_CSV_SCHEMA).options(**CSV_READ_OPTIONS).option("basePath", path).csv(path)
-            .select("position", "date", "categoryId", "categoryName", "resourceId", "resourceName"))
+            .select("position", _period("date"), "categoryId", "categoryName", "resourceId", "resourceName"))
 
 
 def write_period_parquet(report: DataFrame, path: str, period: str = "month", periods: Sequence[str] | None = ()) -> None:
@@ -119,13 +128,14 @@ def write_period_parquet(report: DataFrame, path: str, period: str = "month", pe
            .partitionBy(period).parquet(path))
 
 
-def read_period_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_period_parquet(spark: SparkSession, path: str, schema: T.StructType, period: str = "month") -> DataFrame:
     """Read a period-partitioned Parquet output with a declared schema.
 
     Declaring the partition column as text keeps '2024-01' from being read
     back as a date.
     """
-    return spark.read.schema(schema).option("basePath", path).parquet(path).select(*schema.fieldNames())
+    return spark.read.schema(schema).option("basePath", path).parquet(path).select(
+        *[_period(c) if c == period else c for c in schema.fieldNames()])
 
 
 def write_text_lines(df: DataFrame, column: str, path: str) -> None:

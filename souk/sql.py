@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from souk.operators.dimensions import category_names, resource_lookup
 from souk.operators.versions import current_events
+from souk.plans.daily import dated_events
+from souk.plans.monthly import monthly_events
 
 FUNCTIONS = [
     "CREATE OR REPLACE TEMPORARY FUNCTION usage_percent(part DOUBLE, whole DOUBLE) RETURNS DOUBLE "
@@ -78,9 +80,19 @@ def register_functions(spark: SparkSession) -> None:
 
 
 def register_views(spark: SparkSession, usage_events: DataFrame, resource_catalog: DataFrame,
-                   category_feed: DataFrame) -> None:
-    """Temporary views over the current events and the two dimensions."""
-    current_events(usage_events).createOrReplaceTempView("current_events")
+                   category_feed: DataFrame, day: str | None = None, month: str | None = None) -> None:
+    """Temporary views over the current events and the two dimensions.
+
+    For the report of one ``day`` or ``month``, ``current_events`` holds only that period's
+    events and the columns of the report, so that no others are read and resolved.
+    """
+    if day is not None:
+        current = dated_events(usage_events, ["resourceId"], day)
+    elif month is not None:
+        current = monthly_events(usage_events, ["resourceId", "countryCode", "duration"], month)
+    else:
+        current = current_events(usage_events)
+    current.createOrReplaceTempView("current_events")
     resource_lookup(resource_catalog).createOrReplaceTempView("resources")
     category_names(category_feed).createOrReplaceTempView("categories")
 

@@ -121,3 +121,32 @@ def test_the_event_store_grows_and_feeds_the_reports(spark, market, tmp_path):
     best = daily.daily_top_resources(events, T.resource_catalog(spark, folder), T.category_feed(spark, folder)).collect()
     assert [(r.date, r.resourceName) for r in best if r.resourceId] == [("2024-01-10", "One")]
     assert {r.totalDurationInSec for r in monthly.monthly_usage_by_country(events).collect()} == {9, 5}
+
+
+def test_an_empty_period_text_stays_a_text(spark, market, tmp_path):
+    folder = market(body())
+    blank = [("blank", "", "", "RES.1", "u", None, "DE", 5, 1.0, 1)]
+    spark.createDataFrame(blank, T.USAGE_EVENTS).write.mode("append").parquet(f"{folder}/usage_events.parquet")
+    for _ in range(2):
+        days = jobs.daily_top_resources(spark, folder, str(tmp_path / "days"))
+        months = jobs.monthly_usage_by_country(spark, folder, str(tmp_path / "months"))
+        assert sorted(r.date for r in days.collect()) == ["", "2024-01-10", "2024-02-05"]
+        assert sorted(r.month for r in months.collect()) == ["", "2024-01", "2024-02"]
+
+
+def test_a_snapshot_is_taken_once(spark, market, tmp_path):
+    folder, snapshot = market(body()), str(tmp_path / "snapshot")
+    first = jobs.top_resources_for_day_from_snapshot(spark, folder, "2024-02-05", snapshot).collect()
+    more = [(f"e{i}", "2024-02-05T10:00:00Z", "2024-02-05T10:00:00+00:00", "RES.2", "u", None, "DE", 5, 1.0, 1) for i in (7, 8)]
+    spark.createDataFrame(more, T.USAGE_EVENTS).write.mode("append").parquet(f"{folder}/usage_events.parquet")
+    assert jobs.top_resources_for_day_from_snapshot(spark, folder, "2024-02-05", snapshot).collect() == first != []
+
+
+def test_sql_reruns_read_one_period_and_few_columns(spark, market, capsys):
+    folder = market(body())
+    for job, period, filtered in ((jobs.top_resources_for_day_sql, "2024-02-05", "processTime"), (jobs.usage_for_month_sql, "2024-02", "eventTime")):
+        report = job(spark, folder, period)
+        assert report.count()
+        report.explain("formatted")
+        text = capsys.readouterr().out
+        assert f"StringStartsWith({filtered},{period})" in text and "itemPrice" not in text

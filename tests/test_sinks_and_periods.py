@@ -60,8 +60,8 @@ def test_backfill_stop_and_restart_equals_one_run(spark, data_root, scratch):
 
 def test_usage_loop_stop_and_restart_equals_one_run(spark, data_root, scratch):
     tables = f"{data_root}/sf0.001"
-    jobs.usage_report_period_loop(spark, tables, out_dir=f"{scratch}/a", stop_after_batches=1)
-    resumed = jobs.usage_report_period_loop(spark, tables, out_dir=f"{scratch}/a")
+    jobs.usage_report_period_loop(spark, tables, out_dir=f"{scratch}/a", batch_months=1, stop_after_batches=1)
+    resumed = jobs.usage_report_period_loop(spark, tables, out_dir=f"{scratch}/a", batch_months=1)
     whole = jobs.usage_report_period_loop(spark, tables, out_dir=f"{scratch}/b", batch_months=100)
     assert sorted(map(tuple, resumed.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
 
