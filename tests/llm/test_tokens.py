@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from souk.llm.packing import best_cuts, packed_sequences
-from souk.llm.sentencepiece import Pieces, decode_texts, encode_texts, stream_ids
+from souk.llm.sentencepiece import SPACE, Encoder, Pieces, decode_texts, encode_texts, stream_ids
 
 SCHEMA = "doc_id long, text string, ids string"
 # Made-up texts with awkward white space, marks and scripts.
@@ -93,3 +93,12 @@ def test_streamed_segmentation_has_the_best_score(apart):
         assert spelled.decode() == text
         unknown = len(text) - sum(len(names[i][0]) for i in ids if i in names)
         assert sum(names[i][1] for i in ids if i in names) + unknown * pieces.least == pytest.approx(brute_score(text, pieces))
+
+
+def test_words_by_themselves_have_the_ids_of_the_whole_text():
+    pieces, rng = Pieces.read(folder("piece_bpe_32k.model")), random.Random(9)
+    encoder = Encoder(pieces)
+    for _ in range(300):
+        text = "".join(rng.choice(["the", "er", " ", "  ", "\n", ".", "12", "é", "語", "x"]) for _ in range(rng.randint(0, 40)))
+        whole = [i for part in stream_ids((" " + text).replace(" ", SPACE), pieces) for i in part]
+        assert np.frombuffer(encoder.encode(text), np.int32).tolist() == whole
