@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from souk.llm.components import components
 from souk.llm.stores import free_name, salted_join, stored
-from souk.llm.wordhash import batches, min_hashes, text_shingles
+from souk.llm.wordhash import batches, min_hashes, mix, text_shingles
 
 TREES = 24
 LONGEST_PREFIX = 9
@@ -46,7 +46,8 @@ def _sign(shingle_words: int, values: int):
             ids, texts = batch.column(0), batch.column(1).to_pylist()
             for start, end in batches(texts):
                 shingles, bounds = text_shingles(texts[start:end], shingle_words)
-                signed = (min_hashes(shingles, bounds, values) >> np.uint32(16)).astype(">u2")
+                # The least of many values begins with zeros, so all its bits are mixed before some are kept.
+                signed = (mix(min_hashes(shingles, bounds, values).astype(np.uint64)) >> np.uint64(48)).astype(">u2")
                 digests = [hashlib.blake2b(shingles[a:b].tobytes(), digest_size=16).digest() if b > a else None
                            for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(

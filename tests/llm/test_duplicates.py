@@ -93,3 +93,10 @@ def test_exact_duplicates(spark, copies):
 
 def test_exact_duplicates_of_nothing(spark):
     assert exact_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_near_copies_among_unrelated_very_long_texts(spark):
+    words = "array_join(cast(sequence(id % 13 * 600000, id % 13 * 600000 + 599999) AS array<string>), ' ')"
+    docs = spark.range(0, 14, 1, 14).selectExpr("id AS doc_id", f"concat({words}, if(id = 13, ' end', '')) AS text")
+    got = near_duplicates(docs).select("doc_id", "class_id").collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i for i in range(13)} | {13: 0}
