@@ -1,89 +1,135 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles.
 
-A min-hash LSH forest proposes the pairs. Each tree of the forest is a sorted prefix trie:
-its documents lie in the order of their min-hash values, so that documents with long
-common prefixes are neighbours. A document is held against its nearest neighbours in
-every tree; the prefix that neighbours must share is shortened until a pair at the
-similarity threshold is met with the target recall. Every pair is then verified on the
-complete shingle sets.
-
-Where a prefix has more documents than neighbours are compared, further passes order them
-by other values and compare only documents that are not yet in one class, until a pass adds
-fewer links than the target recall may miss. Classes of thousands of copies thus cost a few comparisons a document.
+Min-hash values deal the documents into groups, once for each of several tables, so that a pair
+at the similarity threshold shares a group in some table with the target recall. All documents of
+a group are compared by short sketches of their min-hash values; those that look alike, directly
+or through others, form a cluster. All pairs of a cluster are then compared on the complete
+shingle sets, which gives the links of every document and the classes.
+
+Large groups and clusters are cut into blocks, and each pair of blocks is compared inside one
+task. A task returns one row for each document it has read, however many of its pairs are similar.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souk.llm.components import components
 from souk.llm.stores import free_name, salted_join, stored
 from souk.llm.wordhash import batches, min_hashes, mix, text_shingles
 
-TREES = 24
-LONGEST_PREFIX = 9
-PATH_VALUES = 16
-NEIGHBOURS = 3
+TABLES = 24
+LONGEST_KEY = 9
+# Blocks have BLOCK rows until a group has SPREAD of them, then grow up to what a task can hold.
+BLOCK, SPREAD = 100, 32
+MOST_ROWS, MOST_SHINGLES = 4096, 1 << 20
 
 
-def prefix_length(similarity: float, recall: float, trees: int = TREES) -> int:
-    """The longest prefix at which a pair of this similarity meets in some tree with this recall."""
-    length = LONGEST_PREFIX
-    while length > 1 and 1 - (1 - similarity ** length) ** trees < recall:
+def key_length(similarity: float, recall: float, tables: int = TABLES) -> int:
+    """The most values in a key at which a pair of this similarity shares a key with this recall."""
+    length = LONGEST_KEY
+    while length > 1 and 1 - (1 - similarity ** length) ** tables < recall:
         length -= 1
     return length
 
 
-def _sign(shingle_words: int, values: int):
+def least_matches(similarity: float, values: int, missed: float) -> int:
+    """How many of ``values`` min-hash values agree, except in a share ``missed`` of pairs of this similarity."""
+    below, matches = 0.0, 0
+    while matches < values:
+        below += math.comb(values, matches) * similarity ** matches * (1 - similarity) ** (values - matches)
+        if below > missed:
+            break
+        matches += 1
+    return matches
+
+
+def _sign(shingle_words: int, length: int):
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             ids, texts = batch.column(0), batch.column(1).to_pylist()
             for start, end in batches(texts):
                 shingles, bounds = text_shingles(texts[start:end], shingle_words)
                 # The least of many values begins with zeros, so all its bits are mixed before some are kept.
-                signed = (mix(min_hashes(shingles, bounds, values).astype(np.uint64)) >> np.uint64(48)).astype(">u2")
+                least = mix(min_hashes(shingles, bounds, TABLES * length).astype(np.uint64))
+                keys = np.tile(np.arange(TABLES, dtype=np.uint64), (end - start, 1))
+                for i in range(length):
+                    keys = mix(keys * np.uint64(31) + least[:, i::length])
                 digests = [hashlib.blake2b(shingles[a:b].tobytes(), digest_size=16).digest() if b > a else None
                            for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(start, end - start), pa.array(digests, pa.binary()),
-                     pa.array(np.diff(bounds).astype(np.int32)), pa.array([s.tobytes() for s in signed], pa.binary())],
-                    names=["row", "digest", "size", "signature"])
+                    [ids.slice(start, end - start), pa.array(digests, pa.binary()), pa.array(np.diff(bounds).astype(np.int32)),
+                     pa.array(list(keys.view(np.int64)), pa.list_(pa.int64())),
+                     pa.array([s.tobytes() for s in (least >> np.uint64(56)).astype(np.uint8)], pa.binary())],
+                    names=["row", "digest", "size", "keys", "sketch"])
     return run
 
 
-def _neighbour_pairs(prefix_bytes: int, similarity: float):
-    """Pairs of near rows in one tree's order; ``full`` names a prefix with more rows than were compared."""
+def _dealt(members: DataFrame, group: str) -> DataFrame:
+    """Every row once for each pair of blocks (``cell``) in which its group compares it.
+
+    ``side`` is 0 where a block meets itself, else 1 or 2 for the two blocks.
+    """
+    own = F.pmod(F.xxhash64("row", F.lit("block")), F.col("blocks"))
+    met = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return (met.withColumn("cell", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")))
+               .withColumn("side", F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2))
+               .drop(group, "blocks", "own", "other").repartition("cell").sortWithinPartitions("cell"))
+
+
+def _blocks(rows: Column, least: Column) -> Column:
+    return F.greatest(F.least(F.ceil(rows / BLOCK), F.lit(SPREAD)), F.ceil(rows / MOST_ROWS), least).cast("long")
+
+
+def _cells(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each cell together, from rows in the order of their cells."""
+    held, last = [], None
+    for batch in rows:
+        if not batch.num_rows:
+            continue
+        cell = batch.column("cell").to_numpy()
+        edges = [0, *(np.flatnonzero(cell[1:] != cell[:-1]) + 1).tolist(), len(cell)]
+        for start, end in zip(edges[:-1], edges[1:], strict=True):
+            if held and cell[start] != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+            last = cell[start]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _parents(count: int, near: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each of ``count`` items a near one through which it is reached, or itself: a tree for each component."""
+    parent, waiting, reached = np.arange(count), np.arange(count), []
+    while len(waiting):
+        if not reached:
+            reached, waiting = [int(waiting[0])], waiting[1:]
+        item = reached.pop()
+        is_near = near(item, waiting)
+        parent[waiting[is_near]] = item
+        reached += waiting[is_near].tolist()
+        waiting = waiting[~is_near]
+    return parent
+
+
+def _alike(least: int):
+    """Links (a, b) that connect all rows of a cell whose sketches agree in ``least`` values."""
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in rows:
-            if not batch.num_rows:
-                continue
-            now = [np.frombuffer(b"".join(batch.column("path").to_pylist()), f"S{2 * PATH_VALUES}"),
-                   *(batch.column(c).to_numpy() for c in ("tree", "row", "class", "size"))]
-            if last:
-                now = [np.concatenate(x) for x in zip(last, now, strict=True)]
-            new = len(now[0]) - batch.num_rows
-            path, tree, row, cls, size = now
-            prefix = np.frombuffer(path.tobytes(), np.uint8).reshape(len(path), -1)[:, :prefix_bytes]
-            for gap in range(1, NEIGHBOURS + 1):
-                here = np.arange(max(new, gap), len(path))
-                there = here - gap
-                near = (tree[here] == tree[there]) & (prefix[here] == prefix[there]).all(axis=1)
-                fits = np.minimum(size[here], size[there]) >= similarity * np.maximum(size[here], size[there])
-                near &= (cls[here] != cls[there]) & (fits | (gap == NEIGHBOURS))
-                here, there, fits = here[near], there[near], fits[near]
-                full = [prefix[i].tobytes() for i in here] if gap == NEIGHBOURS else [None] * len(here)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(row[here], row[there])), pa.array(np.maximum(row[here], row[there])),
-                     pa.array(fits), pa.array(tree[here]), pa.array(full, pa.binary())],
-                    names=["a", "b", "fits", "tree", "full"])
-            last = [x[-NEIGHBOURS:] for x in now]
+        for cell in _cells(rows):
+            row = cell.column("row").to_numpy()
+            sketch = np.frombuffer(b"".join(cell.column("sketch").to_pylist()), np.uint8).reshape(len(row), -1)
+            parent = _parents(len(row), lambda i, others: np.count_nonzero(sketch[others] == sketch[i], axis=1) >= least)
+            linked = parent != np.arange(len(row))
+            if linked.any():
+                yield pa.RecordBatch.from_arrays([pa.array(row[linked]), pa.array(row[parent[linked]])], names=["a", "b"])
     return run
 
 
@@ -100,36 +146,45 @@ def _shingle_sets(shingle_words: int):
     return run
 
 
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of the sets have in common."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, value = np.unique(np.concatenate(sets), return_inverse=True)
+    common = np.bincount(value) > 1
+    owner, value = owner[common[value]], (np.cumsum(common) - 1)[value[common[value]]]
+    order = np.argsort(value, kind="stable")
+    owner, value = owner[order], value[order]
+    both, step = np.zeros((len(sets), len(sets))), max(1, (1 << 24) // len(sets))
+    for start in range(0, int(common.sum()), step):
+        first, end = np.searchsorted(value, [start, start + step])
+        has = np.zeros((len(sets), min(step, int(common.sum()) - start)), np.float32)
+        has[owner[first:end], value[first:end] - start] = 1
+        both += has @ has.T
+    return both
+
+
 def _similar(similarity: float):
+    """Each row of a cell with a similar one (``b``; itself if there is none before it), and how many are similar to it."""
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            keep = []
-            for one, other in zip(batch.column("one"), batch.column("other"), strict=True):
-                x, y = np.frombuffer(one.as_py(), np.uint64), np.frombuffer(other.as_py(), np.uint64)
-                both = len(x) + len(y) - len(np.union1d(x, y))
-                keep.append(both >= similarity * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        for cell in _cells(rows):
+            row, side = cell.column("row").to_numpy(), cell.column("side").to_numpy()
+            sets = [np.frombuffer(s, np.uint64) for s in cell.column("shingles").to_pylist()]
+            size, both = np.array([len(s) for s in sets]), shared_counts(sets)
+            near = both >= similarity * (size[:, None] + size - both)
+            near &= side[:, None] != side if side.any() else ~np.eye(len(row), dtype=bool)
+            parent = _parents(len(row), lambda i, others: near[i, others])
+            yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(row[parent]), pa.array(near.sum(axis=1))], names=["a", "b", "links"])
     return run
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
-    """The pairs whose complete shingle sets are similar enough."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-    sets = stored(texts.join(needed, "row", "left_semi").mapInArrow(_shingle_sets(shingle_words),
-                                                                    "row long, shingles binary"), "shingles")
-    met = (pairs.join(sets.withColumnsRenamed({"row": "a", "shingles": "one"}), "a")
-                .join(sets.withColumnsRenamed({"row": "b", "shingles": "other"}), "b"))
-    return met.select("a", "b", "one", "other").mapInArrow(_similar(similarity), "a long, b long")
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8,
                     shingle_words: int = 5, recall: float = 0.999) -> DataFrame:
     """Every row of ``docs`` with its class of near duplicates.
 
     Two documents are linked if the Jaccard similarity of their sets of ``shingle_words``-word
     shingles is at least ``similarity``; a class holds all documents that links connect.
-    Added columns: ``class_id`` (smallest id in the class), ``class_size``, ``links`` (verified
-    links of the document's shingle set to different sets; copies are not links) and ``stays``
+    Added columns: ``class_id`` (smallest id in the class), ``class_size``, ``links`` (how many
+    different shingle sets the document's set is linked to; copies are not links) and ``stays``
     (true for one row of each class: the one with the smallest id).
 
     Words are runs of characters between ASCII white space, as written. A text of fewer words
@@ -141,36 +196,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     docs = stored(docs.drop("class_id", "class_size", "links", "stays")
                       .withColumn(row, F.monotonically_increasing_id()), "documents")
     texts = docs.select(F.col(row).alias("row"), F.col(text_col).cast("binary").alias("text"))
-    length = prefix_length(similarity, recall)
-    signed = stored(texts.mapInArrow(_sign(shingle_words, TREES * length),
-                                     "row long, digest binary, size int, signature binary"), "signatures")
+    # A tenth of the pairs that may be missed is left to the sketches.
+    length = key_length(similarity, 1 - 0.9 * (1 - recall))
+    least = least_matches(similarity, TABLES * length, 0.1 * (1 - recall))
+    signed = stored(texts.mapInArrow(_sign(shingle_words, length),
+                                     "row long, digest binary, size int, keys array<long>, sketch binary"), "signatures")
     ids = docs.select(F.col(row).alias("row"), F.col(id_col).alias("id"))
     first = F.struct(F.col("id").isNull().alias("none"), "id", "row")
-    # Equal sets of shingles are one node of the forest, however many documents have them.
+    # Equal sets of shingles are compared once, however many documents have them.
     sets = stored(signed.where("size > 0").join(ids, "row").groupBy("digest").agg(
         F.min("row").alias("node"), F.min(first).alias("first"), F.count(F.lit(1)).alias("copies")), "sets")
-    forest = stored(signed.join(sets.select(F.col("node").alias("row")), "row", "left_semi"), "forest")
-
-    links, tried, crowded, classes, turn, total = None, None, None, None, 0, 0
-    while True:
-        found = _candidates(forest, classes, crowded, length, similarity, turn)
-        if turn:
-            found = found.join(tried, ["a", "b"], "left_anti")
-        found = stored(found, "pairs")
-        pairs = found.where("fits").select("a", "b").distinct()
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        new = stored(_verified(pairs, texts, shingle_words, similarity), "similar")
-        links = new if links is None else links.unionByName(new)
-        crowded = found.where("full IS NOT NULL").select("tree", "full").distinct()
-        added = new.count()
-        total += added
-        if added or not turn:
-            classes = stored(components(links), "classes")
-        if crowded.isEmpty() or turn and added <= (1 - recall) * total:
-            break
-        turn += 1
-
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
+    distinct = stored(signed.join(sets.select(F.col("node").alias("row")), "row", "left_semi"), "distinct")
+    clusters = _clusters(distinct, least)
+    links = stored(_links(clusters, distinct, texts, shingle_words, similarity), "similar")
+    classes = components(links.select("a", "b"))
+    degree = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     nodes = stored(sets.join(classes, "node", "left").join(degree, "node", "left")
                        .withColumn("component", F.coalesce("component", "node")), "nodes")
     groups = nodes.groupBy("component").agg(F.min("first").alias("least"), F.sum("copies").alias("class_size"))
@@ -184,20 +224,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .drop(row, "least"))
 
 
-def _candidates(forest: DataFrame, classes: DataFrame | None, crowded: DataFrame | None, length: int,
-                similarity: float, turn: int) -> DataFrame:
-    """Neighbours in every tree; after the first turn only in crowded prefixes and between classes."""
-    around = F.concat("signature", "signature")
-    begin = F.col("tree") * (2 * length)
-    rest = (begin + 2 * length * (1 + (5 * turn) % (TREES - 2))) % (2 * length * TREES)
-    rows = forest if classes is None else forest.join(classes.withColumnRenamed("node", "row"), "row", "left")
-    rows = (rows.withColumn("class", F.col("row") if classes is None else F.coalesce("component", "row"))
-                .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
-                .select("tree", "row", "class", "size", F.substring(around, begin + 1, F.lit(2 * length)).alias("full"),
-                        F.substring(around, rest + 1, F.lit(2 * (PATH_VALUES - length))).alias("rest")))
-    if crowded is not None:
-        rows = rows.join(crowded, ["tree", "full"], "left_semi")
-    return (rows.select("tree", F.concat("full", "rest").alias("path"), "row", "class", "size")
-                .repartitionByRange("tree", "path", "row").sortWithinPartitions("tree", "path", "row")
-                .mapInArrow(_neighbour_pairs(2 * length, similarity),
-                            "a long, b long, fits boolean, tree int, full binary"))
+def _clusters(distinct: DataFrame, least: int) -> DataFrame:
+    """(node, component) of all rows that share a key with another and look like it, directly or through others."""
+    places = distinct.select("row", F.explode("keys").alias("key"))
+    shared = (places.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+                    .select("key", _blocks(F.col("rows"), F.lit(1)).alias("blocks")))
+    members = salted_join(places, shared, ["key"], F.col("row"), "inner").join(distinct.select("row", "sketch"), "row")
+    return components(_dealt(members, "key").mapInArrow(_alike(least), "a long, b long"))
+
+
+def _links(clusters: DataFrame, distinct: DataFrame, texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """The result of comparing all pairs of each cluster on their complete shingle sets."""
+    placed = clusters.withColumnRenamed("node", "row").join(distinct.select("row", "size"), "row")
+    sizes = (placed.groupBy("component").agg(F.count(F.lit(1)).alias("rows"), F.sum("size").alias("size"))
+                   .select("component", _blocks(F.col("rows"), F.ceil(F.col("size") / MOST_SHINGLES)).alias("blocks")))
+    members = salted_join(placed.drop("size"), sizes, ["component"], F.col("row"), "inner")
+    shingles = texts.join(clusters.select(F.col("node").alias("row")), "row", "left_semi").mapInArrow(
+        _shingle_sets(shingle_words), "row long, shingles binary")
+    return _dealt(members.join(shingles, "row"), "component").mapInArrow(_similar(similarity), "a long, b long, links long")

@@ -100,3 +100,18 @@ def test_near_copies_among_unrelated_very_long_texts(spark):
     docs = spark.range(0, 14, 1, 14).selectExpr("id AS doc_id", f"concat({words}, if(id = 13, ' end', '')) AS text")
     got = near_duplicates(docs).select("doc_id", "class_id").collect()
     assert {r.doc_id: r.class_id for r in got} == {i: i for i in range(13)} | {13: 0}
+
+
+def test_few_near_copies_among_many_pages_with_a_common_part(spark):
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(7))
+    common = [word() for _ in range(304)]
+    own = [[word() for _ in range(50)] for _ in range(1000)]
+    copied = {1000 + i: 100 * i + 3 for i in range(8)}
+    own += [own[i][:18] + [word() for _ in range(32)] for i in copied.values()]
+    texts = [" ".join(common + o) for o in own]
+    similarity = lambda a, b: len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b))
+    assert similarity(texts[0], texts[1]) < 0.8 <= min(similarity(texts[a], texts[b]) for a, b in copied.items())
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
+    assert got == {i: copied.get(i, i) for i in range(1008)}
