@@ -81,7 +81,7 @@ def _dealt(members: DataFrame, group: str) -> DataFrame:
     met = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     return (met.withColumn("cell", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")))
                .withColumn("side", F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2))
-               .drop(group, "blocks", "own", "other").repartition("cell").sortWithinPartitions("cell"))
+               .drop(group, "blocks", "own", "other").repartition("cell").sortWithinPartitions("cell", "row"))
 
 
 def _blocks(rows: Column, least: Column) -> Column:
@@ -106,18 +106,18 @@ def _cells(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _parents(count: int, near: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
-    """For each of ``count`` items a near one through which it is reached, or itself: a tree for each component."""
-    parent, waiting, reached = np.arange(count), np.arange(count), []
+def _firsts(count: int, near: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each of ``count`` items the first one that it is connected to by near items, or itself."""
+    first, waiting, reached = np.arange(count), np.arange(count), []
     while len(waiting):
         if not reached:
             reached, waiting = [int(waiting[0])], waiting[1:]
         item = reached.pop()
         is_near = near(item, waiting)
-        parent[waiting[is_near]] = item
+        first[waiting[is_near]] = first[item]
         reached += waiting[is_near].tolist()
         waiting = waiting[~is_near]
-    return parent
+    return first
 
 
 def _alike(least: int):
@@ -126,10 +126,10 @@ def _alike(least: int):
         for cell in _cells(rows):
             row = cell.column("row").to_numpy()
             sketch = np.frombuffer(b"".join(cell.column("sketch").to_pylist()), np.uint8).reshape(len(row), -1)
-            parent = _parents(len(row), lambda i, others: np.count_nonzero(sketch[others] == sketch[i], axis=1) >= least)
-            linked = parent != np.arange(len(row))
+            first = _firsts(len(row), lambda i, others: np.count_nonzero(sketch[others] == sketch[i], axis=1) >= least)
+            linked = first != np.arange(len(row))
             if linked.any():
-                yield pa.RecordBatch.from_arrays([pa.array(row[linked]), pa.array(row[parent[linked]])], names=["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(row[linked]), pa.array(row[first[linked]])], names=["a", "b"])
     return run
 
 
@@ -164,7 +164,7 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _similar(similarity: float):
-    """Each row of a cell with a similar one (``b``; itself if there is none before it), and how many are similar to it."""
+    """Each row of a cell with the least one that similar rows connect it to (``b``), and how many are similar to it."""
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in _cells(rows):
             row, side = cell.column("row").to_numpy(), cell.column("side").to_numpy()
@@ -172,8 +172,8 @@ def _similar(similarity: float):
             size, both = np.array([len(s) for s in sets]), shared_counts(sets)
             near = both >= similarity * (size[:, None] + size - both)
             near &= side[:, None] != side if side.any() else ~np.eye(len(row), dtype=bool)
-            parent = _parents(len(row), lambda i, others: near[i, others])
-            yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(row[parent]), pa.array(near.sum(axis=1))], names=["a", "b", "links"])
+            first = _firsts(len(row), lambda i, others: near[i, others])
+            yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(row[first]), pa.array(near.sum(axis=1))], names=["a", "b", "links"])
     return run
 
 

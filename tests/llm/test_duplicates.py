@@ -115,3 +115,18 @@ def test_few_near_copies_among_many_pages_with_a_common_part(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
     got = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
     assert got == {i: copied.get(i, i) for i in range(1008)}
+
+
+def test_links_count_all_similar_texts(spark):
+    rng = random.Random(5)
+    base, texts = [f"w{i}" for i in range(150)], []
+    for _ in range(240):
+        copy = list(base)
+        for _ in range(rng.choice([1, 1, 2, 3])):
+            copy[rng.randrange(len(copy))] = f"n{rng.random()}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate([*texts, texts[0]])], SCHEMA)
+    sets = [shingles(t) for t in texts]
+    want = [sum(s is not t and len(s & t) >= 0.8 * len(s | t) for t in sets) for s in sets]
+    got = {r.doc_id: r.links for r in near_duplicates(docs).collect()}
+    assert got == dict(enumerate([*want, want[0]]))
