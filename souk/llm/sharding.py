@@ -1,52 +1,55 @@
-"""Even shards that keep linked documents together, by balanced label propagation.
+"""Even shards that keep documents with equal texts together.
 
-Documents with equal texts are linked. Each link pulls a document towards the shard where
-most of its neighbours are; a shard takes newcomers only up to its quota. Equal texts are
-interchangeable, so the steps work on counts per text and shard, of which even a text that
-fills a third of the table has only as many as there are shards. Documents without links
-then fill every shard to its exact size.
+Texts with equally many rows are interchangeable, so a plan over the counts of texts of each
+size is enough: the largest come first, and each goes whole to a shard that has room for it.
+A text is split only if no shard can take all its rows, and then over as few as possible.
+Every split fills a shard, so there are at most as many split texts as shards.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import json
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.llm.stores import numbered, salted_join, stored
 
-STEPS = 12
 BUCKETS = 4096
 
 
-def _moved(pieces: DataFrame, quotas: list[int], shards: int) -> DataFrame:
-    """One step: pieces (key, shard, n) move towards the fullest open shard of their key, within the quotas."""
-    held = {r["shard"]: r["n"] for r in pieces.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-    room = F.array(*[F.lit(max(0, quotas[s] - held.get(s, 0))).cast("long") for s in range(shards)])
-    rank = F.struct("n", F.xxhash64("key", "shard").alias("tie"), "shard")
-    open_to = F.when(F.get(room, F.col("shard")) > 0, rank)
-    ranked = pieces.withColumn("rank", rank).withColumn("goal", F.max(open_to).over(Window.partitionBy("key")))
-    wish = ranked.withColumn("to", F.when(F.col("goal") > F.col("rank"), F.col("goal.shard")))
-    # A running sum of the wishes for each shard, first over buckets and then inside each.
-    wish = wish.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(BUCKETS)))
-    asked = wish.where("to IS NOT NULL")
-    ahead = Window.partitionBy("to").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (asked.groupBy("to", "bucket").agg(F.sum("n").alias("all"))
-                   .withColumn("start", F.coalesce(F.sum("all").over(ahead), F.lit(0))).drop("all"))
-    inside = Window.partitionBy("to", "bucket").orderBy("key", "shard").rowsBetween(Window.unboundedPreceding, -1)
-    left = F.get(room, F.col("to")) - F.col("start") - F.coalesce(F.sum("n").over(inside), F.lit(0))
-    moving = asked.join(starts, ["to", "bucket"]).withColumn("go", F.greatest(F.lit(0), F.least("n", left)))
-    changes = moving.where("go > 0").select("key", F.explode(F.array(
-        F.struct(F.col("to").alias("shard"), F.col("go").alias("n")),
-        F.struct("shard", (-F.col("go")).alias("n")))).alias("x")).select("key", "x.shard", "x.n")
-    return (pieces.unionByName(changes).groupBy("key", "shard").agg(F.sum("n").alias("n")).where("n > 0"))
+def planned(sizes: dict[int, int], quotas: list[int]) -> list[dict]:
+    """Places for ``sizes`` (rows of a text: number of such texts) in shards with these quotas.
+
+    Each entry covers the texts of ``n`` rows up to number ``upto``. Its ``pieces`` say up to which
+    of a text's rows a shard takes them.
+    """
+    room, plan = list(quotas), []
+    for n, texts in sorted(sizes.items(), reverse=True):
+        done = 0
+        while done < texts:
+            shard = max(range(len(room)), key=lambda s: (room[s], -s))
+            whole, pieces, placed = min(texts - done, room[shard] // n), [], 0
+            if whole:
+                room[shard] -= whole * n
+                pieces.append({"end": n, "shard": shard})
+            while not whole and placed < n:
+                shard = max(range(len(room)), key=lambda s: (room[s], -s))
+                taken = min(room[shard], n - placed)
+                room[shard] -= taken
+                placed += taken
+                pieces.append({"end": placed, "shard": shard})
+            done += max(whole, 1)
+            plan.append({"n": n, "upto": done, "pieces": pieces})
+    return plan
 
 
 def balanced_shards(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs`` with its shard; row counts of shards differ by one at most.
 
     Columns: the id, ``size`` (UTF-8 bytes of the text plus 1), ``text_crc32``, ``shard`` (from 0)
-    and ``slot`` (0, 1, 2, ... in each shard). Documents with equal texts share a shard while it has
-    room; a text with more rows than a shard takes fills as few shards as it can. A null text counts
+    and ``slot`` (0, 1, 2, ... in each shard). Documents with equal texts share a shard wherever
+    one has room for all of them; a text with more rows than that fills as few shards as it can. A null text counts
     as an empty one. Ids may be null or repeated: every row gets a place of its own.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -55,37 +58,19 @@ def balanced_shards(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", te
                                F.monotonically_increasing_id().alias("row")), "items")
     total = items.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
-    linked_keys = items.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    linked = salted_join(items.select("key", "row"), linked_keys.drop("n"), ["key"], F.col("row"), "inner")
-    start = numbered(linked.withColumn("all", F.lit(0)), "all", [F.col("row")], "place", BUCKETS)
-    start = start.withColumn("shard", (F.col("place") % shards).cast("int"))
-    pieces, before = stored(start.groupBy("key", "shard").agg(F.count(F.lit(1)).alias("n")), "pieces"), None
-    for _ in range(STEPS):
-        state = pieces.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(key, shard, n))")).first()
-        if state == before:
-            break
-        before, pieces = state, stored(_moved(pieces, quotas, shards), "pieces")
-
-    # The rows of a key take its pieces in turn; a key in one piece needs no numbers.
-    upto = Window.partitionBy("key").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0)
-    ends = (pieces.withColumn("end", F.sum("n").over(upto)).groupBy("key")
-                  .agg(F.sort_array(F.collect_list(F.struct("end", "shard"))).alias("pieces")))
-    whole = salted_join(items.select("key", "row"), ends.where("size(pieces) = 1"), ["key"], F.col("row"), "inner")
-    split = numbered(salted_join(items.select("key", "row"), ends.where("size(pieces) > 1"), ["key"], F.col("row"), "inner"),
-                     "key", [F.col("row")], "place")
-    placed = (whole.select("row", F.expr("pieces[0].shard").alias("shard"))
-                   .unionByName(split.select("row", F.expr("filter(pieces, p -> p.end > place)[0].shard").alias("shard"))))
+    keys = stored(items.groupBy("key").agg(F.count(F.lit(1)).alias("n")), "keys")
+    plan = planned({r["n"]: r["texts"] for r in keys.groupBy("n").agg(F.count(F.lit(1)).alias("texts")).collect()}, quotas)
+    kind = "array<struct<n: long, upto: long, pieces: array<struct<end: long, shard: int>>>>"
+    runs = (docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(plan)), kind)))
+                .groupBy("n").agg(F.sort_array(F.collect_list(F.struct("upto", "pieces"))).alias("runs")))
+    ends = (salted_join(numbered(keys, "n", [F.col("key")], "number", BUCKETS), runs, ["n"], F.col("key"), "inner")
+            .select("key", F.expr("filter(runs, r -> r.upto > number)[0].pieces").alias("pieces")))
 
-    held = {r["shard"]: r["n"] for r in pieces.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-    rest = items.join(placed, "row", "left")
-    free = numbered(rest.where("shard IS NULL").select("row", F.lit(0).alias("all")), "all", [F.col("row")], "place", BUCKETS)
-    shard, end = F.lit(shards - 1), 0
-    bounds = []
-    for s in range(shards):
-        end += quotas[s] - held.get(s, 0)
-        bounds.append(end)
-    for s in reversed(range(shards - 1)):
-        shard = F.when(F.col("place") < bounds[s], F.lit(s)).otherwise(shard)
-    filled = stored(placed.unionByName(free.select("row", shard.cast("int").alias("shard"))), "placed")
+    # The rows of a text take its pieces in turn; a text in one piece needs no numbers.
+    placed = stored(salted_join(items.select("key", "row"), ends, ["key"], F.col("row"), "inner"), "pieces")
+    split = numbered(placed.where("size(pieces) > 1"), "key", [F.col("row")], "place")
+    filled = (placed.where("size(pieces) = 1").select("row", F.expr("pieces[0].shard").alias("shard"))
+                    .unionByName(split.select("row", F.expr("filter(pieces, p -> p.end > place)[0].shard").alias("shard"))))
+    filled = stored(filled, "placed")
     out = numbered(items.join(filled, "row"), "shard", [F.col("row")], "slot", BUCKETS)
     return out.select(F.col("id").alias(id_col), "size", "text_crc32", "shard", "slot")

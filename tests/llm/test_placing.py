@@ -24,6 +24,14 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert balanced_shards(docs.limit(3)).count() == 3
 
 
+def test_shards_of_a_table_without_single_texts(spark):
+    docs = spark.createDataFrame([(i, f"text {i % 400}") for i in range(800)], "doc_id long, text string")
+    got = balanced_shards(docs, 8).collect()
+    assert sorted(r.doc_id for r in got) == list(range(800))
+    assert [sum(r.shard == s for r in got) for s in range(8)] == [100] * 8
+    assert len({(r.text_crc32, r.shard) for r in got}) == 400
+
+
 def test_captures_meet_the_entry_of_their_time(spark):
     day = lambda n: DAY + datetime.timedelta(days=n)
     entries = [("bad.org", "spam", day(5)), ("bad.org", "adult", day(10)), ("bad.org", None, day(20)), ("x.bad.org", None, day(1)),
