@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from souk.llm.licences import licence_notices
 from souk.llm.neighbours import nearest_neighbours
 from souk.llm.quality import isotonic, quality_scores
+from souk.llm.recurrent import CLASS_OF, FREQUENT, WORD_CLASSES
 from souk.llm.text_scores import text_scores
 from tests.llm.corpora import SCHEMA, plain, shouted
 
@@ -53,6 +54,10 @@ def test_likelihoods(spark):
     assert text_scores(spark.createDataFrame(rows[:3], SCHEMA), F.lit(False)).where("n_known > 0").count() == 0
 
 
+def test_a_thousand_words_have_an_output_of_their_own():
+    assert FREQUENT >= 1000 and (CLASS_OF[:1000] < WORD_CLASSES).all()
+
+
 def test_licence_notices(spark):
     rng = random.Random(1)
     notices = {1: "Released under the MIT License.", 2: "It is licensed under the Apache License, version 2.0, as stated.",
