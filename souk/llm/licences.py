@@ -1,14 +1,17 @@
 """Finds licence notices in documents with a trained paragraph classifier.
 
-A softmax regression over hashed word n-grams names the licence family of each line, or
-none. It is trained on notice templates, with words left out and other text around them,
+Paragraphs, which end at blank lines, are read in overlapping windows of words that each
+hold the longest notice, so that line ends inside a notice do not matter. A softmax regression
+over hashed word n-grams names the licence family of a passage, or none. It is trained on notice templates, with words left out and other text around them,
 against lines of the corpus itself. Its weights are sparse, so ordinary text costs one
 table look-up a word. Its confidence is calibrated on lines kept apart from the fit, and a
-family counts only if enough of one of its templates stands in the line.
+family counts only if enough of one of its templates stands in the passage. A window with a
+notice is searched for its place, and what lies before and after it for further ones.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,6 +42,9 @@ TEMPLATES = {
 }
 FAMILIES = list(TEMPLATES)
 BUCKETS, LONGEST_GRAM, VARIANTS = 1 << 16, 3, 60
+LENGTHS = sorted({len(t.split()) for templates in TEMPLATES.values() for t in templates})
+STEP = LENGTHS[-1] + LENGTHS[-1] // 3  # words that neighbouring windows share, and half of a window
+PARAGRAPH, WORD = re.compile(rb"\S[^\n]*(?:\n[^\S\n]*\S[^\n]*)*"), re.compile(rb"\S+")
 PLAIN = bytes((b + 32 if 65 <= b <= 90 else b) if chr(b).isalnum() or b >= 128 or b == 10 else 32 for b in range(256))
 
 
@@ -108,31 +114,57 @@ class Classifier:
         logits = np.exp(logits - logits.max(axis=1, keepdims=True))
         return logits / logits.sum(axis=1, keepdims=True)
 
-    def notices(self, lines: list[bytes], sure: float, alike: float) -> list[tuple[int, str, float, float]]:
-        """(line, family, probability, share of the best template found) of each line that holds a notice."""
-        grams, owner, single = line_grams(lines)
+    def families(self, passages: list[bytes], sure: float) -> list[tuple[int, int, float]]:
+        """(passage, likeliest family, its probability) of each passage that probably holds a notice."""
+        grams, owner, single = line_grams(passages)
         known = self.active[grams]
         # A notice has more than scattered words in common with a template.
         some = np.unique(owner[known & ~single])
-        place = np.full(len(lines), -1)
+        if not len(some):
+            return []
+        place = np.full(len(passages), -1)
         place[some] = np.arange(len(some))
         used = known & (place[owner] >= 0)
-        grams, owner = grams[used], place[owner[used]]
-        chances, out = self._chances(grams, owner, len(some)), []
-        for i in np.flatnonzero(1 - chances[:, -1] >= sure) if len(some) else []:
-            family, own = int(chances[i, :-1].argmax()), set(grams[owner == i].tolist())
-            share = max(len(own & t) / len(t) for t in self.sets[family])
+        chances = self._chances(grams[used], place[owner[used]], len(some))
+        return [(int(some[i]), family := int(chances[i, :-1].argmax()), float(chances[i, family]))
+                for i in np.flatnonzero(1 - chances[:, -1] >= sure)]
+
+    def _shares(self, passages: list[bytes], family: int | None = None) -> list[float]:
+        """The largest share of a template (of this family or any) that each passage has."""
+        grams, owner, _ = line_grams(passages)
+        order = np.argsort(owner, kind="stable")
+        own = np.split(grams[order], np.searchsorted(owner[order], np.arange(1, len(passages))))
+        sets = self.sets[family] if family is not None else [t for templates in self.sets for t in templates]
+        return [max(len(t.intersection(g)) / len(t) for t in sets) for g in map(np.ndarray.tolist, own)]
+
+    def notices(self, words: list[bytes], sure: float, alike: float) -> list[tuple[int, int, str, float, float]]:
+        """(first word, end, family, probability, share of the best template found) of each notice among ``words``."""
+        spans = [(i, min(i + n, len(words))) for n in LENGTHS for i in range(max(1, len(words) - n + 1))]
+        shares = self._shares([b" ".join(words[i:j]) for i, j in spans]) if words else [0.0]
+        share = max(shares)
+        if share < alike:
+            return []
+        start, end = max((s for s, x in zip(spans, shares, strict=True) if x == share), key=lambda s: (s[1] - s[0], -s[0]))
+        while end - start > 1 and self._shares([b" ".join(words[start + 1:end])])[0] >= share:
+            start += 1
+        while end - start > 1 and self._shares([b" ".join(words[start:end - 1])])[0] >= share:
+            end -= 1
+        notice, found = b" ".join(words[start:end]), []
+        for _, family, chance in self.families([notice], sure):
+            share = self._shares([notice], family)[0]
             if share >= alike:
-                out.append((int(some[i]), FAMILIES[family], float(chances[i, family]), share))
-        return out
+                found.append((start, end, FAMILIES[family], chance, share))
+        after = [(i + end, j + end, *rest) for i, j, *rest in self.notices(words[end:], sure, alike)]
+        return [*self.notices(words[:start], sure, alike), *found, *after]
 
 
 def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sure: float = 0.5,
                     alike: float = 0.6, sample: int = 2000) -> DataFrame:
     """Every row's id with ``notices``: an array of (line from 0, family, probability, similarity, text).
 
-    Every line of every text is classified. A line counts if the probability that it holds a notice is at
-    least ``sure`` and at least ``alike`` of a template's n-grams of the predicted family occur in it.
+    Every paragraph of every text is classified, whatever its line ends. A passage counts if the probability that
+    it is a notice is at least ``sure`` and at least ``alike`` of a template's n-grams of the predicted family occur
+    in it. ``line`` is where it begins and ``text`` the passage as written; a paragraph may have several.
     Lines without a notice for the training come from at most ``sample`` documents, chosen by a hash of
     their text: the first lines of each. Null and empty texts have an empty array; ids may be null or repeated.
     """
@@ -147,13 +179,28 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for batch in rows:
             texts = batch.column(1).to_pylist()
             for start, end in batches(texts, 1 << 20):
-                split = [(t or b"").split(b"\n") for t in texts[start:end]]
-                first = np.cumsum([0, *map(len, split)])
-                lines, found = [line for own in split for line in own], [[] for _ in split]
-                for at, family, chance, share in model.notices(lines, sure, alike):
-                    own = int(np.searchsorted(first, at, "right")) - 1
-                    found[own].append({"line": at - int(first[own]), "family": family, "probability": chance,
-                                       "similarity": share, "text": lines[at].decode("utf-8", "replace")})
+                windows, places, found = [], [], [[] for _ in range(start, end)]
+                for own, text in enumerate(texts[start:end]):
+                    for paragraph in PARAGRAPH.finditer(text or b""):
+                        words = paragraph[0].split()
+                        for first in range(0, max(1, len(words) - STEP), STEP):
+                            windows.append(b" ".join(words[first:first + 2 * STEP]))
+                            places.append((own, paragraph.start(), paragraph.end(), first))
+                met = {}
+                for at, _, _ in model.families(windows, sure):
+                    own, begin, stop, first = places[at]
+                    met.setdefault((own, begin, stop), []).extend(
+                        (i + first, j + first, *rest) for i, j, *rest in model.notices(windows[at].split(), sure, alike))
+                for (own, begin, stop), notices in met.items():
+                    text, kept = texts[start + own], []
+                    # Of a notice that two windows share, the more complete finding stays.
+                    for notice in sorted(notices, key=lambda n: (-n[4], n[0])):
+                        if all(notice[1] <= k[0] or k[1] <= notice[0] for k in kept):
+                            kept.append(notice)
+                    spans = [w.span() for w in WORD.finditer(text, begin, stop)] if kept else []
+                    for i, j, family, chance, share in sorted(kept):
+                        found[own].append({"line": text.count(b"\n", 0, spans[i][0]), "family": family, "probability": chance,
+                                           "similarity": share, "text": text[spans[i][0]:spans[j - 1][1]].decode("utf-8", "replace")})
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), pa.array(found, pa.list_(item))],
                                                  names=["id", "notices"])
 

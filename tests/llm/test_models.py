@@ -69,6 +69,18 @@ def test_licence_notices(spark):
     assert len(got) == 32 and licence_notices(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_licence_notices_over_line_ends_and_side_by_side(spark):
+    rng = random.Random(2)
+    notices = [("This software is licensed under the\nApache License, Version 2.0.", [(2, "Apache-2.0")]),
+               ("This work is licensed under a Creative Commons\nAttribution-NonCommercial 4.0 International License.", [(2, "CC-BY-NC")]),
+               ("This work is licensed under the GNU\nGeneral Public License, version 3.", [(2, "GPL")]),
+               ("Released under the MIT License. " + plain(rng) + " Licensed under the Apache License, Version 2.0.", [(2, "MIT"), (2, "Apache-2.0")])]
+    rows = [(i, plain(rng) + "\n\n" + text + "\n\n" + plain(rng), "x") for i, (text, _) in enumerate(notices)]
+    rows += [(i, plain(rng), "x") for i in range(10, 40)]
+    got = {r.doc_id: [(n.line, n.family) for n in r.notices] for r in licence_notices(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: want for i, (_, want) in enumerate(notices)} | {i: [] for i in range(10, 40)}
+
+
 def test_neighbours_match_brute_force_in_a_small_table(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(300, 8)).round(3)
