@@ -158,19 +158,25 @@ class Classifier:
         return [*self.notices(words[:start], sure, alike), *found, *after]
 
 
+def other_lines(docs: DataFrame, text_col: str, sample: int) -> list[bytes]:
+    """At most ``sample`` lines that name no licence, from any place in the texts, chosen by a hash."""
+    lines = (docs.select(F.crc32(F.col(text_col).cast("binary")).alias("of"), F.posexplode(F.split(text_col, "\n")).alias("at", "line"))
+                 .where((F.trim("line") != "") & ~F.lower("line").contains("licen")))
+    chosen = lines.select(F.xxhash64("line", "of", "at").alias("hash"), F.substring("line", 1, 2000).alias("line"))
+    return [r["line"].encode() for r in chosen.orderBy("hash", "line").limit(sample).collect()]
+
+
 def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sure: float = 0.5,
-                    alike: float = 0.6, sample: int = 2000) -> DataFrame:
+                    alike: float = 0.6, sample: int = 6000) -> DataFrame:
     """Every row's id with ``notices``: an array of (line from 0, family, probability, similarity, text).
 
     Every paragraph of every text is classified, whatever its line ends. A passage counts if the probability that
     it is a notice is at least ``sure`` and at least ``alike`` of a template's n-grams of the predicted family occur
     in it. ``line`` is where it begins and ``text`` the passage as written; a paragraph may have several.
-    Lines without a notice for the training come from at most ``sample`` documents, chosen by a hash of
-    their text: the first lines of each. Null and empty texts have an empty array; ids may be null or repeated.
+    The training also uses ``sample`` lines without a notice from anywhere in the texts.
+    Null and empty texts have an empty array; ids may be null or repeated.
     """
-    some = docs.where(F.col(text_col).isNotNull()).select(F.substring(text_col, 1, 2000).alias("text"))
-    texts = [r[0].encode() for r in some.orderBy(F.xxhash64("text"), "text").limit(sample).collect()]
-    model = Classifier([line for t in texts for line in t.split(b"\n")[:3] if line and b"licen" not in line.lower()])
+    model = Classifier(other_lines(docs, text_col, sample))
     kind = docs.schema[id_col].dataType.simpleString()
     item = pa.struct([("line", pa.int32()), ("family", pa.string()), ("probability", pa.float64()),
                       ("similarity", pa.float64()), ("text", pa.string())])

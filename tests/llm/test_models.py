@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from souk.llm.licences import licence_notices
+from souk.llm.licences import licence_notices, other_lines
 from souk.llm.neighbours import nearest_neighbours
 from souk.llm.quality import isotonic, quality_scores
 from souk.llm.recurrent import CLASS_OF, FREQUENT, WORD_CLASSES
@@ -81,6 +81,12 @@ def test_licence_notices_over_line_ends_and_side_by_side(spark):
     assert got == {i: want for i, (_, want) in enumerate(notices)} | {i: [] for i in range(10, 40)}
 
 
+def test_lines_for_training_come_from_whole_texts(spark):
+    rows = [(i, "\n".join(f"line {j} of {i}" for j in range(100)) + "\nLicence: none", "x") for i in range(20)]
+    places = [int(line.split()[1]) for line in other_lines(spark.createDataFrame(rows, SCHEMA), "text", 400)]
+    assert len(places) == 400 and all(sum(p // 25 == part for p in places) > 50 for part in range(4))
+
+
 def test_neighbours_match_brute_force_in_a_small_table(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(300, 8)).round(3)
