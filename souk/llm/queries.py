@@ -11,15 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from souk.llm.byte_bpe import decode_ids, encode_texts as encode_bytes
 from souk.llm.exact_duplicates import exact_duplicates
 from souk.llm.licences import licence_notices
 from souk.llm.near_duplicates import near_duplicates
 from souk.llm.neighbours import nearest_neighbours
 from souk.llm.packing import packed_sequences
+from souk.llm.phrases import collocations
 from souk.llm.quality import quality_scores
 from souk.llm.sentencepiece import decode_texts, encode_texts
 from souk.llm.sharding import balanced_shards
 from souk.llm.text_scores import text_scores
+from souk.llm.whitening import whitened_vectors
 
 GOOD_QUALITY = 0.7
 
@@ -94,3 +97,21 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the licence notices found in it."""
     return licence_notices(table(spark, tables_dir, "documents"))
+
+
+def ranked_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most surprisingly often."""
+    return collocations(table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 16 whitened components of every embedding."""
+    return whitened_vectors(table(spark, tables_dir, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of byte-pair tokens, with checksums of its ids and of the text that they decode to."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    decoded = decode_ids(encode_bytes(table(spark, tables_dir, "documents"), tokenizer), tokenizer)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
