@@ -32,7 +32,7 @@ PART = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 SLICE = 1 << 16  # characters looked at together
 BLOCK = 4096  # bytes of a long part merged together
 SHORT = 48
-KNOWN_STRETCHES = 1_000_000
+KNOWN_STRETCHES = 600_000
 NEVER = 1 << 40
 
 
@@ -104,13 +104,15 @@ class Encoder(dict):
         ids = [self.merges.first[b] for b in data]
         if len(ids) > SHORT:
             return self._merged_long(ids)
-        while len(ids) > 1:
-            ranks = list(map(rank, zip(ids, ids[1:]), repeat(NEVER)))
-            least = min(ranks)
-            if least == NEVER:
-                break
+        ranks = [*map(rank, zip(ids, ids[1:]), repeat(NEVER)), NEVER]
+        while (least := min(ranks)) < NEVER:
             at = ranks.index(least)
-            ids[at:at + 2] = [made[least]]
+            ids[at] = made[least]
+            del ids[at + 1], ranks[at]
+            if at:
+                ranks[at - 1] = rank((ids[at - 1], ids[at]), NEVER)
+            if at + 1 < len(ids):
+                ranks[at] = rank((ids[at], ids[at + 1]), NEVER)
         return ids
 
     def _merged_long(self, ids: list[int]) -> list[int]:
@@ -151,19 +153,24 @@ class Encoder(dict):
         yield self.merged(held)
 
     def __missing__(self, stretch: str) -> bytes:
-        ids = array("I")
-        for found in self.parts.finditer(stretch):
-            start, end = found.span()
-            if end - start <= BLOCK:
-                ids.extend(self.merged(found.group().encode()))
-            else:
-                for final in self.stream(stretch[i:min(i + BLOCK, end)].encode() for i in range(start, end, BLOCK)):
-                    ids.extend(final)
-        if len(stretch) <= SHORT:
-            if len(self) > KNOWN_STRETCHES:
-                self.clear()
-            self[stretch] = ids.tobytes()
-        return ids.tobytes()
+        """The ids of a stretch, part by part; short parts are kept, as they come back beside other marks."""
+        short = len(stretch) <= SHORT
+        if short and len(self) > KNOWN_STRETCHES:
+            self.clear()
+        if short and len(parts := self.parts.findall(stretch)) > 1:
+            ids = b"".join(map(self.__getitem__, parts))
+        else:
+            ids = b"".join(array("I", final).tobytes() for found in self.parts.finditer(stretch)
+                           for final in self._part(stretch, *found.span()))
+        if short:
+            self[stretch] = ids
+        return ids
+
+    def _part(self, text: str, start: int, end: int) -> Iterator[list[int]]:
+        if end - start <= BLOCK:
+            yield self.merged(text[start:end].encode())
+        else:
+            yield from self.stream(text[i:min(i + BLOCK, end)].encode() for i in range(start, end, BLOCK))
 
     def _plain(self, text: str) -> Iterator[bytes]:
         start = 0
