@@ -8,10 +8,10 @@ time. Finished sequences leave the task as it goes; only the last few wait for m
 
 from __future__ import annotations
 
-import json
+import re
 from array import array
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,30 +19,34 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The pre-tokenization pattern of byte-level BPE vocabularies of this kind.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from souk.llm.byte_bpe import PART, Encoder, Merges
+
+LONG_GAP = 100_000
+GAP = re.compile(rf"\s{{{LONG_GAP}}}")
 # Sentence ends closer than this many tokens count as one place to cut.
 SHORTEST_CUT = 24
 HORIZON = 64
 SEQUENCE_COST, SENTENCE_CUT, WORD_CUT = 16, 8, 256
 
 
-def vocabulary(path: str) -> dict[bytes, int]:
-    """Token bytes and ids of a byte-level BPE file whose ids rise in the order of its merges."""
-    with open(path, encoding="utf-8") as file:
-        model = json.load(file)
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-    special = {t["content"] for t in model.get("added_tokens", [])}
-    return {bytes(byte[c] for c in t): i for t, i in model["model"]["vocab"].items() if t not in special}
-
+def text_encoder(merges: Merges) -> Callable[[str], array]:
+    """Ids of whole texts, as the tokenizer's own library gives them.
 
-def encoding(ranks: dict[bytes, int]):
-    """The encoder for a vocabulary; special tokens' strings are ordinary text to it."""
+    The fast encoder takes special tokens' strings for ordinary text, and its pattern runs out of stack in very
+    long white space. Texts with either are read as a stream instead.
+    """
     import tiktoken
 
-    return tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    own = set(merges.special.values())
+    ranks = {token: i for i, token in merges.spelled.items() if i not in own}
+    fast = tiktoken.Encoding("packing", pat_str=PART, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    streamed = Encoder(merges)
+
+    def encode(text: str) -> array:
+        if any(map(text.__contains__, merges.special)) or (len(text) > LONG_GAP and GAP.search(text)):
+            return array("I", streamed.encode(text))
+        return array("I", fast(text))
+    return encode
 
 
 def best_cuts(ends: np.ndarray, penalties: np.ndarray, length: int) -> list[int]:
@@ -134,13 +138,13 @@ class Packer:
         self.waiting, self.held = rest, sum(len(r[3]) for r in rest)
 
 
-def _pack(ranks: dict[bytes, int], end_id: int, length: int):
+def _pack(merges: Merges, end_id: int, length: int):
     names = ["id", "start", "tokens", "doc_tokens", "sequence_id", "offset"]
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks).encode_ordinary
-        sentence_end = np.zeros(max([end_id, *ranks.values()]) + 1, bool)
-        sentence_end[[i for t, i in ranks.items() if t[-1:] in b".!?" or b"\n" in t]] = True
+        encode = text_encoder(merges)
+        sentence_end = np.zeros(max(end_id, *merges.spelled) + 1, bool)
+        sentence_end[[i for i, t in merges.spelled.items() if t[-1:] in b".!?" or b"\n" in t]] = True
         packer = Packer(length, sentence_end, TaskContext.get().partitionId() << 40)
         ready, kind = [], None
 
@@ -155,7 +159,7 @@ def _pack(ranks: dict[bytes, int], end_id: int, length: int):
         for rows_in in rows:
             kind = rows_in.schema.field(0).type
             for doc_id, text in zip(rows_in.column(0).to_pylist(), rows_in.column(1), strict=True):
-                ids = array("I", encode(text.as_py() or ""))
+                ids = encode(text.as_py() or "")
                 ids.append(end_id)
                 ids = np.frombuffer(ids, "<u4")
                 for piece in packer.add(doc_id, ids):
@@ -173,7 +177,7 @@ def packed_sequences(docs: DataFrame, tokenizer_path: str, length: int = 2048, e
     """Pieces of documents, packed into sequences of at most ``length`` tokens.
 
     A document's tokens are those of its text, then ``end_id``; a null text counts as empty, and
-    strings that look like special tokens are ordinary text. Sequences hold documents in their order
+    a special token's string has that token's id. Sequences hold documents in their order
     and end at a document's or sentence's end where that costs little padding. A sentence that is longer
     than a sequence is cut inside.
 
@@ -184,6 +188,6 @@ def packed_sequences(docs: DataFrame, tokenizer_path: str, length: int = 2048, e
     """
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-                .mapInArrow(_pack(vocabulary(tokenizer_path), end_id, length),
+                .mapInArrow(_pack(Merges.read(tokenizer_path), end_id, length),
                             f"id {kind}, start long, tokens binary, doc_tokens long, sequence_id long, offset long")
                 .withColumnRenamed("id", id_col))

@@ -23,10 +23,10 @@ def test_packed_ids_are_the_tokenizers_ids(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(folder("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    docs = spark.createDataFrame([(i, t, "other") for i, t in enumerate(TEXTS)] + [(None, "no id", "")], SCHEMA)
+    texts = [*TEXTS, "a" + " " * 2_000_000 + "b", "\n" * 1_000_000]
+    docs = spark.createDataFrame([(i, t, "other") for i, t in enumerate(texts)] + [(None, "no id", "")], SCHEMA)
     pieces = packed_sequences(docs, folder("byte_bpe_50k.json"), length=64).collect()
-    for i, text in enumerate(TEXTS):
+    for i, text in enumerate(texts):
         own = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start)
         ids = np.frombuffer(b"".join(p.tokens for p in own), "<u4").tolist()
         assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
