@@ -11,23 +11,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-def is_one_object(body="body") -> Column:
-    """True when the whole text is exactly one JSON object.
+# Strict JSON: what Spark's reader would let pass is kept in the column of broken records.
+_BROKEN = "_broken"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _BROKEN}
+_NUMBER = r"-?[0-9][0-9.eE+-]*"
+
+
+def _nothing_follows(b: Column) -> Column:
+    """True when the text has no more after its first value.
 
     Spark's JSON functions stop after the first value of a text. So the body is also read as the
     only element of an array and as the only value of an object: text after the first object
     breaks one or the other.
     """
-    b = F.col(body) if isinstance(body, str) else body
     alone = F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1
     closed = F.json_object_keys(F.concat(F.lit('{"v":'), b, F.lit("}"))).isNotNull()
-    return F.coalesce(F.json_object_keys(b).isNotNull() & alone & closed, F.lit(False))
-
-
-def parse_object(body="body") -> Column:
-    """The body as a variant when it is exactly one JSON object, else NULL."""
-    b = F.col(body) if isinstance(body, str) else body
-    return F.when(is_one_object(b), F.try_parse_json(b))
+    return F.coalesce(alone & closed, F.lit(False))
 
 
 def parse_members(keys: list[str], body="body") -> Column:
@@ -36,7 +35,14 @@ def parse_members(keys: list[str], body="body") -> Column:
     Other keys are passed over, even if they are repeated.
     """
     b = F.col(body) if isinstance(body, str) else body
-    return F.when(is_one_object(b), F.from_json(b, ", ".join(f"`{k}` variant" for k in keys)))
+    members = F.from_json(b, ", ".join([*(f"`{k}` variant" for k in keys), f"{_BROKEN} string"]), _STRICT)
+    return F.when(members.getField(_BROKEN).isNull() & _nothing_follows(b), members)
+
+
+def parse_object(body="body") -> Column:
+    """The body as a variant when it is exactly one JSON object, else NULL."""
+    b = F.col(body) if isinstance(body, str) else body
+    return F.when(parse_members([], b).isNotNull(), F.try_parse_json(b))
 
 
 def object_keys(body="body") -> Column:
@@ -65,9 +71,14 @@ def as_text(value: Column) -> Column:
 
 
 def text_under(key: str, value: Column, body="body") -> Column:
-    """Like ``as_text``, with other values' text taken from the body: long numbers keep all digits
+    """Like ``as_text``, with other values' text taken from the body: numbers keep all digits as written,
     and objects the order of their keys."""
-    return F.when(json_type(value) == "STRING", as_text(value)).otherwise(F.get_json_object(body, f"$.{key}"))
+    kind, read = json_type(value), F.get_json_object(body, f"$.{key}")
+    written = F.regexp_extract(body, rf'(?s).*(?<!\\)"{key}"\s*:\s*({_NUMBER})', 1)
+    # The same key inside another value could come later; its number counts only if it is equal.
+    same = written.try_cast("double") == F.try_variant_get(value, "$", "double")
+    number = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+    return F.when(kind == "STRING", as_text(value)).when(number & same, written).otherwise(read)
 
 
 def as_string_only(value: Column) -> Column:

@@ -31,13 +31,16 @@ def requests(spark, *bodies, first=1):
 @pytest.mark.parametrize("text, reason", [
     (body(), None), (f" {body()}\n", None), (body() + body(eventId="e2"), "malformed"), (body() + " tail", "malformed"),
     (body() + "]", "malformed"), (body() + "}", "malformed"), (body() + "," + body(), "malformed"), ("[" + body() + "]", "malformed"),
-    ('{"tenant":1,"tenant":2,' + body()[1:], None), ("null", "malformed"), ("", "malformed"), ("{}", "missing_keys"), (body(eventId=None), "null_key")])
+    ('{"tenant":1,"tenant":2,' + body()[1:], None), ("null", "malformed"), ("", "malformed"), ("{}", "missing_keys"), (body(eventId=None), "null_key"),
+    (body().replace('"', "'"), "malformed"), (body(eventId="a~b").replace("~", "\n"), "malformed"), (body().replace("1.5", "NaN"), "malformed"),
+    ('{"tenant":"a\nb",' + body()[1:], "malformed")])
 def test_only_exactly_one_object_is_accepted(spark, text, reason):
     assert classify_requests(requests(spark, text), EVENT_REQUEST).first().reason == reason
 
 
 def test_other_values_keep_their_text(spark):
-    ids = ["1234567890123456789012345678901234567890123", "1234567890123456789012345678901234567890124", '{"z":1,"b":2}']
+    ids = ["1234567890123456789012345678901234567890123", "1234567890123456789012345678901234567890124", '{"z":1,"b":2}',
+           "7.50", "7.5", "100000000000000000000.5", "-1.0E+5", "12", "true"]
     bodies = [body(eventId="?").replace('"?"', i) for i in ids]
     assert [r.eventId for r in classify_requests(requests(spark, *bodies), EVENT_REQUEST).orderBy("request_id").collect()] == ids
 
