@@ -83,3 +83,9 @@ def valid_month_start(month_text) -> Column:
     """First day of a 'yyyy-MM' month text, NULL when it is no calendar month."""
     c = _c(month_text)
     return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}\z"), F.try_to_date(F.concat(c, F.lit("-01")), "yyyy-MM-dd"))
+
+
+def week_of(instant) -> Column:
+    """The Monday (UTC) of an instant's week, 'yyyy-MM-dd'."""
+    day = F.floor(F.unix_micros(_c(instant)) / F.lit(86_400_000_000))
+    return F.date_from_unix_date((F.floor((day + 3) / 7) * 7 - 3).cast("int")).cast("string")  # day 0 was a Thursday
