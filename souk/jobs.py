@@ -21,8 +21,9 @@ from souk.operators import dimensions as dims
 from souk.operators.validation import (EVENT_REQUEST, RESOURCE_REQUEST, USER_REQUEST, acknowledgements,
                                        classify_requests, rejected_requests)
 from souk.operators.versions import CompactedEvents, latest_per_key
-from souk.plans import approximate, audits, daily, events, forecast, ingest, monthly, periodic
-from souk.session import new_run_folder
+from souk.plans import (approximate, audits, baskets, catalog_history, concurrency, customers, daily, events, forecast, ingest,
+                        monthly, periodic)
+from souk.session import checkpoint_root, new_run_folder
 from souk.sources import sinks
 from souk.sources import tables as T
 
@@ -346,6 +347,42 @@ def resource_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.resource_demand_forecast(_ue(spark, tables_dir), _cat(spark, tables_dir))
 
 
+def royalty_adjustments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.royalty_adjustments(_ue(spark, tables_dir), _cat(spark, tables_dir))
+
+
+# ---- users and usage at the same time ----------------------------------------------------
+
+def peak_concurrent_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return concurrency.peak_concurrent_usage(_ue(spark, tables_dir))
+
+
+def shared_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return concurrency.shared_accounts(_ue(spark, tables_dir))
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return baskets.bought_together(_ue(spark, tables_dir))
+
+
+def sales_per_catalog_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return catalog_history.sales_per_catalog_version(_ue(spark, tables_dir), _cat(spark, tables_dir), T.resource_requests(spark, tables_dir))
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.user_retention(_ue(spark, tables_dir))
+
+
+def forget_inactive_users(spark: SparkSession, tables_dir: str, since: str = "2024-03-25", out_dir: str | None = None) -> DataFrame:
+    """Write the log without inactive users' ids as a new snapshot, which must not exist yet, and return its rows.
+    Readers may turn to it once this returns; the log itself stays as it is."""
+    out = out_dir or new_run_folder(spark, "forget_inactive_users")
+    sinks.write_snapshot(customers.forget_inactive_users(_ue(spark, tables_dir), since), out)
+    return spark.read.schema(T.USAGE_EVENTS).parquet(out)
+
+
 # ---- approximate -------------------------------------------------------------------------
 
 def daily_active_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -262,6 +262,12 @@ SELECT request_id, json_extract_string(j, '$.eventId') AS external_id
 FROM ({EVENT_CLASSIFY_SQL}) WHERE reason IS NULL
 """
 
+RESOURCE_VERSIONS_SQL = f"""
+SELECT {_string_only('id')}, {_string_only('name')}, {_string_only('categoryId')}, {_string_only('providerId')},
+       {_boolean_only('promotion')}, received_at AS update_time, request_id
+FROM ({RESOURCE_CLASSIFY_SQL}) WHERE reason IS NULL
+"""
+
 _RESOURCE_WINNERS_SQL = f"""
 SELECT {_string_only('id')}, {_string_only('name')}, {_string_only('categoryId')}, {_string_only('providerId')},
        {_boolean_only('promotion')}, received_at AS update_time
