@@ -375,6 +375,11 @@ def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.user_retention(_ue(spark, tables_dir))
 
 
+def customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return customers.customer_profiles(_ue(spark, tables_dir), T.user_registry(spark, tables_dir), T.user_requests(spark, tables_dir))
+
+
 def forget_inactive_users(spark: SparkSession, tables_dir: str, since: str = "2024-03-25", out_dir: str | None = None) -> DataFrame:
     """Write the log without inactive users' ids as a new snapshot, which must not exist yet, and return its rows.
     Readers may turn to it once this returns; the log itself stays as it is."""

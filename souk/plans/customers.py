@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from souk.functions.jsonbody import as_string_only
 from souk.functions.periods import day_of, month_of, valid_month_start
+from souk.operators.groups import linked_groups
+from souk.operators.validation import USER_REQUEST, classify_requests
 from souk.operators.versions import current_events
 from souk.plans.sqlparts import with_current
 
@@ -54,3 +59,38 @@ FORGET_INACTIVE_USERS_SQL = with_current("""
 SELECT DISTINCT eventId, eventTime, processTime, resourceId, CASE WHEN userId IN (FROM active) THEN userId END AS userId,
        CASE WHEN useId IN (FROM active) THEN useId END AS useId, countryCode, duration, itemPrice, generation FROM usage_events
 """)
+
+
+# User requests that also give the id that the user's events carry.
+REQUEST_WITH_ID = replace(USER_REQUEST, decoders=USER_REQUEST.decoders | {"id": as_string_only})
+
+
+def normalized_email(email: str) -> Column:
+    """Without outer white space and in lower case."""
+    return F.lower(F.regexp_replace(email, r"(?U)^\s+|\s+$", ""))
+
+
+def customer_profiles(usage_events: DataFrame, user_registry: DataFrame, user_requests: DataFrame) -> DataFrame:
+    """One row per customer: the user ids and emails that belong together, with their events and spending.
+
+    An accepted user request links its email to its body's id. Ids and emails linked directly or through others are one
+    customer, an unlinked one is a customer of its own. ``user_id`` and ``email`` are the smallest, null if there is none.
+    """
+    user, email = F.lit("user"), F.lit("email")
+    classified = classify_requests(user_requests, REQUEST_WITH_ID)
+    asked = classified.where(F.col("reason").isNull()).select(normalized_email("email").alias("email"), "id").checkpoint()
+    events = current_events(usage_events, ["userId", "itemPrice", "processTime"]).where(F.col("userId").isNotNull())
+    bought = events.groupBy(F.struct(user.alias("kind"), F.col("userId").alias("value")).alias("key")).agg(
+        F.count(F.lit(1)).alias("events"), F.sum("itemPrice").alias("spend"), F.max(day_of()).alias("last_date"))
+    known = (user_registry.select(email.alias("kind"), normalized_email("email").alias("value"))
+             .unionByName(asked.select(email.alias("kind"), F.col("email").alias("value")))
+             .unionByName(asked.select(user.alias("kind"), F.col("id").alias("value"))).where(F.col("value").isNotNull()))
+    links = asked.where(F.col("id").isNotNull()).select(F.struct(email.alias("kind"), F.col("email").alias("value")).alias("a"),
+                                                        F.struct(user.alias("kind"), F.col("id").alias("value")).alias("b")).distinct()
+    everyone = known.select(F.struct("kind", "value").alias("key")).distinct().join(bought, "key", "full")
+    leader = F.coalesce("leader", "key")
+    of_kind = {kind: F.when(F.col("key.kind") == kind, F.col("key.value")) for kind in ("user", "email")}
+    return (everyone.join(linked_groups(links).withColumnRenamed("member", "key"), "key", "left").groupBy(leader.alias("leader")).agg(
+        F.min(of_kind["user"]).alias("user_id"), F.min(of_kind["email"]).alias("email"), F.count(of_kind["user"]).alias("user_ids"),
+        F.count(of_kind["email"]).alias("emails"), F.coalesce(F.sum("events"), F.lit(0)).cast("bigint").alias("events"),
+        F.sum("spend").alias("spend"), F.max("last_date").alias("last_date")).drop("leader"))

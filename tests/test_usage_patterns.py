@@ -13,9 +13,10 @@ import pytest
 from souk.plans.baskets import bought_together
 from souk.plans.catalog_history import sales_per_catalog_version
 from souk.plans.concurrency import peak_concurrent_usage, shared_accounts
-from souk.plans.customers import forget_inactive_users, user_retention
+from souk.plans.customers import customer_profiles, forget_inactive_users, user_retention
 from souk.plans.forecast import royalty_adjustments
-from souk.sources.tables import REQUESTS, RESOURCE_CATALOG, USAGE_EVENTS
+from souk.operators.groups import linked_groups
+from souk.sources.tables import REQUESTS, RESOURCE_CATALOG, USAGE_EVENTS, USER_REGISTRY
 
 UTC = datetime.timezone.utc
 
@@ -136,3 +137,25 @@ def test_inactive_users_are_forgotten_in_all_versions(spark):
         ("a", 1, None, None), ("b", 1, None, "busy"), ("c", 1, "busy", None), ("d", 1, None, None), ("d", 2, "busy", None), ("e", 1, None, None)}
     assert once.count() == 6
     assert sorted(map(str, forget_inactive_users(once, "2024-03-25").collect())) == sorted(map(str, once.collect()))
+
+
+def test_profiles_join_linked_ids_and_emails(spark):
+    registry = spark.createDataFrame([(" Ann@X ", "Ann", 1, None), ("ann@x", "Ann", 1, None), ("lone@x", None, None, None)], USER_REGISTRY)
+    links = [("ANN@x\u2003", "u9"), ("ann2@x", "u9"), ("ann2@x", "u1"), ("new@x", 7), ("É@x", "silent")]
+    bodies = [json.dumps({"email": e, "name": "n", "age": 3, "id": i}) for e, i in links] + ['{"email":"no@x","id":"lost"}']
+    requests = spark.createDataFrame([(i, datetime.datetime(2024, 1, 1), b) for i, b in enumerate(bodies)], REQUESTS)
+    events = log(spark, {"userId": "u1", "itemPrice": 2.0}, {"userId": "u9", "itemPrice": None, "processTime": "2024-02-01T"},
+                 {"userId": None, "useId": "u1", "itemPrice": 3.0}, {"userId": "other"}, {"userId": None})
+    assert {tuple(r) for r in customer_profiles(events, registry, requests).collect()} == {
+        ("u1", "ann2@x", 2, 2, 3, 5.0, "2024-02-01"), (None, "lone@x", 0, 1, 0, None, None), (None, "new@x", 0, 1, 0, None, None),
+        ("silent", "é@x", 1, 1, 0, None, None), ("other", None, 1, 0, 1, None, "2024-01-10")}
+
+
+def test_long_chains_are_one_group(spark):
+    rng = random.Random(2)
+    order = list(range(80))
+    rng.shuffle(order)
+    chain = [(order[i], order[i + 1]) for i in range(59)] + [(order[i], order[i + 1]) for i in range(60, 79)]
+    got = {r.member: r.leader for r in linked_groups(spark.createDataFrame(chain, "a long, b long")).collect()}
+    assert got == {m: min(part) for part in (order[:60], order[60:]) for m in part}
+    assert linked_groups(spark.createDataFrame([], "a long, b long")).count() == 0
