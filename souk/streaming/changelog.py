@@ -1,53 +1,65 @@
 """Continuously maintained event aggregates, with retraction of superseded versions.
 
-Each micro-batch's winning requests are joined to the stored winners of the
-same events. A request that beats the stored winner (later received_at, ties
-to the larger request_id) adds a change pair to the changelog: the old version
-with sign -1 and the new one with sign +1. Any additive report (counts, sums)
-is then the signed sum of the changelog, so a correction moves its event from
-the old day, month or resource to the new one, and a late request is never
-dropped. Each batch's changes are written under its batch id (and processing
-day) and compared with earlier batches only, so a repeated batch writes the
-same changes again.
+The stream keeps each event's current version as its state. A request that
+beats it (later received_at, ties to the larger request_id) adds a change pair
+to the changelog: the old version with sign -1 and the new one with sign +1.
+Any additive report (counts, sums) is then the signed sum of the changelog, so
+a correction moves its event from the old day, month or resource to the new
+one, and a late request is never dropped. Each batch's changes are written
+under its batch id (and processing day); a repeated batch starts from the same
+state and writes the same changes again.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from souk.functions.periods import day_of, month_of
-from souk.operators.upsert import latest_accepted
 from souk.operators.validation import EVENT_REQUEST, classify_requests
-from souk.operators.versions import latest_per_key
 from souk.sources.sinks import path_exists
+from souk.sources.tables import USAGE_EVENTS
 from souk.streaming.requests import read_request_stream
 
 VERSION_FIELDS = ["eventTime", "processTime", "resourceId", "userId", "countryCode", "duration", "itemPrice"]
 CHANGE_SCHEMA = ("eventId string, sign int, eventTime string, processTime string, resourceId string, "
                  "userId string, countryCode string, duration int, itemPrice double, received_us long, "
                  "request_id long")
-VERSION_ORDER = ["received_us", "request_id"]
+# The version of an event that counts so far: when it came, and its fields as a JSON object.
+STATE = "received_us long, request_id long, version string"
 
 
-def version_changes(winners: DataFrame, changes: DataFrame | None) -> DataFrame:
-    """Signed changes that a batch's ``winners`` (one per event) make to the current versions in ``changes``."""
-    columns = VERSION_FIELDS + VERSION_ORDER
-    new = winners.withColumn("received_us", F.unix_micros("received_at")).select("eventId", *columns)
-    if changes is None:
-        return new.select("eventId", F.lit(1).alias("sign"), *columns)
-    known = changes.where(F.col("sign") == 1).select("eventId", *columns).join(new.select("eventId"), "eventId", "left_semi")
-    old = latest_per_key(known, "eventId", VERSION_ORDER).select("eventId", F.struct(*columns).alias("old"))
-    pairs = new.select("eventId", F.struct(*columns).alias("new")).join(old, "eventId", "left")
-    later = F.struct("new.received_us", "new.request_id") > F.struct("old.received_us", "old.request_id")
-    signed = F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("version")),
-                     F.struct(F.lit(-1).alias("sign"), F.col("old").alias("version")))
-    return (pairs.where(F.col("old").isNull() | later).select("eventId", F.explode(signed).alias("change"))
-                 .where("change.version IS NOT NULL").select("eventId", "change.sign", "change.version.*"))
+def changed_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What a micro-batch's requests for one event change: the new version with sign 1 and the one it replaces with -1."""
+    latest = max(row for batch in batches for row in zip(batch.received_us.tolist(), batch.request_id.tolist(), batch.version, strict=True))
+    before = state.get if state.exists else None
+    if before is None or latest[:2] > tuple(before[:2]):
+        state.update(latest)
+        rows = [(key[0], 1, *latest)] + ([(key[0], -1, *before)] if before is not None else [])
+        yield pd.DataFrame(rows, columns=["eventId", "sign", "received_us", "request_id", "version"])
+
+
+def version_changes(requests: DataFrame) -> DataFrame:
+    """Signed changes that a stream of requests makes to the events' current versions.
+
+    Each event's current version is kept as streaming state, so a micro-batch looks up the events that it carries and
+    nothing else, however long the history is.
+    """
+    classified = classify_requests(requests, EVENT_REQUEST)
+    asked = classified.where(F.col("reason").isNull()).select(
+        "eventId", F.unix_micros("received_at").alias("received_us"), "request_id", F.to_json(F.struct(*VERSION_FIELDS)).alias("version"))
+    changes = asked.groupBy("eventId").applyInPandasWithState(
+        changed_versions, f"eventId string, sign int, {STATE}", STATE, "append", GroupStateTimeout.NoTimeout)
+    fields = T.StructType([USAGE_EVENTS[name] for name in VERSION_FIELDS])
+    return changes.select("eventId", "sign", F.from_json("version", fields).alias("v"), "received_us", "request_id").select(
+        "eventId", "sign", "v.*", "received_us", "request_id")
 
 
 def start_event_changelog(spark: SparkSession, source: str, store_dir: str, checkpoint_dir: str,
@@ -58,12 +70,9 @@ def start_event_changelog(spark: SparkSession, source: str, store_dir: str, chec
     ``on_batch(changes, batch_id)`` runs after a batch's changes are stored,
     e.g. to rewrite the reports of the days they touch.
     """
-    requests = read_request_stream(spark, source, max_files_per_trigger)
+    requests = version_changes(read_request_stream(spark, source, max_files_per_trigger))
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        winners = latest_accepted(classify_requests(batch, EVENT_REQUEST), "eventId", VERSION_FIELDS)
-        before = read_changes(batch.sparkSession, store_dir)
-        changes = version_changes(winners, None if before is None else before.where(F.col("batch_id") < batch_id))
+    def per_batch(changes: DataFrame, batch_id: int) -> None:
         tagged = changes.withColumn("date", day_of()).withColumn("batch_id", F.lit(batch_id)).persist()
         try:
             (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

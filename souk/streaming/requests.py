@@ -38,8 +38,11 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def start_request_log(spark: SparkSession, source: str, spec: RequestSpec, store_dir: str, checkpoint_dir: str,
                       value_columns: list[str], available_now: bool = True,
-                      max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start ingesting requests of one kind into ``store_dir`` (log, quarantine, acknowledgements)."""
+                      max_files_per_trigger: int | None = None, compact_every: int | None = None) -> StreamingQuery:
+    """Start ingesting requests of one kind into ``store_dir`` (log, quarantine, acknowledgements).
+
+    With ``compact_every`` the store is compacted after every so many micro-batches, while requests go on arriving.
+    """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         classified = classify_requests(batch, spec).persist()
@@ -50,6 +53,8 @@ def start_request_log(spark: SparkSession, source: str, spec: RequestSpec, store
             _write_batch(winners, f"{store_dir}/log", batch_id)
         finally:
             classified.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_request_store(batch.sparkSession, store_dir, spec.key, value_columns)
 
     writer = (read_request_stream(spark, source, max_files_per_trigger).writeStream
               .foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir))
@@ -116,6 +121,12 @@ def current_records(spark: SparkSession, store_dir: str, key: str, value_columns
     return _resolve(spark, store_dir, key, value_columns)
 
 
+def read_latest_snapshot(spark: SparkSession, store_dir: str) -> DataFrame | None:
+    """The newest complete snapshot alone: one row per key, without the requests stored since."""
+    found = _latest_compaction(spark, store_dir)
+    return spark.read.parquet(found[0]) if found else None
+
+
 def compact_request_store(spark: SparkSession, store_dir: str, key: str, value_columns: list[str]) -> int | None:
     """Fold the stored batches into one snapshot of the latest request per key.
 

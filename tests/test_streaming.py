@@ -167,3 +167,26 @@ def test_stream_results_do_not_depend_on_batch_boundaries(spark, tmp_path_factor
                                      "unix_micros(received_at) as generation")
     counts = changelog.daily_counts_from_changes(changelog.read_changes(spark, f"{scratch}/store"))
     assert sorted_rows(counts) == sorted_rows(daily_purchase_counts(stored_like))
+
+
+def test_snapshots_taken_while_requests_arrive(spark, scratch):
+    landing, log, cols = f"{scratch}/landing", f"{scratch}/log", INGESTED_EVENT_COLUMNS[1:-2]
+
+    def run():
+        requests.start_request_log(spark, f"{landing}/*/*.parquet", EVENT_REQUEST, log, f"{scratch}/ck", cols, max_files_per_trigger=1,
+                                   compact_every=2).awaitTermination()
+
+    def events(df):
+        return sorted_rows(df.select(*INGESTED_EVENT_COLUMNS))
+
+    land(spark, landing, ARRIVALS[:3])
+    run()
+    first = requests.read_latest_snapshot(spark, log)
+    assert events(first) == events(ingest_events(spark.createDataFrame(ARRIVALS[0] + ARRIVALS[1], REQUESTS)))
+    before = events(requests.current_records(spark, log, "eventId", cols))
+    requests.compact_request_store(spark, log, "eventId", cols)
+    assert events(requests.current_records(spark, log, "eventId", cols)) == before == events(requests.read_latest_snapshot(spark, log))
+    assert len(events(first)) == 3  # a reader of the earlier snapshot is not disturbed
+    land(spark, landing, ARRIVALS[3:], start=3)
+    run()
+    assert events(requests.read_latest_snapshot(spark, log)) == events(ingest_events(all_requests(spark)))
