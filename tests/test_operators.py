@@ -97,3 +97,11 @@ def test_resource_key_must_be_a_string(spark):
     out = {r.request_id: r for r in classify_requests(df, RESOURCE_REQUEST).collect()}
     assert out[0].reason is None and out[0].promotion is None
     assert out[1].reason == "null_key" and out[2].reason == "null_key"
+
+
+def test_equal_measures_share_a_rank_in_groups_of_any_size(spark):
+    df = spark.range(20_000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 'even' END AS g", "CASE WHEN id < 19000 THEN 1 WHEN id < 19500 THEN NULL ELSE id END AS n")
+    out = top_n_per_group(df, ["g"], "n", 3).groupBy("g", "position").count().collect()
+    assert {tuple(r) for r in out} == {(g, p, 1) for g in ("even", None) for p in (1, 2, 3)}
+    everything = top_n_per_group(df.where("id < 19500"), ["g"], "n", 2).groupBy("g", "position").count().collect()
+    assert {tuple(r) for r in everything} == {(g, p, c) for g in ("even", None) for p, c in ((1, 9500), (2, 250))}

@@ -23,11 +23,13 @@ def inputs(spark, data_root):
 
 def test_best_seller_plan(inputs, capsys):
     events, catalog, feed = inputs
-    text = plan_text(daily.daily_top_resources(events, catalog, feed), capsys)
+    report = daily.daily_top_resources(events, catalog, feed)
+    report.collect()
+    text = plan_text(report, capsys)
     assert not any(node in text for node in PYTHON_NODES)
-    scan = [line for line in text.splitlines() if "ReadSchema" in line and "eventId" in line]
-    assert len(scan) == 1
-    assert "itemPrice" not in scan[0] and "countryCode" not in scan[0] and "duration" not in scan[0]
+    assert final_plan_scans(text).count("usage_events") == 1
+    scans = [line for line in text.splitlines() if "ReadSchema" in line and "eventId" in line]
+    assert scans and not any(column in scan for scan in scans for column in ("itemPrice", "countryCode", "duration"))
     assert "WindowGroupLimit" in text
 
 
