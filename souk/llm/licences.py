@@ -2,8 +2,8 @@
 
 Paragraphs, which end at blank lines, are read in overlapping windows of words that each
 hold the longest notice, so that line ends inside a notice do not matter. A softmax regression
-over hashed word n-grams names the licence family of a passage, or none. It is trained on notice templates, with words left out and other text around them,
-against lines of the corpus itself. Its weights are sparse, so ordinary text costs one
+over hashed word n-grams names the licence family of a passage, or none. It is trained on notice templates, with words left out
+and other text around them, against notices of other licences and lines of the corpus itself. Its weights are sparse, so ordinary text costs one
 table look-up a word. Its confidence is calibrated on lines kept apart from the fit, and a
 family counts only if enough of one of its templates stands in the passage. A window with a
 notice is searched for its place, and what lies before and after it for further ones.
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from souk.llm.stores import first_rows
 from souk.llm.wordhash import batches, mix, text_words
 
 # Public notice wordings by licence family.
@@ -40,6 +41,16 @@ TEMPLATES = {
     "CC-BY": ["Licensed under CC BY 4.0.", "licensed under a Creative Commons Attribution 4.0 International License"],
     "CC0": ["Released under CC0 1.0.", "dedicated to the public domain under the CC0 1.0 Universal dedication"],
 }
+# Licences of other families, which notices name in the same words.
+OTHER_LICENCES = [
+    "Eclipse Public License, Version 2.0", "Educational Community License, Version 2.0", "Common Development and Distribution License, Version 1.0",
+    "European Union Public Licence, Version 1.2", "Open Software License, Version 3.0", "SIL Open Font License, Version 1.1", "Boost Software License, Version 1.0",
+    "Artistic License 2.0", "Microsoft Public License", "ISC License", "zlib License", "Unlicense", "PostgreSQL License", "Python Software Foundation License",
+    "GNU Free Documentation License, Version 1.3", "Open Database License 1.0", "Business Source License 1.1", "Server Side Public License, Version 1",
+    "CC BY-ND 4.0", "CC BY-NC-SA 4.0", "CC BY-NC-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License",
+    "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License", "terms of our own commercial license, all rights reserved"]
+OTHER_NOTICES = [f"{start} {name}." for name in OTHER_LICENCES for start in ("Licensed under the", "This work is released under the", "licensed under")]
 FAMILIES = list(TEMPLATES)
 BUCKETS, LONGEST_GRAM, VARIANTS = 1 << 16, 3, 60
 LENGTHS = sorted({len(t.split()) for templates in TEMPLATES.values() for t in templates})
@@ -79,10 +90,15 @@ class Classifier:
                     cut = int(random.integers(len(around) + 1))
                     texts.append(b" ".join([*around[:cut], *kept, *around[cut:]]))
                     labels.append(family)
-        labels = np.array(labels + [len(FAMILIES)] * len(other_lines))
-        texts += other_lines
+        others = [notice.encode() for notice in OTHER_NOTICES for _ in range(VARIANTS // 3)]
+        labels = np.array(labels + [len(FAMILIES)] * (len(other_lines) + len(others)))
+        texts += others + other_lines
         kept_apart = np.arange(len(texts)) % 4 == 3
         self.sets = [[set(line_grams([t.encode()])[0].tolist()) for t in templates] for templates in TEMPLATES.values()]
+        # What tells a template from the notices of all other licences.
+        elsewhere = [set(line_grams([n.encode() for n in OTHER_NOTICES])[0].tolist()).union(
+            *(s for other, sets in enumerate(self.sets) if other != family for s in sets)) for family in range(len(FAMILIES))]
+        self.telling = [[s - elsewhere[family] for s in sets] for family, sets in enumerate(self.sets)]
         self.weights = np.zeros((BUCKETS, len(FAMILIES)))
         # Only n-grams of templates can speak for a family; all others have no weight.
         self.active = np.zeros(BUCKETS, bool)
@@ -130,12 +146,17 @@ class Classifier:
                 for i in np.flatnonzero(1 - chances[:, -1] >= sure)]
 
     def _shares(self, passages: list[bytes], family: int | None = None) -> list[float]:
-        """The largest share of a template (of this family or any) that each passage has."""
+        """The largest share of a template that each passage has: of any, or of those of ``family`` whose telling
+        n-grams it has at least half of."""
         grams, owner, _ = line_grams(passages)
         order = np.argsort(owner, kind="stable")
         own = np.split(grams[order], np.searchsorted(owner[order], np.arange(1, len(passages))))
-        sets = self.sets[family] if family is not None else [t for templates in self.sets for t in templates]
-        return [max(len(t.intersection(g)) / len(t) for t in sets) for g in map(np.ndarray.tolist, own)]
+        if family is None:
+            templates = [(t, set()) for sets in self.sets for t in sets]
+        else:
+            templates = list(zip(self.sets[family], self.telling[family], strict=True))
+        return [max(len(t.intersection(g)) / len(t) if 2 * len(telling.intersection(g)) >= len(telling) else 0.0 for t, telling in templates)
+                for g in map(np.ndarray.tolist, own)]
 
     def notices(self, words: list[bytes], sure: float, alike: float) -> list[tuple[int, int, str, float, float]]:
         """(first word, end, family, probability, share of the best template found) of each notice among ``words``."""
@@ -163,7 +184,7 @@ def other_lines(docs: DataFrame, text_col: str, sample: int) -> list[bytes]:
     lines = (docs.select(F.crc32(F.col(text_col).cast("binary")).alias("of"), F.posexplode(F.split(text_col, "\n")).alias("at", "line"))
                  .where((F.trim("line") != "") & ~F.lower("line").contains("licen")))
     chosen = lines.select(F.xxhash64("line", "of", "at").alias("hash"), F.substring("line", 1, 2000).alias("line"))
-    return [r["line"].encode() for r in chosen.orderBy("hash", "line").limit(sample).collect()]
+    return [r["line"].encode() for r in first_rows(chosen, ["hash", "line"], sample)]
 
 
 def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sure: float = 0.5,

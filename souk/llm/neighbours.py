@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from souk.llm.stores import stored
+from souk.llm.stores import first_rows, stored
 
 BLOCK = 4096
 QUERIES = 20_000
@@ -134,7 +134,7 @@ def nearest_neighbours(table: DataFrame, is_query, top: int = 20, id_col: str =
     length, total = lengths
     rows = rows.where(F.size("vector") == length)
     wanted = max(least, int(share * total))
-    fitted = _matrix(r[0] for r in rows.select("vector").orderBy(F.xxhash64("vector")).limit(sample).collect())
+    fitted = _matrix(r.vector for r in first_rows(rows.select("vector", F.xxhash64("vector").alias("hash")), ["hash"], sample))
     size = int(np.clip(round((total / 8) ** 0.5), 1, 256))
     half = max(1, length // 2)
     books = _codebook(fitted[:, :half], size), _codebook(fitted[:, half:], size)

@@ -7,7 +7,7 @@ and the loss of an executor costs only the tasks that it was running.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from souk.session import new_run_folder
@@ -22,6 +22,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def first_rows(df: DataFrame, order: list[str | Column], count: int) -> list[Row]:
+    """The first ``count`` rows of ``df`` in this order, on the driver.
+
+    Each task gives its first rows to one that writes the first of all, and the driver reads just those. Collecting
+    a sorted and limited table at once would send it ``count`` rows from every task.
+    """
+    return stored(df.orderBy(*order).limit(count), "first_rows").orderBy(*order).collect()
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores added until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.llm.recurrent import ENDINGS, FREQUENT, PARAMETERS, Network, first_weights, run_texts
-from souk.llm.stores import free_name, stored
+from souk.llm.stores import first_rows, free_name, stored
 
 #: Words, by falling count, whose counts every task holds; rarer words meet theirs in a join.
 HELD_WORDS, HELD_LENGTH = 150_000, 64
@@ -74,7 +74,7 @@ def text_scores(docs: DataFrame, learns, text_col: str = "text") -> DataFrame:
     counts = stored(texts.where("learns").select("text").mapInArrow(_count, "word binary, ending int, n long")
                          .groupBy("word", "ending").agg(F.sum("n").alias("n")), "counts")
     train_tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    held = counts.where(F.octet_length("word") <= HELD_LENGTH).orderBy(F.desc("n"), "word").limit(HELD_WORDS).collect()
+    held = first_rows(counts.where(F.octet_length("word") <= HELD_LENGTH), [F.desc("n"), "word"], HELD_WORDS)
     frequent = {bytes(r["word"]): i for i, r in enumerate(held[:FREQUENT])}
     # Rarer words by ending: tokens and distinct words.
     rare = np.zeros((ENDINGS, 2))

@@ -81,6 +81,18 @@ def test_licence_notices_over_line_ends_and_side_by_side(spark):
     assert got == {i: want for i, (_, want) in enumerate(notices)} | {i: [] for i in range(10, 40)}
 
 
+def test_other_licences_are_not_taken_for_known_ones(spark):
+    rng = random.Random(4)
+    notices = ["Licensed under the Eclipse Public License, Version 2.0.", "Licensed under the Educational Community License, Version 2.0.",
+               "Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+               "Licensed under the Riverbend Community License, Version 2.0.", "Released under the Millstone license."]  # the last two are made up
+    known = {"Licensed under the Apache Software License, Version 2.0.": "Apache-2.0", "Licensed under CC BY 4.0.": "CC-BY", "Licensed under CC BY-NC 4.0.": "CC-BY-NC",
+             "Licensed under the GNU Lesser General Public License.": "LGPL", "Released under the BSD license.": "BSD"}
+    rows = [(i, plain(rng) + "\n" + text + "\n" + plain(rng), "x") for i, text in enumerate([*notices, *known])] + [(i, plain(rng), "x") for i in range(20, 60)]
+    got = {r.doc_id: [n.family for n in r.notices] for r in licence_notices(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: [] for i in [*range(len(notices)), *range(20, 60)]} | {i: [f] for i, f in enumerate(known.values(), len(notices))}
+
+
 def test_lines_for_training_come_from_whole_texts(spark):
     rows = [(i, "\n".join(f"line {j} of {i}" for j in range(100)) + "\nLicence: none", "x") for i in range(20)]
     places = [int(line.split()[1]) for line in other_lines(spark.createDataFrame(rows, SCHEMA), "text", 400)]
