@@ -170,7 +170,8 @@ def nearest_neighbours(table: DataFrame, is_query, top: int = 20, id_col: str =
                     names=["query_id", "row", "vector", "region", "block", "cells"])
 
     keys = ["region", "block", "part"]
-    asked = (indexed.where("asks").select("id", "row", "vector").repartition("row")
+    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # named, or small rows would share one task
+    asked = (indexed.where("asks").select("id", "row", "vector").repartition(tasks, "row")
                     .mapInArrow(route, f"query_id long, row long, vector array<{item.simpleString()}>, region long, block long, cells binary")
                     .withColumn("part", F.pmod(F.xxhash64("row"), F.lit(max(1, parts)))))
     cut = F.element_at(F.lit(blocks), (F.col("region") + 1).cast("int"))

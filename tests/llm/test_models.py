@@ -111,3 +111,20 @@ def test_neighbours_match_brute_force_in_a_small_table(spark):
     want = [(q, sorted((i for i in range(300) if i != q), key=lambda i: (-round(scores[q, i], 9), i))[:5]) for q in range(0, 300, 20)]
     assert [(r.query_id, r.vec_id) for r in got] == [(q, i) for q, ids in want for i in ids]
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_neighbours_found_among_many_vectors(spark):
+    rng = np.random.default_rng(5)
+    vectors = (rng.normal(size=(60, 24))[rng.integers(60, size=20_000)] + rng.normal(size=(20_000, 24)) * .7).astype(np.float32)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
+    found = {}
+    for r in nearest_neighbours(table, F.col("vec_id") % 100 == 0, share=0.15).collect():
+        found.setdefault(r.query_id, {})[r.vec_id] = r.score
+    hits = 0
+    exact = vectors.astype(np.float64)
+    for query in range(0, 20_000, 100):
+        scores = exact @ exact[query]
+        scores[query] = -np.inf
+        hits += len(found[query].keys() & set(np.argsort(-scores)[:20].tolist()))
+        assert len(found[query]) == 20 and all(abs(scores[i] - s) < 1e-9 for i, s in found[query].items())
+    assert hits >= 0.9 * 20 * 200
