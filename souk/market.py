@@ -45,9 +45,9 @@ def reports_from_json_store(spark: SparkSession, tables_dir: str, out_dir: str |
             store.add(requests.where(part == number))
     catalog = jobs.upsert_resources(spark, tables_dir, new_run_folder(spark, "catalog"))
     feed, events = tables.category_feed(spark, tables_dir), store.for_reports()
-    sinks.write_daily_report_csv(daily.daily_top_resources(events, catalog, feed).checkpoint(), f"{out}/daily", None)
-    sinks.write_period_parquet(monthly.monthly_usage_by_country(events).checkpoint(), f"{out}/country", periods=None)
-    sinks.write_period_parquet(monthly.monthly_usage_by_timezone(events).checkpoint(), f"{out}/timezone", periods=None)
+    sinks.write_daily_report_csv(daily.daily_top_resources(events, catalog, feed), f"{out}/daily", None)
+    sinks.write_period_parquet(monthly.monthly_usage_by_country(events), f"{out}/country", periods=None)
+    sinks.write_period_parquet(monthly.monthly_usage_by_timezone(events), f"{out}/timezone", periods=None)
     return read_reports(spark, out)
 
 

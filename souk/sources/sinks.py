@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from souk.session import checkpoint_root
+
 DAILY_CSV_COLUMNS = ["position", "categoryId", "categoryName", "resourceId", "resourceName"]
 DAILY_CSV_SCHEMA = T.StructType([
     T.StructField("position", T.IntegerType()),
@@ -67,6 +69,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def _computed_once(report: DataFrame, path: str, periods: Sequence[str] | None) -> DataFrame:
+    """``report`` checkpointed if it is needed twice: for the periods that became empty, and to be written."""
+    if periods == () or not path_exists(report.sparkSession, path):
+        return report
+    checkpoint_root(report.sparkSession)
+    return report.checkpoint()
+
+
 def _clear_periods(written: DataFrame, path: str, column: str, periods: Sequence[str] | None, kind: str, options: dict) -> None:
     """Replace the files of each stored period that ``written`` no longer has by an empty file.
 
@@ -101,6 +111,7 @@ def write_daily_report_csv(report: DataFrame, path: str, days: Sequence[str] | N
     Days in the report are replaced. So are ``days`` (None: all days stored), even
     if the report has no rows for them any more.
     """
+    report = _computed_once(report, path, days)
     partitions = int(report.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (report.repartition(partitions, "date")
                      .sortWithinPartitions("date", "categoryId", "position", "resourceId")
@@ -123,6 +134,7 @@ def write_period_parquet(report: DataFrame, path: str, period: str = "month", pe
     The rebalance hint lets AQE split a large period over several files and
     merge small ones, instead of one task per period.
     """
+    report = _computed_once(report, path, periods)
     _clear_periods(report, path, period, periods, "parquet", {})
     (report.hint("rebalance", period).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(period).parquet(path))
