@@ -3,7 +3,7 @@
 import datetime
 import zlib
 
-from souk.llm.sharding import balanced_shards
+from souk.llm.sharding import balanced_shards, granted, propagated
 from souk.llm.url_lists import listed_captures
 
 DAY = datetime.datetime(2024, 1, 1)
@@ -32,6 +32,25 @@ def test_shards_of_a_table_without_single_texts(spark):
     assert len({(r.text_crc32, r.shard) for r in got}) == 400
 
 
+def test_full_shards_swap_rows_until_texts_are_together(spark):
+    texts = spark.createDataFrame([(f"text {i}", 2 + i % 3) for i in range(600)], "key string, n long")
+    room = [450] * 4
+    places = propagated(texts, room).collect()
+    assert [sum(p.rows for p in places if p.shard == s) for s in range(4)] == room
+    rows = {}
+    for p in places:
+        rows[p.key] = rows.get(p.key, 0) + p.rows
+    assert rows == {f"text {i}": 2 + i % 3 for i in range(600)}
+    assert len(places) < 660  # few texts are left in pieces; dealt at random, they begin in about 1,350
+
+
+def test_moves_are_granted_up_to_room_and_leaving_rows():
+    assert granted({(0, 1): [5, 5], (1, 0): [5, 1]}, [0, 0]) == {(0, 1): 1, (1, 0): 1}
+    assert granted({(0, 1): [5, 5]}, [0, 7]) == {(0, 1): 1}
+    assert granted({(0, 1): [1], (1, 2): [1], (2, 0): [1]}, [0, 0, 0]) == {(0, 1): 1, (1, 2): 1, (2, 0): 1}
+    assert granted({}, [0, 3]) == {}
+
+
 def test_captures_meet_the_entry_of_their_time(spark):
     day = lambda n: DAY + datetime.timedelta(days=n)
     entries = [("bad.org", "spam", day(5)), ("bad.org", "adult", day(10)), ("bad.org", None, day(20)), ("x.bad.org", None, day(1)),
