@@ -9,6 +9,7 @@ of its text, so every prediction rests on the whole text before it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -16,12 +17,14 @@ import numpy as np
 WORD_CLASSES, CLASS_WORDS, ENDINGS, STATE = 16, 64, 32, 16
 FREQUENT = WORD_CLASSES * CLASS_WORDS
 SYMBOLS = FREQUENT + ENDINGS
-WINDOW = 16
+# Windows have WINDOW steps. When few texts are left, they grow to LONGEST_WINDOW steps at most,
+# so that a window still has about FEWEST tokens to learn from.
+WINDOW, LONGEST_WINDOW, FEWEST = 16, 256, 2048
 LANES = 512
-SHAPES = {"inputs": (SYMBOLS, 3 * STATE), "gates": (STATE, 3 * STATE), "classes": (STATE, WORD_CLASSES + ENDINGS),
-          "class_bias": (WORD_CLASSES + ENDINGS,), "words": (WORD_CLASSES, STATE, CLASS_WORDS),
-          "word_bias": (WORD_CLASSES, CLASS_WORDS)}
-PARAMETERS = sum(int(np.prod(s)) for s in SHAPES.values())
+# The last row of the output matrices is the bias: it belongs to a state value that is always 1.
+SHAPES = {"inputs": (SYMBOLS, 3 * STATE), "gates": (STATE, 3 * STATE), "classes": (STATE + 1, WORD_CLASSES + ENDINGS),
+          "words": (WORD_CLASSES, STATE + 1, CLASS_WORDS)}
+PARAMETERS = sum(math.prod(s) for s in SHAPES.values())
 # Neighbouring ranks lie in different classes, so that classes are about equally frequent.
 CLASS_OF = np.concatenate([np.arange(FREQUENT) % WORD_CLASSES, WORD_CLASSES + np.arange(ENDINGS)]).astype(np.uint8)
 
@@ -30,7 +33,7 @@ def views(flat: np.ndarray) -> dict[str, np.ndarray]:
     """The model's matrices as views of one vector."""
     out, at = {}, 0
     for name, shape in SHAPES.items():
-        size = int(np.prod(shape))
+        size = math.prod(shape)
         out[name], at = flat[at:at + size].reshape(shape), at + size
     return out
 
@@ -41,20 +44,27 @@ def first_weights(counts: np.ndarray) -> np.ndarray:
     part = views(flat)
     part["classes"][:], part["words"][:] = part["classes"] * 0.1, part["words"] * 0.1
     total = np.log(counts.sum() + 1)
-    part["class_bias"][:] = np.log(np.bincount(CLASS_OF, counts + 0.1)) - total
-    part["word_bias"][:] = np.log(counts[:FREQUENT] + 0.1).reshape(CLASS_WORDS, WORD_CLASSES).T - total
+    part["classes"][-1] = np.log(np.bincount(CLASS_OF, counts + 0.1)) - total
+    part["words"][:, -1] = np.log(counts[:FREQUENT] + 0.1).reshape(CLASS_WORDS, WORD_CLASSES).T - total
     return flat
 
 
-def _softmax(logits: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Log-probabilities of the targets; ``logits`` become probabilities in place."""
-    rows = np.arange(len(logits))
-    np.minimum(logits, 60, out=logits)  # far from overflow, and cheaper than a maximum per row
-    chosen = logits[rows, target]
-    np.exp(logits, out=logits)
-    total = logits.sum(axis=1, keepdims=True)
-    logits /= total
-    return chosen - np.log(total[:, 0])
+def _softmax(states: np.ndarray, weights: np.ndarray, target: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probabilities of the targets, and the sums that turn the values left in ``room`` into probabilities."""
+    values = np.matmul(states, weights, out=room)
+    if np.abs(weights).sum(axis=0).max() > 60:  # states lie within -1 and 1, so only such weights could overflow
+        np.minimum(values, 60, out=values)
+    chosen = values[np.arange(len(values)), target]
+    np.exp(values, out=values)
+    total = values @ np.ones(values.shape[1], np.float32)
+    return chosen - np.log(total), total
+
+
+def _slopes(states: np.ndarray, weights: np.ndarray, target: np.ndarray, values: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradients of the weights and of the states, from what ``_softmax`` left; dividing the states is cheaper than the values."""
+    values[np.arange(len(values)), target] -= total
+    share = 1 / total[:, None]
+    return (states * share).T @ values, (values @ weights[:-1].T) * share
 
 
 class Network:
@@ -66,7 +76,7 @@ class Network:
 
     def space(self, name: str, *shape: int) -> np.ndarray:
         """An array to write into; the same memory serves all windows."""
-        size = int(np.prod(shape))
+        size = math.prod(shape)
         if name not in self.room or len(self.room[name]) < size:
             self.room[name] = np.empty(size, np.float32)
         return self.room[name][:size].reshape(shape)
@@ -77,37 +87,45 @@ class Network:
         given = np.take(p["inputs"], before, axis=0, out=self.space("given", steps, lanes, 3 * STATE), mode="clip")
         states = self.space("states", steps + 1, lanes, STATE)
         states[0], kept = state, []
+        half, one = np.float32(0.5), np.float32(1)
         for t in range(steps):
             from_state = states[t] @ p["gates"]
-            gate = 0.5 + 0.5 * np.tanh(0.5 * (given[t, :, :2 * STATE] + from_state[:, :2 * STATE]))
+            candidate = from_state[:, 2 * STATE:]
+            gate = given[t, :, :2 * STATE] + from_state[:, :2 * STATE]
+            gate *= half
+            np.tanh(gate, out=gate)
+            gate += one
+            gate *= half
             reset, keep = gate[:, :STATE], gate[:, STATE:]
-            new = np.tanh(given[t, :, 2 * STATE:] + reset * from_state[:, 2 * STATE:])
-            states[t + 1] = new + keep * (states[t] - new)
-            kept.append((reset, keep, new, from_state[:, 2 * STATE:]))
+            new = reset * candidate
+            new += given[t, :, 2 * STATE:]
+            np.tanh(new, out=new)
+            after = np.subtract(states[t], new, out=states[t + 1])
+            after *= keep
+            after += new
+            if self.learns:
+                kept.append((reset, keep, new, candidate))
         where = np.flatnonzero(real)
-        hidden, target = states[1:].reshape(-1, STATE)[where], symbols.ravel()[where]
+        hidden, target = self.space("hidden", len(where), STATE + 1), symbols.ravel()[where]
+        hidden[:, :STATE], hidden[:, STATE] = states[1:].reshape(-1, STATE)[where], 1
         cls = CLASS_OF[target]
-        chances = np.matmul(hidden, p["classes"], out=self.space("chances", len(hidden), WORD_CLASSES + ENDINGS))
-        chances += p["class_bias"]
-        logs = _softmax(chances, cls)
+        values = self.space("values", len(where), WORD_CLASSES + ENDINGS)
+        logs, total = _softmax(hidden, p["classes"], cls, values)
         grads = views(np.zeros(PARAMETERS, np.float32)) if self.learns else None
         if self.learns:
-            chances[np.arange(len(cls)), cls] -= 1
-            grads["classes"][:], grads["class_bias"][:] = hidden.T @ chances, chances.sum(axis=0)
-            d_hidden = chances @ p["classes"].T
+            grads["classes"][:], d_hidden = _slopes(hidden, p["classes"], cls, values, total)
         order = np.argsort(cls, kind="stable")
         ends = np.searchsorted(cls[order], np.arange(WORD_CLASSES + 1))
         for c in range(WORD_CLASSES):
             own = order[ends[c]:ends[c + 1]]
             if len(own):
-                h, word = hidden[own], target[own] // WORD_CLASSES
-                chances = np.matmul(h, p["words"][c], out=self.space("word", len(own), CLASS_WORDS))
-                chances += p["word_bias"][c]
-                logs[own] += _softmax(chances, word)
+                h, word, weights = hidden[own], target[own] // WORD_CLASSES, p["words"][c]
+                values = self.space("word", len(own), CLASS_WORDS)
+                more, total = _softmax(h, weights, word, values)
+                logs[own] += more
                 if self.learns:
-                    chances[np.arange(len(own)), word] -= 1
-                    grads["words"][c], grads["word_bias"][c] = h.T @ chances, chances.sum(axis=0)
-                    d_hidden[own] += chances @ p["words"][c].T
+                    grads["words"][c], d_own = _slopes(h, weights, word, values, total)
+                    d_hidden[own] += d_own
         if self.learns:
             d_states = np.zeros((steps * lanes, STATE), np.float32)
             d_states[where] = d_hidden
@@ -155,10 +173,8 @@ def run_texts(network: Network, texts: Iterable[tuple[int, np.ndarray]], start:
                 more = False
                 break
             key, text = one
-            padded = np.full(-(-len(text) // WINDOW) * WINDOW, -1, np.int32)
-            padded[:len(text)] = text
             keys.append(key)
-            symbols.append(padded)
+            symbols.append(text)
             at.append(0)
         if not keys:
             return
@@ -166,12 +182,17 @@ def run_texts(network: Network, texts: Iterable[tuple[int, np.ndarray]], start:
         state = np.concatenate([state, np.zeros((new, STATE), np.float32)])
         last = np.concatenate([last, np.full(new, start, np.int32)])
         sums = np.concatenate([sums, np.zeros(new)])
-        now = np.array([s[a:a + WINDOW] for s, a in zip(symbols, at, strict=True)]).T
+        steps = min(max(WINDOW, FEWEST // len(keys)), LONGEST_WINDOW)
+        now = np.full((len(keys), steps), -1, np.int32)
+        for lane, (text, a) in enumerate(zip(symbols, at, strict=True)):
+            part = text[a:a + steps]
+            now[lane, :len(part)] = part
+        now = now.T
         real = now >= 0
         now = np.maximum(now, 0)
         logs, state = network.window(np.concatenate([last[None], now[:-1]]), now, real, state)
         sums, last = sums + logs.sum(axis=0, dtype=np.float64), now[-1]
-        at = [a + WINDOW for a in at]
+        at = [a + steps for a in at]
         over = np.array([a >= len(s) for s, a in zip(symbols, at, strict=True)])
         if over.any():
             yield from ((keys[i], float(sums[i])) for i in np.flatnonzero(over).tolist())

@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -105,7 +106,7 @@ def text_scores(docs: DataFrame, learns, text_col: str = "text") -> DataFrame:
 
     def coded_text(text: bytes | None, find, symbol: np.ndarray, logs: np.ndarray, share: np.ndarray) -> tuple:
         tokens = words(text)
-        found = np.array([find(w, -1) for w in tokens])
+        found = np.fromiter(map(find, tokens, repeat(-1)), np.int32, len(tokens))
         held, rest = found >= 0, [tokens[i] for i in np.flatnonzero(found < 0)]
         codes = np.empty(len(tokens), np.uint16)
         codes[held], codes[~held] = symbol[found[held]], [FREQUENT + ending(w) for w in rest]
