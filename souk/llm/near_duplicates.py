@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souk.llm.components import components
-from souk.llm.stores import free_name, salted_join, stored
+from souk.llm.stores import free_name, grown, salted_join, stored
 from souk.llm.wordhash import batches, min_hashes, mix, text_shingles
 
 TABLES = 24
@@ -204,20 +204,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ids = docs.select(F.col(row).alias("row"), F.col(id_col).alias("id"))
     first = F.struct(F.col("id").isNull().alias("none"), "id", "row")
     # Equal sets of shingles are compared once, however many documents have them.
-    sets = stored(signed.where("size > 0").join(ids, "row").groupBy("digest").agg(
+    sets = stored(signed.where("size > 0").join(grown(ids), "row").groupBy("digest").agg(
         F.min("row").alias("node"), F.min(first).alias("first"), F.count(F.lit(1)).alias("copies")), "sets")
-    distinct = stored(signed.join(sets.select(F.col("node").alias("row")), "row", "left_semi"), "distinct")
+    distinct = stored(signed.join(grown(sets.select(F.col("node").alias("row"))), "row", "left_semi"), "distinct")
     clusters = _clusters(distinct, least)
     links = stored(_links(clusters, distinct, texts, shingle_words, similarity), "similar")
     classes = components(links.select("a", "b"))
     degree = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-    nodes = stored(sets.join(classes, "node", "left").join(degree, "node", "left")
+    nodes = stored(sets.join(grown(classes), "node", "left").join(grown(degree), "node", "left")
                        .withColumn("component", F.coalesce("component", "node")), "nodes")
     groups = nodes.groupBy("component").agg(F.min("first").alias("least"), F.sum("copies").alias("class_size"))
     placed = salted_join(nodes.select("component", "digest", "node", "links"), groups, ["component"], F.col("node"))
     member = salted_join(signed.select("row", "digest"), placed.drop("component", "node"), ["digest"], F.col("row"))
     member = member.select(F.col("row").alias(row), "least", "class_size", F.coalesce("links", F.lit(0)).alias("links"))
-    return (docs.join(member, row)
+    return (docs.join(grown(member), row)
                 .withColumn("class_id", F.when(F.col("least").isNull(), F.col(id_col)).otherwise(F.col("least.id")))
                 .withColumn("class_size", F.coalesce("class_size", F.lit(1)))
                 .withColumn("stays", F.coalesce(F.col("least.row") == F.col(row), F.lit(True)))
@@ -229,16 +229,16 @@ def _clusters(distinct: DataFrame, least: int) -> DataFrame:
     places = distinct.select("row", F.explode("keys").alias("key"))
     shared = (places.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
                     .select("key", _blocks(F.col("rows"), F.lit(1)).alias("blocks")))
-    members = salted_join(places, shared, ["key"], F.col("row"), "inner").join(distinct.select("row", "sketch"), "row")
+    members = salted_join(places, shared, ["key"], F.col("row"), "inner").join(grown(distinct.select("row", "sketch")), "row")
     return components(_dealt(members, "key").mapInArrow(_alike(least), "a long, b long"))
 
 
 def _links(clusters: DataFrame, distinct: DataFrame, texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
     """The result of comparing all pairs of each cluster on their complete shingle sets."""
-    placed = clusters.withColumnRenamed("node", "row").join(distinct.select("row", "size"), "row")
+    placed = clusters.withColumnRenamed("node", "row").join(grown(distinct.select("row", "size")), "row")
     sizes = (placed.groupBy("component").agg(F.count(F.lit(1)).alias("rows"), F.sum("size").alias("size"))
                    .select("component", _blocks(F.col("rows"), F.ceil(F.col("size") / MOST_SHINGLES)).alias("blocks")))
     members = salted_join(placed.drop("size"), sizes, ["component"], F.col("row"), "inner")
-    shingles = texts.join(clusters.select(F.col("node").alias("row")), "row", "left_semi").mapInArrow(
+    shingles = texts.join(grown(clusters.select(F.col("node").alias("row"))), "row", "left_semi").mapInArrow(
         _shingle_sets(shingle_words), "row long, shingles binary")
-    return _dealt(members.join(shingles, "row"), "component").mapInArrow(_similar(similarity), "a long, b long, links long")
+    return _dealt(members.join(grown(shingles), "row"), "component").mapInArrow(_similar(similarity), "a long, b long, links long")

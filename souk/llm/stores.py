@@ -39,6 +39,15 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def grown(df: DataFrame) -> DataFrame:
+    """``df`` for a join in which it has rows in proportion to the input: both sides are shuffled.
+
+    Spark guesses a table's size from its compressed files and does not count repeated rows, so it would
+    send tables of many million rows through the driver to every executor.
+    """
+    return df.hint("merge")
+
+
 def salted_join(many: DataFrame, few: DataFrame, keys: list[str], spread: Column, how: str = "left") -> DataFrame:
     """Join ``many`` to ``few``, which has each key once, when one key may hold a third of ``many``.
 
@@ -48,7 +57,7 @@ def salted_join(many: DataFrame, few: DataFrame, keys: list[str], spread: Column
     salt = free_name(many, "salt")
     left = many.withColumn(salt, F.pmod(F.xxhash64(spread), F.lit(SALTS)).cast("int"))
     right = few.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return left.join(right, [*keys, salt], how).drop(salt)
+    return left.join(grown(right), [*keys, salt], how).drop(salt)
 
 
 def numbered(df: DataFrame, group: str, order: list[Column], name: str, buckets: int = 1024) -> DataFrame:

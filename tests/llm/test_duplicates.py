@@ -5,10 +5,12 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from souk.llm.components import components
 from souk.llm.exact_duplicates import exact_duplicates
 from souk.llm.near_duplicates import near_duplicates
+from souk.llm.stores import salted_join
 
 SCHEMA = "doc_id long, text string, row string"
 
@@ -130,3 +132,14 @@ def test_links_count_all_similar_texts(spark):
     want = [sum(s is not t and len(s & t) >= 0.8 * len(s | t) for t in sets) for s in sets]
     got = {r.doc_id: r.links for r in near_duplicates(docs).collect()}
     assert got == dict(enumerate([*want, want[0]]))
+
+
+def test_no_table_as_long_as_the_documents_is_broadcast(spark, capsys):
+    texts = [" ".join(f"w{i // 2}-{j}" for j in range(12)) for i in range(40)]
+    classes = near_duplicates(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA))
+    assert {r.doc_id: r.class_id for r in classes.collect()} == {i: i - i % 2 for i in range(40)}
+    classes.explain()
+    links = spark.createDataFrame([(i, i % 7) for i in range(20)], "a long, b long")
+    salted_join(links, links.groupBy("b").count(), ["b"], F.col("a")).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "BroadcastHashJoin" not in plans
