@@ -1,65 +1,70 @@
 """Continuously maintained event aggregates, with retraction of superseded versions.
 
-The stream keeps each event's current version as its state. A request that
-beats it (later received_at, ties to the larger request_id) adds a change pair
+The stream stores each event's versions in buckets by event id. A request that
+beats the current one (later received_at, ties to the larger request_id) adds a change pair
 to the changelog: the old version with sign -1 and the new one with sign +1.
 Any additive report (counts, sums) is then the signed sum of the changelog, so
 a correction moves its event from the old day, month or resource to the new
 one, and a late request is never dropped. Each batch's changes are written
-under its batch id (and processing day); a repeated batch starts from the same
-state and writes the same changes again.
+under its batch id (and processing day); a repeated batch looks only at the
+versions of earlier batches and writes the same changes again.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from souk.functions.periods import day_of, month_of
 from souk.operators.validation import EVENT_REQUEST, classify_requests
+from souk.operators.versions import latest_per_key
 from souk.sources.sinks import path_exists
-from souk.sources.tables import USAGE_EVENTS
 from souk.streaming.requests import read_request_stream
 
 VERSION_FIELDS = ["eventTime", "processTime", "resourceId", "userId", "countryCode", "duration", "itemPrice"]
 CHANGE_SCHEMA = ("eventId string, sign int, eventTime string, processTime string, resourceId string, "
                  "userId string, countryCode string, duration int, itemPrice double, received_us long, "
                  "request_id long")
-# The version of an event that counts so far: when it came, and its fields as a JSON object.
-STATE = "received_us long, request_id long, version string"
-
-
-def changed_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a micro-batch's requests for one event change: the new version with sign 1 and the one it replaces with -1."""
-    latest = max(row for batch in batches for row in zip(batch.received_us.tolist(), batch.request_id.tolist(), batch.version, strict=True))
-    before = state.get if state.exists else None
-    if before is None or latest[:2] > tuple(before[:2]):
-        state.update(latest)
-        rows = [(key[0], 1, *latest)] + ([(key[0], -1, *before)] if before is not None else [])
-        yield pd.DataFrame(rows, columns=["eventId", "sign", "received_us", "request_id", "version"])
-
+VERSION = [*VERSION_FIELDS, "received_us", "request_id"]
+BUCKETS = 32  # of event ids, in the stored versions
+TASKS_PER_DAY = 4  # that write a day's changes of one batch
+
+
+def latest_versions(requests: DataFrame) -> DataFrame:
+    """The version of each event that counts among ``requests``, with its bucket."""
+    accepted = classify_requests(requests, EVENT_REQUEST).where(F.col("reason").isNull())
+    latest = latest_per_key(accepted.withColumn("received_us", F.unix_micros("received_at")), "eventId", ["received_us", "request_id"],
+                            columns=VERSION)
+    return latest.withColumn("bucket", F.pmod(F.xxhash64("eventId"), F.lit(BUCKETS)).cast("int"))
+
+
+def version_changes(latest: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Signed changes that a batch's ``latest`` versions make to the current ones of the ``earlier`` stored versions."""
+    known = earlier.join(latest.select("eventId"), "eventId", "left_semi")
+    old = latest_per_key(known, "eventId", ["received_us", "request_id"], columns=VERSION).select("eventId", F.struct(*VERSION).alias("old"))
+    met = latest.select("eventId", F.struct(*VERSION).alias("new")).join(old, "eventId", "left")
+    newer = F.struct("new.received_us", "new.request_id") > F.struct("old.received_us", "old.request_id")
+    signed = F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("version")), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("version")))
+    return (met.where(F.col("old").isNull() | newer).select("eventId", F.inline(signed))
+               .where(F.col("version").isNotNull()).select("eventId", "sign", "version.*"))
+
+
+def _earlier_versions(latest: DataFrame, store_dir: str, batch_id: int) -> DataFrame:
+    """The versions that earlier batches stored in the buckets of ``latest``."""
+    spark, path = latest.sparkSession, f"{store_dir}/versions"
+    schema = CHANGE_SCHEMA.replace("sign int, ", "") + ", bucket int, batch_id long"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    buckets = [r[0] for r in latest.select("bucket").distinct().collect()]  # BUCKETS numbers at most
+    return spark.read.schema(schema).parquet(path).where(F.col("bucket").isin(buckets) & (F.col("batch_id") < batch_id))
 
-def version_changes(requests: DataFrame) -> DataFrame:
-    """Signed changes that a stream of requests makes to the events' current versions.
 
-    Each event's current version is kept as streaming state, so a micro-batch looks up the events that it carries and
-    nothing else, however long the history is.
-    """
-    classified = classify_requests(requests, EVENT_REQUEST)
-    asked = classified.where(F.col("reason").isNull()).select(
-        "eventId", F.unix_micros("received_at").alias("received_us"), "request_id", F.to_json(F.struct(*VERSION_FIELDS)).alias("version"))
-    changes = asked.groupBy("eventId").applyInPandasWithState(
-        changed_versions, f"eventId string, sign int, {STATE}", STATE, "append", GroupStateTimeout.NoTimeout)
-    fields = T.StructType([USAGE_EVENTS[name] for name in VERSION_FIELDS])
-    return changes.select("eventId", "sign", F.from_json("version", fields).alias("v"), "received_us", "request_id").select(
-        "eventId", "sign", "v.*", "received_us", "request_id")
+def _write(rows: DataFrame, path: str, part: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part, "batch_id").parquet(path)
 
 
 def start_event_changelog(spark: SparkSession, source: str, store_dir: str, checkpoint_dir: str,
@@ -70,17 +75,23 @@ def start_event_changelog(spark: SparkSession, source: str, store_dir: str, chec
     ``on_batch(changes, batch_id)`` runs after a batch's changes are stored,
     e.g. to rewrite the reports of the days they touch.
     """
-    requests = version_changes(read_request_stream(spark, source, max_files_per_trigger))
+    requests = read_request_stream(spark, source, max_files_per_trigger)
 
-    def per_batch(changes: DataFrame, batch_id: int) -> None:
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        latest = latest_versions(batch).persist()
+        changes = version_changes(latest, _earlier_versions(latest, store_dir, batch_id))
         tagged = changes.withColumn("date", day_of()).withColumn("batch_id", F.lit(batch_id)).persist()
         try:
-            (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                   .partitionBy("date", "batch_id").parquet(f"{store_dir}/changes"))
+            # Without this each task would write a file of its own for every day.
+            spread = F.pmod(F.xxhash64("eventId"), F.lit(TASKS_PER_DAY))
+            _write(tagged.repartition("date", spread), f"{store_dir}/changes", "date")
+            versions = tagged.where(F.col("sign") == 1).withColumn("bucket", F.pmod(F.xxhash64("eventId"), F.lit(BUCKETS)).cast("int"))
+            _write(versions.drop("sign", "date").repartition("bucket"), f"{store_dir}/versions", "bucket")
             if on_batch is not None:
                 on_batch(tagged, batch_id)
         finally:
             tagged.unpersist()
+            latest.unpersist()
 
     writer = requests.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

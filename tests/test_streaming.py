@@ -190,3 +190,10 @@ def test_snapshots_taken_while_requests_arrive(spark, scratch):
     land(spark, landing, ARRIVALS[3:], start=3)
     run()
     assert events(requests.read_latest_snapshot(spark, log)) == events(ingest_events(all_requests(spark)))
+
+
+def test_a_batch_writes_few_files_for_a_day(spark, scratch):
+    land(spark, f"{scratch}/landing", [[(i, at(i), body(f"e{i}", "RES.A", "2024-01-10")) for i in range(80)]])
+    changelog.start_event_changelog(spark, f"{scratch}/landing/*/*.parquet", f"{scratch}/store", f"{scratch}/ck").awaitTermination()
+    changes = changelog.read_changes(spark, f"{scratch}/store")
+    assert changes.count() == 80 and len(changes.inputFiles()) <= changelog.TASKS_PER_DAY
