@@ -75,7 +75,7 @@ def update_event_store(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     store = open_event_store(spark, tables_dir, out_dir or new_run_folder(spark, "update_event_store"))
     requests = tables.event_requests(spark, tables_dir).withColumn("week", week_of("received_at"))
-    held, rows = store.events().count(), []
+    held, rows = store.size(), []
     for (week,) in requests.select("week").distinct().orderBy("week").collect():  # one row a week
         counts = store.add(requests.where(F.col("week") == week).drop("week")).first()
         held += counts.added

@@ -6,7 +6,7 @@ object, and the batch that an object it replaces was stored by. Nothing stored e
 A batch counts once its marker is there, which is written last: readers list the markers, so a batch
 that stopped half-way leaves the store as it was.
 
-Layout below the store's folder: ``events/batch=N`` (JSON lines), ``index/batch=N`` and
+Layout below the store's folder: ``events/batch=N`` (JSON lines, gzip), ``index/batch=N`` and
 ``quarantine/batch=N`` (Parquet), ``batches/N.more`` or ``N.whole`` (markers; ``whole`` ones make all
 earlier batches obsolete).
 """
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from souk.functions.periods import day_of, month_of
+from souk.operators.membership import perhaps_wanted
 from souk.operators.validation import EVENT_REQUEST, classify_requests, rejected_requests
 from souk.operators.versions import CompactedEvents, latest_per_key
 from souk.plans.events import event_json
@@ -65,6 +66,10 @@ class EventStore:
         replaced = self.index().where(F.col("outcome") == "rewritten").select("eventId", F.col("replaced_in").alias("batch"))
         return stored.join(replaced, ["eventId", "batch"], "left_anti").select(*EVENT_FIELDS)
 
+    def size(self) -> int:
+        """The number of events in the store."""
+        return self.index().where(F.col("outcome") == "added").count()
+
     def for_reports(self) -> CompactedEvents:
         """The stored events as the reports take them."""
         return CompactedEvents(self.events().withColumn("month", month_of()).withColumn("date", day_of()))
@@ -72,9 +77,10 @@ class EventStore:
     def _write(self, decided: DataFrame, number: int, kind: str) -> None:
         """``decided``: events with generation, digest, stored_in, outcome and replaced_in."""
         fresh = decided.where(F.col("stored_in") == number)
-        event_json(fresh).select(F.col("json").alias("value")).write.mode("overwrite").text(f"{self.path}/events/batch={number}")
+        event_json(fresh).select(F.col("json").alias("value")).write.mode("overwrite").text(
+            f"{self.path}/events/batch={number}", compression="gzip")
         columns = [c.split()[0] for c in INDEX.split(", ")][:-1]
-        decided.select(*columns).write.mode("overwrite").parquet(f"{self.path}/index/batch={number}")
+        decided.select(*columns).write.mode("overwrite").parquet(f"{self.path}/index/batch={number}", compression="zstd")
         self._finish(number, kind)
 
     def create(self, events: DataFrame) -> None:
@@ -96,10 +102,11 @@ class EventStore:
         fields stay the same is not written again, so repeating a batch adds and rewrites nothing.
         """
         number = (self.batches() or [0])[-1] + 1
-        classified = classify_requests(requests, EVENT_REQUEST).checkpoint()
+        rejected = F.col("reason").isNotNull()
+        classified = classify_requests(requests, EVENT_REQUEST).withColumn("body", F.when(rejected, F.col("body"))).checkpoint()
         rejected_requests(classified).write.mode("overwrite").parquet(f"{self.path}/quarantine/batch={number}")
         new = winning_events(classified).select(*EVENT_FIELDS, F.unix_micros("received_at").alias("generation"), _digest().alias("digest"))
-        known = self.index().join(new.select("eventId"), "eventId", "left_semi")
+        known = perhaps_wanted(self.index(), "eventId", classified.where(~rejected).select("eventId"))
         old = latest_per_key(known, "eventId", ["generation", "batch"], columns=["generation", "digest", "stored_in"]).select(
             "eventId", F.struct("generation", "digest", "stored_in").alias("old"))
         older = F.col("old.generation") > F.col("generation")

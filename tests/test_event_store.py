@@ -80,3 +80,11 @@ def test_reports_from_the_store_equal_those_from_the_tables(spark, data_root, tm
                 for r in got.where(f"report = '{name}'").collect()} == want
     assert sorted(map(str, market.reports_from_json_store(spark, base, out).collect())) == first
     assert isinstance(EventStore(spark, f"{out}/store").for_reports(), CompactedEvents)
+
+
+def test_size_counts_events_once(spark, shop):
+    store = market.open_event_store(spark, shop, f"{shop}/store")
+    store.add(T.event_requests(spark, shop))
+    assert store.size() == len(objects(store)) == 3
+    store.compact()
+    assert store.size() == 3
