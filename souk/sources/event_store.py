@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from souk.functions.periods import day_of, month_of
-from souk.operators.membership import perhaps_wanted
+from souk.operators.membership import mark_wanted, perhaps_wanted
 from souk.operators.validation import EVENT_REQUEST, classify_requests, rejected_requests
 from souk.operators.versions import CompactedEvents, latest_per_key
 from souk.plans.events import event_json
@@ -64,7 +64,12 @@ class EventStore:
         """The current object of every event, read with the declared schema."""
         stored = self._read("events", T.StructType([*STORED_EVENT_JSON, T.StructField("batch", T.LongType())]), "json")
         replaced = self.index().where(F.col("outcome") == "rewritten").select("eventId", F.col("replaced_in").alias("batch"))
-        return stored.join(replaced, ["eventId", "batch"], "left_anti").select(*EVENT_FIELDS)
+        if len(self.batches()) < 2:  # nothing can have been replaced
+            return stored.select(*EVENT_FIELDS)
+        # Most events were never replaced: only those that may have been are shuffled to find out.
+        marked = mark_wanted(stored, "eventId", replaced, "_doubtful")
+        kept = marked.where("_doubtful").join(replaced, ["eventId", "batch"], "left_anti")
+        return marked.where("NOT _doubtful").select(*EVENT_FIELDS).unionByName(kept.select(*EVENT_FIELDS))
 
     def size(self) -> int:
         """The number of events in the store."""

@@ -88,3 +88,12 @@ def test_size_counts_events_once(spark, shop):
     assert store.size() == len(objects(store)) == 3
     store.compact()
     assert store.size() == 3
+
+
+def test_only_events_that_may_be_replaced_are_joined(spark, shop):
+    store = market.open_event_store(spark, shop, f"{shop}/store")
+    assert "LeftAnti" not in store.events()._jdf.queryExecution().optimizedPlan().toString()
+    store.add(T.event_requests(spark, shop))
+    plan = store.events()._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in plan and "LeftAnti" in plan  # the others are read beside the join
+    assert {k: v.resourceId for k, v in objects(store).items()} == {"old": " Ünïcode\n\"x\" ", "e1": None, "new": "RES.1"}
