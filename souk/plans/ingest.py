@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions.periods import day_of, month_of
+from souk.operators.membership import perhaps_wanted
 from souk.operators.upsert import latest_accepted, replace_documents
 from souk.operators.validation import (EVENT_REQUEST, RESOURCE_REQUEST, USER_REQUEST, RequestSpec,
                                        acknowledgements, classify_requests, rejected_requests)
@@ -104,14 +105,19 @@ def merge_events_into_log(usage_events: DataFrame, event_requests: DataFrame) ->
 
 
 def periods_to_refresh(usage_events: DataFrame, event_requests: DataFrame) -> DataFrame:
-    """Report days and months whose output changes when the requests are merged into the log.
+    """Report days and months whose output changes when the requests are merged into the log."""
+    return changed_periods(usage_events, new_event_versions(event_requests))
+
+
+def changed_periods(usage_events: DataFrame, new_versions: DataFrame) -> DataFrame:
+    """Report days and months whose output changes when ``new_versions`` (see ``new_event_versions``) join the log.
 
     Only events with a new version can change, so the stored log is reduced
-    to those ids (a semi-join) before its current versions are resolved.
+    to about those ids before its current versions are resolved.
     """
-    new = new_event_versions(event_requests).select(
+    new = new_versions.select(
         "eventId", *[F.col(c).alias(f"n_{c}") for c in EVENT_FIELDS[1:]], F.col("generation").alias("n_gen"))
-    touched = usage_events.join(new.select("eventId"), "eventId", "left_semi")
+    touched = perhaps_wanted(usage_events, "eventId", new.select("eventId"))
     before = current_events(touched).select(
         "eventId", *[F.col(c).alias(f"b_{c}") for c in EVENT_FIELDS[1:]], F.col("generation").alias("b_gen"))
     pair = new.join(before, "eventId", "left")

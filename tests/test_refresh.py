@@ -30,3 +30,10 @@ def test_refresh_rewrites_changed_periods(spark, data_root, scratch):
     assert {p for kind, p in reported if kind == "daily"} <= days
     assert {p for kind, p in reported if kind == "monthly_country"} == {m for m in months
                                                                          if m in set(want_country.month)}
+
+
+def test_changed_periods_of_versions_read_once(spark, data_root):
+    d = f"{data_root}/odd"
+    ue, reqs = T.usage_events(spark, d), T.event_requests(spark, d)
+    changed = ingest.changed_periods(ue, ingest.new_event_versions(reqs).localCheckpoint())
+    assert sorted(map(tuple, changed.collect())) == sorted(map(tuple, ingest.periods_to_refresh(ue, reqs).collect()))
