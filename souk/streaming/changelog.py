@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from souk.functions.periods import day_of, month_of
+from souk.operators.membership import perhaps_wanted
 from souk.operators.validation import EVENT_REQUEST, classify_requests
 from souk.operators.versions import latest_per_key
 from souk.sources.sinks import path_exists
@@ -44,7 +45,7 @@ def latest_versions(requests: DataFrame) -> DataFrame:
 
 def version_changes(latest: DataFrame, earlier: DataFrame) -> DataFrame:
     """Signed changes that a batch's ``latest`` versions make to the current ones of the ``earlier`` stored versions."""
-    known = earlier.join(latest.select("eventId"), "eventId", "left_semi")
+    known = perhaps_wanted(earlier, "eventId", latest.select("eventId"))
     old = latest_per_key(known, "eventId", ["received_us", "request_id"], columns=VERSION).select("eventId", F.struct(*VERSION).alias("old"))
     met = latest.select("eventId", F.struct(*VERSION).alias("new")).join(old, "eventId", "left")
     newer = F.struct("new.received_us", "new.request_id") > F.struct("old.received_us", "old.request_id")

@@ -197,3 +197,15 @@ def test_a_batch_writes_few_files_for_a_day(spark, scratch):
     changelog.start_event_changelog(spark, f"{scratch}/landing/*/*.parquet", f"{scratch}/store", f"{scratch}/ck").awaitTermination()
     changes = changelog.read_changes(spark, f"{scratch}/store")
     assert changes.count() == 80 and len(changes.inputFiles()) <= changelog.TASKS_PER_DAY
+
+
+def test_changes_look_up_only_the_batchs_events(spark):
+    def versions(rows):
+        return spark.createDataFrame([(e, None, None, r, None, None, None, None, at, at) for e, r, at in rows],
+                                     changelog.CHANGE_SCHEMA.replace("sign int, ", ""))
+
+    earlier = versions([(f"e{i}", "RES.A", 1) for i in range(1000)])
+    changes = changelog.version_changes(versions([("e1", "RES.B", 2), ("e2", "RES.B", 0), ("new", "RES.B", 2)]), earlier)
+    assert sorted((c.eventId, c.sign, c.resourceId) for c in changes.collect()) == [
+        ("e1", -1, "RES.A"), ("e1", 1, "RES.B"), ("new", 1, "RES.B")]
+    assert "LeftSemi" not in changes._jdf.queryExecution().optimizedPlan().toString()
