@@ -70,15 +70,22 @@ def as_text(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
-def text_under(key: str, value: Column, body="body") -> Column:
-    """Like ``as_text``, with other values' text taken from the body: numbers keep all digits as written,
-    and objects the order of their keys."""
+def member_texts(keys: list[str], body="body") -> Column:
+    """A struct of the strings under ``keys``, all read in one pass over the body."""
+    b = F.col(body) if isinstance(body, str) else body
+    return F.from_json(b, ", ".join(f"`{k}` string" for k in keys), _STRICT)
+
+
+def text_under(key: str, value: Column, texts: Column, body="body") -> Column:
+    """Like ``as_text``, with a string taken from ``texts`` (see ``member_texts``) and other values' text from the body:
+    numbers keep all digits as written, and objects the order of their keys."""
     kind, read = json_type(value), F.get_json_object(body, f"$.{key}")
     written = F.regexp_extract(body, rf'(?s).*(?<!\\)"{key}"\s*:\s*({_NUMBER})', 1)
     # The same key inside another value could come later; its number counts only if it is equal.
     same = written.try_cast("double") == F.try_variant_get(value, "$", "double")
     number = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    return F.when(kind == "STRING", as_text(value)).when(number & same, written).otherwise(read)
+    # Nearly all values are strings; for them nothing is looked up in the body again.
+    return F.when(kind != "STRING", F.when(number & same, written).otherwise(read)).otherwise(texts.getField(key))
 
 
 def as_string_only(value: Column) -> Column:

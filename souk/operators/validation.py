@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from souk.functions import jsonbody as J
 
 _OBJ = "_obj"
+_TEXTS = "_texts"
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class RequestSpec:
     def field(self, obj: Column, name: str) -> Column:
         """The decoded field, from the struct of the body's members."""
         decode, value = self.decoders[name], obj.getField(name)
-        return J.text_under(name, value) if decode is J.as_text else decode(value)
+        return J.text_under(name, value, F.col(_TEXTS)) if decode is J.as_text else decode(value)
 
 
 EVENT_REQUEST = RequestSpec(
@@ -66,8 +67,9 @@ def classify_requests(requests: DataFrame, spec: RequestSpec) -> DataFrame:
     # The key list is a separate, cheap pass over the text: filters on the
     # outcome are pushed below this projection, where each reference to the
     # parsed object would parse the body again.
+    texts = [name for name, decode in spec.decoders.items() if decode is J.as_text]
     parsed = requests.select("request_id", "received_at", "body", J.parse_members(list(spec.decoders)).alias(_OBJ),
-                             J.object_keys("body").alias("_keys"))
+                             J.object_keys("body").alias("_keys"), *([J.member_texts(texts).alias(_TEXTS)] if texts else []))
     obj = F.col(_OBJ)
     missing = J.missing_keys(F.col("_keys"), list(spec.required))
     reason = (F.when(obj.isNull(), F.lit("malformed"))

@@ -108,3 +108,11 @@ def test_missing_keys_in_declared_order(spark):
     df = spark.createDataFrame([('{"c": 1, "a": null}',)], "body string")
     got = df.select(J.missing_keys(J.object_keys("body"), ["a", "b", "c", "d"]).alias("m")).first().m
     assert got == ["b", "d"]
+
+
+def test_strings_are_read_in_one_pass_and_numbers_as_written(spark):
+    body = '{"a": "x \\"y\\"", "b": 1.500, "c": {"z": 1,  "y": 2}, "d": null, "e": "{1}"}'
+    keys = list("abcde")
+    read = spark.createDataFrame([(body,)], "body string").select("body", J.parse_members(keys).alias("o"), J.member_texts(keys).alias("t"))
+    row = read.select(*[J.text_under(k, F.col("o").getField(k), F.col("t")).alias(k) for k in keys]).first()
+    assert tuple(row) == ('x "y"', "1.500", '{"z":1,"y":2}', None, "{1}")
