@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from souk.functions.periods import day_of, month_of
 from souk.operators.membership import perhaps_wanted
+from souk.operators.upsert import latest_accepted
 from souk.operators.validation import EVENT_REQUEST, classify_requests
 from souk.operators.versions import latest_per_key
 from souk.sources.sinks import path_exists
@@ -37,10 +38,8 @@ TASKS_PER_DAY = 4  # that write a day's changes of one batch
 
 def latest_versions(requests: DataFrame) -> DataFrame:
     """The version of each event that counts among ``requests``, with its bucket."""
-    accepted = classify_requests(requests, EVENT_REQUEST).where(F.col("reason").isNull())
-    latest = latest_per_key(accepted.withColumn("received_us", F.unix_micros("received_at")), "eventId", ["received_us", "request_id"],
-                            columns=VERSION)
-    return latest.withColumn("bucket", F.pmod(F.xxhash64("eventId"), F.lit(BUCKETS)).cast("int"))
+    latest = latest_accepted(classify_requests(requests, EVENT_REQUEST), "eventId", VERSION_FIELDS)
+    return latest.select("eventId", *VERSION_FIELDS, F.unix_micros("received_at").alias("received_us"), "request_id").withColumn("bucket", F.pmod(F.xxhash64("eventId"), F.lit(BUCKETS)).cast("int"))
 
 
 def version_changes(latest: DataFrame, earlier: DataFrame) -> DataFrame:

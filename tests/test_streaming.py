@@ -209,3 +209,11 @@ def test_changes_look_up_only_the_batchs_events(spark):
     assert sorted((c.eventId, c.sign, c.resourceId) for c in changes.collect()) == [
         ("e1", -1, "RES.A"), ("e1", 1, "RES.B"), ("new", 1, "RES.B")]
     assert "LeftSemi" not in changes._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_versions_are_picked_without_parsing_bodies_for_a_filter(spark):
+    latest = changelog.latest_versions(all_requests(spark))
+    assert {(r.eventId, r.resourceId, r.request_id) for r in latest.collect()} == {
+        ("e1", "RES.B", 4), ("e2", "RES.A", 6), ("e3", "RES.B", 3), ("e4", None, 8), ("e5", "RES.A", 9)}
+    filters = [line for line in latest._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+    assert filters and not any("from_json" in line for line in filters)
