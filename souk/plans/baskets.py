@@ -6,26 +6,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.functions.periods import day_of
+from souk.operators.dealing import tasks_for
 from souk.operators.versions import current_events
 from souk.plans.sqlparts import with_current
 
 OTHERS = 10
 BLOCK = 1000  # resources of a basket that one task pairs with as many others
+PAIRS = 2_000_000  # pairs that one task makes, and that one task counts
 
 
-def basket_pairs(items: DataFrame, block: int = BLOCK) -> DataFrame:
+def basket_pairs(items: DataFrame, block: int = BLOCK, per_task: int = PAIRS) -> DataFrame:
     """(resourceId, otherResourceId, baskets) for every pair in ``items`` (userId, date, resourceId; no repeats), the
     smaller id first.
 
     A basket of more than ``block`` resources is dealt into blocks, and each two of its blocks are paired by a task of their own.
+    Pairs grow with the square of a basket, so the number of tasks follows the pairs, not the size of ``items``.
     """
-    large = items.groupBy("userId", "date").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks")).where(F.col("blocks") > 1)
+    sizes = items.groupBy("userId", "date").agg(F.count(F.lit(1)).alias("n"))
+    pairs = sizes.agg(F.sum(F.col("n").cast("double") * (F.col("n") - 1) / 2)).first()[0] or 0
+    tasks = tasks_for(items.sparkSession, pairs, per_task)
+    large = sizes.select("userId", "date", F.ceil(F.col("n") / block).cast("int").alias("blocks")).where(F.col("blocks") > 1)
     dealt = items.join(large, ["userId", "date"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     own, every = F.pmod(F.xxhash64("resourceId"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     basket = ["userId", "date", "row", "column"]
     left = dealt.withColumn("row", own).select("userId", "date", "row", "resourceId", every.alias("column"))
     right = dealt.withColumn("column", own).select("userId", "date", every.alias("row"), "column", F.col("resourceId").alias("otherResourceId"))
-    return (left.join(right, basket).where(F.col("resourceId") < F.col("otherResourceId"))
+    return (left.repartition(tasks, *basket).join(right.repartition(tasks, *basket), basket)
+                .where(F.col("resourceId") < F.col("otherResourceId")).select("resourceId", "otherResourceId")
+                .repartition(tasks, "resourceId", "otherResourceId")
                 .groupBy("resourceId", "otherResourceId").agg(F.count(F.lit(1)).alias("baskets")))
 
 

@@ -10,7 +10,7 @@ from collections import Counter
 
 import pytest
 
-from souk.plans.baskets import bought_together
+from souk.plans.baskets import basket_pairs, bought_together
 from souk.plans.catalog_history import sales_per_catalog_version
 from souk.plans.concurrency import peak_concurrent_usage, shared_accounts
 from souk.plans.customers import customer_profiles, forget_inactive_users, user_retention
@@ -72,6 +72,13 @@ def test_shared_accounts(spark):
     assert [tuple(r) for r in shared_accounts(events).collect()] == [("u", 40.0, at("2024-01-10T10:01:00+00:00"), 3)]
 
 
+def test_pairs_of_a_basket_are_counted_in_tasks_that_follow_their_number(spark):
+    items = spark.createDataFrame([("u", "2024-01-10", f"r{i:03d}") for i in range(200)], "userId string, date string, resourceId string")
+    pairs = basket_pairs(items, per_task=100)
+    assert pairs.rdd.getNumPartitions() == 199  # for 19,900 pairs
+    assert pairs.where("baskets = 1 AND resourceId < otherResourceId").count() == pairs.count() == 19_900
+
+
 @pytest.mark.parametrize("block", [1000, 3])
 def test_bought_together(spark, block):
     rng = random.Random(block)
