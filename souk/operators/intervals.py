@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.functions.periods import instant_of
+from souk.operators.dealing import tasks_for
 
-SLICE = 900_000_000  # microseconds: a quarter of an hour
+HOUR = 3_600_000_000  # microseconds
+INTERVALS = 200_000  # that one task sweeps
 
 
 def in_use(events: DataFrame, time: str = "eventTime", duration: str = "duration") -> DataFrame:
@@ -23,20 +25,21 @@ def end_points(intervals: DataFrame, keys: list[str]) -> DataFrame:
     return intervals.select(*keys, F.inline(points))
 
 
-def levels(points: DataFrame, keys: list[str]) -> DataFrame:
-    """(keys, ``at``, ``before``, ``level``): the sum of ``change`` before and from each instant on. Null keys are a group.
+def by_hour(intervals: DataFrame, keys: list[str], events: int) -> DataFrame:
+    """``intervals`` cut at full hours, with their ``hour`` since 1970; the parts of one hour of ``keys`` are in one task.
 
-    Points are added up by instant first. Then every slice of time is summed by itself, and the slices' totals give each
-    its start, so that a task holds no more than one key's points of a quarter of an hour.
+    No part reaches into another hour, so every hour can be swept by itself. ``events`` is about the number of
+    intervals, which the number of tasks follows.
     """
-    here = [*keys, "slice"]
-    instants = (points.groupBy(*keys, F.floor(F.col("at") / F.lit(SLICE)).alias("slice"), "at").agg(F.sum("change").alias("change")))
-    earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (instants.groupBy(*here).agg(F.sum("change").alias("total"))
-                      .select(*[F.col(k).alias(f"_{k}") for k in here], F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base")))
-    same: Column = F.lit(True)
-    for k in here:
-        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
-    within = F.sum("change").over(Window.partitionBy(*here).orderBy("at").rowsBetween(Window.unboundedPreceding, 0))
-    level = F.col("base") + within
-    return instants.join(starts, same).select(*keys, "at", (level - F.col("change")).alias("before"), level.alias("level"))
+    hours = F.sequence(F.floor(F.col("start") / F.lit(HOUR)), F.floor((F.col("end") - 1) / F.lit(HOUR)))
+    first, others = F.col("hour") * HOUR, [c for c in intervals.columns if c not in ("start", "end")]
+    cut = intervals.withColumn("hour", F.explode(hours)).select(
+        *others, "hour", F.greatest("start", first).alias("start"), F.least("end", first + HOUR).alias("end"))
+    return cut.repartition(tasks_for(intervals.sparkSession, events, INTERVALS), *keys, "hour")
+
+
+def levels(points: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, ``at``, ``before``, ``level``): the sum of ``change`` before and from each instant on. Null keys are a group."""
+    instants = points.groupBy(*keys, "at").agg(F.sum("change").alias("change"))
+    level = F.sum("change").over(Window.partitionBy(*keys).orderBy("at").rowsBetween(Window.unboundedPreceding, 0))
+    return instants.withColumn("level", level).select(*keys, "at", (F.col("level") - F.col("change")).alias("before"), "level")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souk.operators.intervals import end_points, in_use, levels
-from souk.operators.versions import current_events
+from souk.operators.intervals import by_hour, end_points, in_use, levels
+from souk.operators.versions import count_stored, current_events
 from souk.plans.sqlparts import with_current
 
 DAY = 86_400_000_000  # microseconds
@@ -18,12 +18,10 @@ def peak_concurrent_usage(usage_events: DataFrame) -> DataFrame:
     An event is in use from its event time until its duration later, that instant excluded. It counts on every day
     that it touches, from the day's start if it began earlier.
     """
-    used = in_use(current_events(usage_events, ["resourceId", "eventTime", "duration"]))
-    days = F.sequence(F.floor(F.col("start") / F.lit(DAY)), F.floor((F.col("end") - 1) / F.lit(DAY)))
-    daily = used.select("resourceId", "start", "end", F.explode(days).alias("day"))
-    first = F.col("day") * DAY
-    cut = daily.select("day", "resourceId", F.greatest("start", first).alias("start"), F.least("end", first + DAY).alias("end"))
-    peak = levels(end_points(cut, ["day", "resourceId"]), ["day", "resourceId"]).groupBy("day", "resourceId").agg(
+    used = in_use(current_events(usage_events, ["resourceId", "eventTime", "duration"])).select("resourceId", "start", "end")
+    hourly = ["resourceId", "hour"]
+    level = levels(end_points(by_hour(used, ["resourceId"], count_stored(usage_events)), hourly), hourly)
+    peak = level.groupBy(F.floor(F.col("hour") / 24).alias("day"), "resourceId").agg(
         F.max(F.struct("level", (-F.col("at")).alias("early"))).alias("peak"))
     return peak.select(F.date_from_unix_date(F.col("day").cast("int")).cast("string").alias("date"), "resourceId",
                        F.col("peak.level").alias("peak"), F.timestamp_micros(-F.col("peak.early")).alias("peak_at"))
@@ -38,9 +36,10 @@ def shared_accounts(usage_events: DataFrame) -> DataFrame:
     upper = F.translate(F.trim("countryCode"), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
     events = current_events(usage_events, ["userId", "countryCode", "eventTime", "duration"]).withColumn("country", upper)
     used = in_use(events.where(F.col("userId").isNotNull() & (F.col("country") != "")))
-    held = levels(end_points(used, ["userId", "country"]), ["userId", "country"])
+    cut = by_hour(used.select("userId", "country", "start", "end"), ["userId"], count_stored(usage_events))
+    held = levels(end_points(cut, ["userId", "hour", "country"]), ["userId", "hour", "country"])
     change = F.when((F.col("before") == 0) & (F.col("level") > 0), 1).when((F.col("before") > 0) & (F.col("level") == 0), -1)
-    countries = levels(held.select("userId", "at", change.alias("change")).where(F.col("change").isNotNull()), ["userId"])
+    countries = levels(held.select("userId", "hour", "at", change.alias("change")).where(F.col("change").isNotNull()), ["userId", "hour"])
     begins, ends = (F.col("before") < 2) & (F.col("level") >= 2), (F.col("before") >= 2) & (F.col("level") < 2)
     at = F.col("at").cast("decimal(20,0)")
     shared = countries.groupBy("userId").agg(

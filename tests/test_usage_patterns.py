@@ -10,6 +10,7 @@ from collections import Counter
 
 import pytest
 
+from souk.operators.intervals import by_hour
 from souk.plans.baskets import basket_pairs, bought_together
 from souk.plans.catalog_history import sales_per_catalog_version
 from souk.plans.concurrency import peak_concurrent_usage, shared_accounts
@@ -72,6 +73,20 @@ def test_shared_accounts(spark):
     assert [tuple(r) for r in shared_accounts(events).collect()] == [("u", 40.0, at("2024-01-10T10:01:00+00:00"), 3)]
 
 
+def test_intervals_are_swept_by_the_hour_in_tasks_that_follow_their_number(spark):
+    hour = 3_600_000_000
+    used = spark.createDataFrame([("u", hour - 5, 3 * hour), (None, 7, 8)], "userId string, start long, end long")
+    cut = by_hour(used, ["userId"], events=20_000_000)
+    assert {tuple(r) for r in cut.select("userId", "hour", "start", "end").collect()} == {
+        ("u", 0, hour - 5, hour), ("u", 1, hour, 2 * hour), ("u", 2, 2 * hour, 3 * hour), (None, 0, 7, 8)}
+    assert cut.rdd.getNumPartitions() == 100
+
+
+def test_use_that_is_shared_for_hours(spark):
+    events = log(spark, use("2024-01-10T09:30:00Z", 9000), use("2024-01-10T10:15:00Z", 9000, countryCode="FR"), use("2024-01-10T11:00:00Z", 3600, countryCode="GB"))
+    assert [tuple(r) for r in shared_accounts(events).collect()] == [("u", 6300.0, at("2024-01-10T10:15:00+00:00"), 3)]
+
+
 def test_pairs_of_a_basket_are_counted_in_tasks_that_follow_their_number(spark):
     items = spark.createDataFrame([("u", "2024-01-10", f"r{i:03d}") for i in range(200)], "userId string, date string, resourceId string")
     pairs = basket_pairs(items, per_task=100)
